@@ -28,9 +28,40 @@ RISK_BAND_CUTS = (0.20, 0.52, 0.67, 0.80)
 _INF = float("inf")
 
 
+def quote_name(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(x: float | None) -> str:
+    """A double literal that round-trips exactly (NULL for None)."""
+    if x is None:
+        return "CAST(NULL AS DOUBLE)"
+    v = float(x)
+    if v != v or v in (float("inf"), float("-inf")):
+        return f"CAST('{v}' AS DOUBLE)"
+    return f"{v!r}D" if v >= 0 else f"({v!r}D)"
+
+
 def col_of(name: str) -> Column:
     """A column reference that tolerates spaces, dots and punctuation."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quote_name(name))
+
+
+def finite_sql(expr: str) -> str:
+    """SQL text of ``expr`` as a double with NaN and infinities turned into NULL.
+
+    Per-feature expressions are built as SQL text and parsed once by Spark:
+    assembling them call by call through the Python Column API costs a
+    gateway round trip per operator, which dominates on wide tables.
+    """
+    x = f"CAST({expr} AS DOUBLE)"
+    return f"(CASE WHEN isnan({x}) OR abs({x}) = double('Infinity') THEN NULL ELSE {x} END)"
 
 
 def finite(c: Column) -> Column:

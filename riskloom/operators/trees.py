@@ -20,18 +20,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def sql_double(x: float) -> str:
-    """A double literal that round-trips exactly."""
-    v = float(x)
-    if v != v or v in (float("inf"), float("-inf")):
-        return f"CAST('{v}' AS DOUBLE)"
-    return f"{v!r}D" if v >= 0 else f"({v!r}D)"
-
-
-def quote_name(name: str) -> str:
-    """A column name quoted for SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
+from riskloom.functions.columns import quote_name, sql_double
 
 # A node table larger than this is refused rather than collected.
 MAX_MODEL_NODES = 500_000

@@ -47,7 +47,7 @@ class ScoringContext:
     threshold: float = DECISION_THRESHOLD
 
     def scaled(self, name: str) -> Column:
-        return scaled_column(col_of(name), self.ranges.get(name))
+        return scaled_column(name, self.ranges.get(name))
 
     def margin(self, value_of=None) -> Column:
         """Margin over columns already holding scaled inputs (named as features).
