@@ -367,3 +367,48 @@ def default_rate_by_decile(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("clients"), F.sum(F.col("TARGET").cast("long")).alias("defaults"),
         F.avg(F.col("TARGET").cast("double")).alias("default_rate"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+
+
+# ----- reference SQL -----------------------------------------------------------
+# Plain SQL statements of what some of these jobs compute, over the tables
+# registered as views under their own names; the tests run them in DuckDB.
+
+LABELLED_CLIENTS_SQL = """
+SELECT CAST(SK_ID_CURR AS BIGINT) AS SK_ID_CURR, index, TARGET
+FROM client_features WHERE TARGET IS NOT NULL AND NOT isnan(TARGET)
+"""
+
+CLIENT_ID_LIST_SQL = """
+SELECT CAST(SK_ID_CURR AS BIGINT) AS SK_ID_CURR, index,
+       row_number() OVER (ORDER BY index, CAST(SK_ID_CURR AS BIGINT)) AS position
+FROM client_features
+"""
+
+FIT_SCALER_STATISTICS_SQL = """
+WITH v AS (
+  UNPIVOT (SELECT * EXCLUDE (SK_ID_CURR, index, TARGET) FROM client_features)
+  ON COLUMNS(*) INTO NAME feature VALUE value)
+SELECT feature, count(value) FILTER (WHERE isfinite(value)) AS n_finite,
+       min(value) FILTER (WHERE isfinite(value)) AS min,
+       max(value) FILTER (WHERE isfinite(value)) AS max,
+       max(value) FILTER (WHERE isfinite(value)) - min(value) FILTER (WHERE isfinite(value)) AS range,
+       coalesce(count(value) FILTER (WHERE isfinite(value)) > 0
+                AND max(value) FILTER (WHERE isfinite(value))
+                    = min(value) FILTER (WHERE isfinite(value)), false) AS constant
+FROM v GROUP BY feature
+"""
+
+CLIENT_VS_POPULATION_SQL = """
+WITH v AS (
+  SELECT CAST(SK_ID_CURR AS BIGINT) AS SK_ID_CURR, index, 'DAYS_BIRTH' AS feature, DAYS_BIRTH AS raw
+  FROM client_features
+  UNION ALL SELECT CAST(SK_ID_CURR AS BIGINT), index, 'AMT_CREDIT', AMT_CREDIT FROM client_features
+  UNION ALL SELECT CAST(SK_ID_CURR AS BIGINT), index, 'DAYS_EMPLOYED', DAYS_EMPLOYED FROM client_features
+  UNION ALL SELECT CAST(SK_ID_CURR AS BIGINT), index, 'AMT_INCOME_TOTAL', AMT_INCOME_TOTAL
+  FROM client_features),
+f AS (SELECT *, CASE WHEN isfinite(raw) THEN raw END AS value FROM v),
+m AS (SELECT feature, avg(value) AS mean FROM f GROUP BY feature)
+SELECT SK_ID_CURR, index, feature, value, mean, trunc(value)::BIGINT AS client_marker,
+       trunc(mean)::BIGINT AS mean_marker, value - mean AS diff
+FROM f JOIN m USING (feature)
+"""

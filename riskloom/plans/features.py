@@ -432,3 +432,171 @@ _OUTPUT_NAMES = {
         "INSTAL_PAYMENT_DIFF_MEAN", "INSTAL_AMT_PAYMENT_SUM", "INSTAL_LATE_COUNT",
         "INSTAL_NUM_INSTALMENT_VERSION_NUNIQUE"],
 }
+
+
+# ----- reference SQL -----------------------------------------------------------
+# Plain SQL statements of what some of these jobs compute, over the tables
+# registered as views under their own names; the tests run them in DuckDB
+# and compare with the Spark jobs.
+
+APPLICATION_BASE_FEATURES_SQL = """
+SELECT SK_ID_CURR, TARGET,
+       CASE CODE_GENDER WHEN 'F' THEN 0.0 WHEN 'M' THEN 1.0 END AS CODE_GENDER,
+       CASE FLAG_OWN_CAR WHEN 'N' THEN 0.0 WHEN 'Y' THEN 1.0 END AS FLAG_OWN_CAR,
+       CASE FLAG_OWN_REALTY WHEN 'N' THEN 0.0 WHEN 'Y' THEN 1.0 END AS FLAG_OWN_REALTY,
+       NULLIF(DAYS_EMPLOYED, 365243) AS DAYS_EMPLOYED,
+       NULLIF(DAYS_EMPLOYED, 365243) / NULLIF(DAYS_BIRTH, 0) AS DAYS_EMPLOYED_PERC,
+       AMT_INCOME_TOTAL / NULLIF(AMT_CREDIT, 0) AS INCOME_CREDIT_PERC,
+       AMT_INCOME_TOTAL / NULLIF(CNT_FAM_MEMBERS, 0) AS INCOME_PER_PERSON,
+       AMT_ANNUITY / NULLIF(AMT_INCOME_TOTAL, 0) AS ANNUITY_INCOME_PERC,
+       AMT_ANNUITY / NULLIF(AMT_CREDIT, 0) AS PAYMENT_RATE
+FROM applications
+"""
+
+BUREAU_HISTORY_FEATURES_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bureau),
+     m AS (SELECT SK_ID_BUREAU, count(*) AS months
+           FROM (SELECT DISTINCT * FROM bureau_balance) GROUP BY SK_ID_BUREAU)
+SELECT b.SK_ID_CURR,
+       count(*) AS BURO_COUNT,
+       min(DAYS_CREDIT)::DOUBLE AS BURO_DAYS_CREDIT_MIN,
+       max(DAYS_CREDIT)::DOUBLE AS BURO_DAYS_CREDIT_MAX,
+       avg(DAYS_CREDIT) AS BURO_DAYS_CREDIT_MEAN,
+       var_samp(DAYS_CREDIT) AS BURO_DAYS_CREDIT_VAR,
+       avg(AMT_CREDIT_SUM) AS BURO_AMT_CREDIT_SUM_MEAN,
+       coalesce(sum(AMT_CREDIT_SUM_DEBT), 0) AS BURO_AMT_CREDIT_SUM_DEBT_SUM,
+       avg(CASE WHEN CREDIT_ACTIVE = 'Active' THEN 1.0 ELSE 0.0 END) AS BURO_CREDIT_ACTIVE_Active_MEAN,
+       avg(CASE WHEN CREDIT_ACTIVE = 'Closed' THEN 1.0 ELSE 0.0 END) AS BURO_CREDIT_ACTIVE_Closed_MEAN,
+       coalesce(sum(m.months), 0)::BIGINT AS BURO_MONTHS_BALANCE_SIZE_SUM,
+       count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS ACTIVE_COUNT,
+       coalesce(sum(AMT_CREDIT_SUM_DEBT) FILTER (WHERE CREDIT_ACTIVE = 'Active'), 0)
+           AS ACTIVE_AMT_CREDIT_SUM_DEBT_SUM,
+       count(*) FILTER (WHERE CREDIT_ACTIVE = 'Closed') AS CLOSED_COUNT,
+       max(DAYS_CREDIT) FILTER (WHERE CREDIT_ACTIVE = 'Closed')::DOUBLE AS CLOSED_DAYS_CREDIT_MAX
+FROM b LEFT JOIN m ON b.SK_ID_BUREAU = m.SK_ID_BUREAU
+GROUP BY b.SK_ID_CURR
+"""
+
+BUREAU_BALANCE_ROLLUP_SQL = """
+SELECT SK_ID_BUREAU,
+       min(MONTHS_BALANCE) AS MONTHS_BALANCE_MIN, max(MONTHS_BALANCE) AS MONTHS_BALANCE_MAX,
+       count(*) AS MONTHS_BALANCE_SIZE,
+       avg(CASE WHEN STATUS = 'C' THEN 1.0 ELSE 0.0 END) AS STATUS_C_SHARE,
+       avg(CASE WHEN STATUS = 'X' THEN 1.0 ELSE 0.0 END) AS STATUS_X_SHARE,
+       avg(CASE WHEN STATUS = '0' THEN 1.0 ELSE 0.0 END) AS STATUS_0_SHARE,
+       avg(CASE WHEN STATUS IN ('1', '2', '3', '4', '5') THEN 1.0 ELSE 0.0 END) AS ARREARS_SHARE,
+       coalesce(max(CASE WHEN STATUS IN ('1', '2', '3', '4', '5') THEN STATUS::INTEGER END), 0)
+           AS WORST_ARREARS
+FROM (SELECT DISTINCT * FROM bureau_balance)
+GROUP BY SK_ID_BUREAU
+"""
+
+BUREAU_ARREARS_TREND_SQL = """
+SELECT MONTHS_BALANCE, count(DISTINCT SK_ID_BUREAU) AS credits,
+       avg(CASE WHEN STATUS = 'C' THEN 1.0 ELSE 0.0 END) AS closed_share,
+       avg(CASE WHEN STATUS = 'X' THEN 1.0 ELSE 0.0 END) AS unknown_share,
+       avg(CASE WHEN STATUS = '0' THEN 1.0 ELSE 0.0 END) AS current_share,
+       avg(CASE WHEN STATUS IN ('1', '2', '3', '4', '5') THEN 1.0 ELSE 0.0 END) AS arrears_share,
+       count(*) FILTER (WHERE STATUS IN ('3', '4', '5')) AS severe
+FROM (SELECT DISTINCT * FROM bureau_balance)
+GROUP BY MONTHS_BALANCE
+"""
+
+PREVIOUS_APPLICATION_FEATURES_SQL = """
+SELECT SK_ID_CURR,
+       count(*) AS PREV_COUNT,
+       avg(AMT_APPLICATION) AS PREV_AMT_APPLICATION_MEAN,
+       avg(AMT_CREDIT) AS PREV_AMT_CREDIT_MEAN,
+       avg(AMT_APPLICATION / NULLIF(AMT_CREDIT, 0)) AS PREV_APP_CREDIT_PERC_MEAN,
+       avg(CNT_PAYMENT) AS PREV_CNT_PAYMENT_MEAN,
+       min(DAYS_DECISION) AS PREV_DAYS_DECISION_MIN,
+       avg(CASE WHEN NAME_CONTRACT_STATUS = 'Approved' THEN 1.0 ELSE 0.0 END)
+           AS PREV_NAME_CONTRACT_STATUS_Approved_MEAN,
+       avg(CASE WHEN NAME_CONTRACT_STATUS = 'Refused' THEN 1.0 ELSE 0.0 END)
+           AS PREV_NAME_CONTRACT_STATUS_Refused_MEAN,
+       count(*) FILTER (WHERE NAME_CONTRACT_STATUS = 'Approved') AS APPROVED_COUNT,
+       avg(AMT_ANNUITY) FILTER (WHERE NAME_CONTRACT_STATUS = 'Approved') AS APPROVED_AMT_ANNUITY_MEAN,
+       coalesce(sum(AMT_CREDIT) FILTER (WHERE NAME_CONTRACT_STATUS = 'Approved'), 0)
+           AS APPROVED_AMT_CREDIT_SUM,
+       count(*) FILTER (WHERE NAME_CONTRACT_STATUS = 'Refused') AS REFUSED_COUNT
+FROM previous_applications
+GROUP BY SK_ID_CURR
+"""
+
+POS_CASH_FEATURES_SQL = """
+SELECT SK_ID_CURR,
+       max(MONTHS_BALANCE) AS POS_MONTHS_BALANCE_MAX, avg(MONTHS_BALANCE) AS POS_MONTHS_BALANCE_MEAN,
+       count(*) AS POS_MONTHS_BALANCE_SIZE, count(DISTINCT SK_ID_PREV) AS POS_LOANS,
+       max(SK_DPD) AS POS_SK_DPD_MAX, avg(SK_DPD) AS POS_SK_DPD_MEAN,
+       max(SK_DPD_DEF) AS POS_SK_DPD_DEF_MAX, avg(SK_DPD_DEF) AS POS_SK_DPD_DEF_MEAN,
+       avg(CNT_INSTALMENT_FUTURE) AS POS_CNT_INSTALMENT_FUTURE_MEAN,
+       avg(CASE WHEN NAME_CONTRACT_STATUS = 'Active' THEN 1.0 ELSE 0.0 END)
+           AS POS_NAME_CONTRACT_STATUS_Active_MEAN,
+       avg(CASE WHEN NAME_CONTRACT_STATUS = 'Completed' THEN 1.0 ELSE 0.0 END)
+           AS POS_NAME_CONTRACT_STATUS_Completed_MEAN
+FROM (SELECT DISTINCT * FROM pos_cash_balance)
+GROUP BY SK_ID_CURR
+"""
+
+INSTALLMENT_PAYMENT_FEATURES_SQL = """
+WITH i AS (
+  SELECT *,
+         CASE WHEN DAYS_ENTRY_PAYMENT IS NOT NULL AND DAYS_INSTALMENT IS NOT NULL
+              THEN greatest(DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT, 0) END AS DPD,
+         CASE WHEN DAYS_ENTRY_PAYMENT IS NOT NULL AND DAYS_INSTALMENT IS NOT NULL
+              THEN greatest(DAYS_INSTALMENT - DAYS_ENTRY_PAYMENT, 0) END AS DBD,
+         AMT_PAYMENT / NULLIF(AMT_INSTALMENT, 0) AS PAYMENT_PERC,
+         AMT_INSTALMENT - AMT_PAYMENT AS PAYMENT_DIFF
+  FROM (SELECT DISTINCT * FROM installments))
+SELECT SK_ID_CURR, count(*) AS INSTAL_COUNT,
+       max(DPD) AS INSTAL_DPD_MAX, avg(DPD) AS INSTAL_DPD_MEAN, coalesce(sum(DPD), 0) AS INSTAL_DPD_SUM,
+       max(DBD) AS INSTAL_DBD_MAX, avg(DBD) AS INSTAL_DBD_MEAN, coalesce(sum(DBD), 0) AS INSTAL_DBD_SUM,
+       avg(PAYMENT_PERC) AS INSTAL_PAYMENT_PERC_MEAN, var_samp(PAYMENT_PERC) AS INSTAL_PAYMENT_PERC_VAR,
+       avg(PAYMENT_DIFF) AS INSTAL_PAYMENT_DIFF_MEAN,
+       coalesce(sum(AMT_PAYMENT), 0) AS INSTAL_AMT_PAYMENT_SUM,
+       count(*) FILTER (WHERE DPD > 0) AS INSTAL_LATE_COUNT,
+       count(DISTINCT NUM_INSTALMENT_VERSION) AS INSTAL_NUM_INSTALMENT_VERSION_NUNIQUE
+FROM i GROUP BY SK_ID_CURR
+"""
+
+MONTHLY_PAYMENT_DELINQUENCY_SQL = """
+WITH per AS (
+  SELECT DAYS_INSTALMENT, max(AMT_INSTALMENT) AS due, coalesce(sum(AMT_PAYMENT), 0) AS paid,
+         max(DAYS_ENTRY_PAYMENT) AS last_paid, count(AMT_PAYMENT) AS payments
+  FROM (SELECT DISTINCT * FROM installments)
+  GROUP BY SK_ID_PREV, NUM_INSTALMENT_VERSION, NUM_INSTALMENT_NUMBER, DAYS_INSTALMENT)
+SELECT floor(DAYS_INSTALMENT / 30)::BIGINT AS due_month, count(*) AS instalments,
+       count(*) FILTER (WHERE last_paid > DAYS_INSTALMENT) AS late,
+       count(*) FILTER (WHERE paid < due - 0.01) AS short,
+       count(*) FILTER (WHERE payments = 0) AS unpaid,
+       coalesce(sum(due), 0) AS amount_due, coalesce(sum(paid), 0) AS amount_paid
+FROM per GROUP BY 1
+"""
+
+CLIENT_HISTORY_COVERAGE_SQL = """
+WITH snap AS (SELECT DISTINCT CAST(SK_ID_CURR AS BIGINT) AS k FROM client_features
+              WHERE isfinite(SK_ID_CURR) AND SK_ID_CURR = floor(SK_ID_CURR)),
+     b AS (SELECT DISTINCT * FROM bureau),
+     bb AS (SELECT SK_ID_BUREAU, count(*) AS n FROM (SELECT DISTINCT * FROM bureau_balance)
+            GROUP BY SK_ID_BUREAU),
+     cb AS (SELECT SK_ID_CURR, count(*) AS n FROM b GROUP BY SK_ID_CURR),
+     cbb AS (SELECT b.SK_ID_CURR, sum(bb.n) AS n FROM b JOIN bb USING (SK_ID_BUREAU)
+             GROUP BY b.SK_ID_CURR),
+     cp AS (SELECT SK_ID_CURR, count(*) AS n FROM (SELECT DISTINCT * FROM previous_applications)
+            GROUP BY SK_ID_CURR),
+     cpos AS (SELECT SK_ID_CURR, count(*) AS n FROM (SELECT DISTINCT * FROM pos_cash_balance)
+              GROUP BY SK_ID_CURR),
+     ci AS (SELECT SK_ID_CURR, count(*) AS n FROM (SELECT DISTINCT * FROM installments)
+            GROUP BY SK_ID_CURR)
+SELECT a.SK_ID_CURR, snap.k IS NOT NULL AS in_snapshot,
+       coalesce(cb.n, 0)::BIGINT AS bureau_rows, coalesce(cbb.n, 0)::BIGINT AS bureau_balance_rows,
+       coalesce(cp.n, 0)::BIGINT AS previous_rows, coalesce(cpos.n, 0)::BIGINT AS pos_rows,
+       coalesce(ci.n, 0)::BIGINT AS installment_rows,
+       (coalesce(cb.n, 0) + coalesce(cbb.n, 0) + coalesce(cp.n, 0) + coalesce(cpos.n, 0)
+        + coalesce(ci.n, 0)) > 0 AS has_history
+FROM applications a
+LEFT JOIN snap ON snap.k = a.SK_ID_CURR
+LEFT JOIN cb ON cb.SK_ID_CURR = a.SK_ID_CURR LEFT JOIN cbb ON cbb.SK_ID_CURR = a.SK_ID_CURR
+LEFT JOIN cp ON cp.SK_ID_CURR = a.SK_ID_CURR LEFT JOIN cpos ON cpos.SK_ID_CURR = a.SK_ID_CURR
+LEFT JOIN ci ON ci.SK_ID_CURR = a.SK_ID_CURR
+"""

@@ -142,3 +142,70 @@ def rebalance_training_set(spark: SparkSession, source: str, seed: int = 42) ->
         "__draw", F.xxhash64(F.lit(seed), F.col("SK_ID_CURR")))
     drawn = positions(payers, [], ["__draw", "SK_ID_CURR"], "__pos").where(F.col("__pos") <= k)
     return defaulters.unionByName(drawn.select("SK_ID_CURR", "TARGET"))
+
+
+# Bins of the drift report: ten equal-width bins over the baseline's range,
+# plus one for missing values; shares are floored before taking logarithms.
+DRIFT_BINS = 10
+DRIFT_SHARE_FLOOR = 1e-4
+DRIFT_ALERT = 0.2
+
+
+def feature_drift_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Population stability index of every feature: unlabelled rows against labelled rows.
+
+    Baseline bin edges come from one aggregation over the labelled rows;
+    every row is then binned in the scan stage and counted per (feature,
+    side, bin), so the shuffle carries at most features x 2 x 11 rows per
+    task.  With ``output`` the report is written with the run date.
+    """
+    import datetime as dt
+
+    from riskloom.functions.columns import feature_columns, finite_sql, quote_name
+    from riskloom.operators.scaling import fit_ranges, unpivot_sql
+
+    clients = read_client_features(spark, source)
+    feats = feature_columns(clients.columns)
+    t = "CAST(TARGET AS DOUBLE)"
+    side = (f"CASE WHEN {t} IN (0.0, 1.0) THEN 'baseline' "
+            f"WHEN TARGET IS NULL OR isnan({t}) THEN 'current' END")
+    base_ranges = fit_ranges(clients.where(F.expr(f"{t} IN (0.0, 1.0)")), feats)
+    items = []
+    for f in feats:
+        r = base_ranges.get(f)
+        x = finite_sql(quote_name(f))
+        if r is None or r.min is None or r.max == r.min:
+            b = f"CASE WHEN {x} IS NULL THEN {DRIFT_BINS} ELSE 0 END"
+        else:
+            lo, width = repr(float(r.min)) + "D", repr(float(r.max - r.min)) + "D"
+            b = (f"CASE WHEN {x} IS NULL THEN {DRIFT_BINS} ELSE CAST(least(greatest("
+                 f"floor({DRIFT_BINS} * ({x} - {lo}) / {width}), 0), {DRIFT_BINS - 1}) AS INT) END")
+        items.append((f, b))
+    long = clients.selectExpr(f"{side} AS side", unpivot_sql(items, value="bin")) \
+        .where("side IS NOT NULL")
+    counts = long.groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("n"))
+    per = counts.groupBy("feature").agg(
+        *[F.coalesce(F.sum(F.when((F.col("side") == s) & (F.col("bin") == b), F.col("n"))), F.lit(0))
+          .alias(f"{s}{b}") for s in ("baseline", "current") for b in range(DRIFT_BINS + 1)])
+    nb = sum((F.col(f"baseline{b}") for b in range(DRIFT_BINS + 1)), F.lit(0))
+    nc = sum((F.col(f"current{b}") for b in range(DRIFT_BINS + 1)), F.lit(0))
+    floor = F.lit(DRIFT_SHARE_FLOOR)
+    psi = F.lit(0.0)
+    for b in range(DRIFT_BINS + 1):
+        q = F.greatest(F.col(f"baseline{b}") / nb, floor)
+        p = F.greatest(F.col(f"current{b}") / nc, floor)
+        psi = psi + (p - q) * F.log(p / q)
+    names = spark.createDataFrame([(f,) for f in feats], "feature string")
+    totals = clients.selectExpr(f"{side} AS side").groupBy().agg(
+        F.count(F.when(F.col("side") == "baseline", 1)).alias("n_baseline"),
+        F.count(F.when(F.col("side") == "current", 1)).alias("n_current")).collect()[0]
+    n_b, n_c = int(totals.n_baseline), int(totals.n_current)
+    ok = n_b > 0 and n_c > 0
+    report = names.join(per, "feature", "left").select(
+        "feature", F.lit(n_b).cast("long").alias("n_baseline"), F.lit(n_c).cast("long").alias("n_current"),
+        (psi if ok else F.lit(None).cast("double")).alias("psi"))
+    report = report.withColumn("drifted", F.col("psi") >= F.lit(DRIFT_ALERT))
+    if output:
+        report.withColumn("run_date", F.lit(dt.date.today())).coalesce(1) \
+            .write.mode("append").parquet(output)
+    return report

@@ -256,3 +256,25 @@ def shadow_score_comparison(spark: SparkSession, source: str,
     return j.select("request_id", "row_label", "logged_p1", "rescored_p1",
                     F.abs(F.col("logged_p1") - F.col("rescored_p1")).alias("abs_diff"),
                     ((F.col("logged_p1") >= t) == (F.col("rescored_p1") >= t)).alias("same_decision"))
+
+
+# ----- reference SQL -----------------------------------------------------------
+# What the reconciliation computes, as SQL over the log tables registered as
+# views under their own names; the tests run it in DuckDB.
+
+REQUEST_RESPONSE_RECONCILIATION_SQL = """
+WITH r AS (SELECT request_id, min(received_at) AS first_received_at
+           FROM score_requests GROUP BY request_id),
+s AS (SELECT request_id, count(*) AS n_responses,
+             arg_min(status, (responded_at, status)) AS first_status,
+             arg_max(status, (responded_at, -status)) AS last_status,
+             min(responded_at) AS first_responded_at,
+             bool_or(status = 200) AS ok
+      FROM score_responses GROUP BY request_id)
+SELECT r.request_id, r.first_received_at, coalesce(s.n_responses, 0) AS n_responses,
+       s.first_status, s.last_status,
+       CAST(trunc((epoch_us(s.first_responded_at) - epoch_us(r.first_received_at)) / 1000.0)
+            AS BIGINT) AS latency_ms,
+       coalesce(s.ok, false) AS answered_ok
+FROM r LEFT JOIN s USING (request_id)
+"""
