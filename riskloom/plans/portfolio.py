@@ -111,21 +111,26 @@ def top_expected_loss_clients(spark: SparkSession, source: str, k: int = 100) ->
 
 
 def risk_band_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Rows, share, refusals and probability range per risk band, empty bands included."""
+    """Rows, share, refusals and probability range per risk band, empty bands included.
+
+    One global aggregation with conditional aggregates per band (combined
+    map-side, one row per task shuffled), expanded to one row per band.
+    """
     scored = scored_rows(spark, source)
-    per_band = scored.groupBy("risk_band").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum((F.col("proba_classe_1") >= F.lit(DECISION_THRESHOLD)).cast("long")).alias("refused"),
-        F.min("proba_classe_1").alias("min_p"), F.max("proba_classe_1").alias("max_p"))
-    bands = spark.createDataFrame([(b,) for b in range(1, len(RISK_BAND_CUTS) + 2)],
-                                  "risk_band int")
-    total = F.sum("rows").over(Window.partitionBy())
-    joined = bands.join(F.broadcast(per_band), "risk_band", "left")
-    return joined.select(
-        "risk_band", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.col("rows") / total, F.lit(0.0)).alias("share"),
-        F.coalesce("refused", F.lit(0)).cast("long").alias("refused"),
-        "min_p", "max_p")
+    band, p1 = F.col("risk_band"), F.col("proba_classe_1")
+    bands = range(1, len(RISK_BAND_CUTS) + 2)
+    aggs = [F.count(F.lit(1)).alias("total")]
+    for b in bands:
+        inside = band == F.lit(b)
+        aggs += [F.count(F.when(inside, 1)).alias(f"rows{b}"),
+                 F.count(F.when(inside & (p1 >= F.lit(DECISION_THRESHOLD)), 1)).alias(f"refused{b}"),
+                 F.min(F.when(inside, p1)).alias(f"min{b}"), F.max(F.when(inside, p1)).alias(f"max{b}")]
+    one = scored.agg(*aggs)
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(b).cast("int").alias("risk_band"), F.col(f"rows{b}").alias("rows"),
+                 F.coalesce(F.col(f"rows{b}") / F.col("total"), F.lit(0.0)).alias("share"),
+                 F.col(f"refused{b}").alias("refused"), F.col(f"min{b}").alias("min_p"),
+                 F.col(f"max{b}").alias("max_p")) for b in bands])))
 
 
 def default_rate_by_band(spark: SparkSession, source: str) -> DataFrame:
