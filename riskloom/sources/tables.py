@@ -115,11 +115,12 @@ def read_request_stream(spark: SparkSession, source: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a request or response log as a file stream with a fixed schema.
 
-    ``source`` is the folder holding ``<name>.parquet``; new files matching
-    the name (or part files inside it) are picked up as they land.
+    ``source`` is the folder holding ``<name>.parquet``; later files named
+    ``<name>*.parquet`` landing in the same folder are picked up as they
+    arrive, each once.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source.rstrip("/"))
