@@ -166,3 +166,49 @@ def approval_rate_by_segment(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("clients"), F.sum(refused).alias("refused"),
         F.avg(refused.cast("double")).alias("refusal_rate"),
         F.avg("proba_classe_1").alias("mean_p"))
+
+
+# ----- reference SQL -----------------------------------------------------------
+# Portfolio scoring as plain SQL over the tables registered as views under
+# their own names: scaling over all clean rows, then a recursive walk of
+# every tree for every row.  The tests run it in DuckDB.
+
+SCORE_PORTFOLIO_SQL = """
+WITH RECURSIVE
+nodes AS (SELECT DISTINCT * FROM model_nodes),
+feats AS (SELECT DISTINCT feature FROM nodes WHERE feature IS NOT NULL),
+long AS (
+  SELECT CAST(SK_ID_CURR AS BIGINT) AS k, index AS idx, feature,
+         CASE WHEN isfinite(value) THEN value END AS value
+  FROM (UNPIVOT (SELECT * EXCLUDE (TARGET) FROM client_features)
+        ON COLUMNS(* EXCLUDE (SK_ID_CURR, index)) INTO NAME feature VALUE value)
+  WHERE feature IN (SELECT feature FROM feats)),
+stats AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM long GROUP BY feature),
+scaled AS (
+  SELECT k, idx, l.feature,
+         CASE WHEN l.value IS NULL THEN NULL WHEN s.hi = s.lo THEN 0.0
+              ELSE (l.value - s.lo) / (s.hi - s.lo) END AS x
+  FROM long l JOIN stats s USING (feature)),
+walk(k, idx, tree, node) AS (
+  SELECT CAST(c.SK_ID_CURR AS BIGINT), c.index, t.tree, 0
+  FROM client_features c, (SELECT DISTINCT tree FROM nodes) t
+  UNION ALL
+  SELECT w.k, w.idx, w.tree,
+         CASE WHEN (s.x IS NULL AND n.missing_left) OR s.x <= n.threshold THEN n."left"
+              ELSE n."right" END
+  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  LEFT JOIN scaled s ON s.k = w.k AND s.idx = w.idx AND s.feature = n.feature
+  WHERE n.feature IS NOT NULL),
+margins AS (
+  SELECT w.k, w.idx, sum(n.value) AS margin
+  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  WHERE n.feature IS NULL GROUP BY w.k, w.idx),
+p AS (SELECT k, idx, margin, 1 / (1 + exp(-margin)) AS p1 FROM margins)
+SELECT k AS SK_ID_CURR, idx AS index, margin, 1 - p1 AS proba_classe_0, p1 AS proba_classe_1,
+       CASE WHEN p1 >= 0.52 THEN 1.0 ELSE 0.0 END AS y_pred,
+       round_even(p1 * 100 * 100, 0) / 100 AS probability_percent,
+       CASE WHEN p1 >= 0.52 THEN 'Refusé' ELSE 'Accordé' END AS decision,
+       CASE WHEN p1 < 0.2 THEN 1 WHEN p1 < 0.52 THEN 2 WHEN p1 < 0.67 THEN 3
+            WHEN p1 < 0.8 THEN 4 ELSE 5 END AS risk_band
+FROM p
+"""
