@@ -195,7 +195,7 @@ def feature_histogram(spark: SparkSession, source: str,
         rng = r.hi - r.lo
         if rng == 0:
             bins_rows.append((f, 1, r.lo - 0.5, r.lo + 0.5))
-            cases[f] = (r.lo, 0.0, 1)
+            cases[f] = (r.lo, 1.0, 1)
             continue
         n = r.n
         sturges = rng / (math.log2(n) + 1.0)
@@ -203,23 +203,21 @@ def feature_histogram(spark: SparkSession, source: str,
         sqrt_w = rng / math.sqrt(n)
         h = min(sturges, max(fd, sqrt_w / 2.0))
         k = max(1, int(math.ceil(rng / h)))
-        step = rng / k
         for i in range(k):
-            lo = r.lo + i * step
-            hi = r.lo + (i + 1) * step if i < k - 1 else r.hi
-            bins_rows.append((f, i + 1, lo, hi))
-        cases[f] = (r.lo, step, k)
+            bins_rows.append((f, i + 1, r.lo + i * rng / k, r.lo + (i + 1) * rng / k))
+        cases[f] = (r.lo, rng, k)
     if not bins_rows:
         return spark.createDataFrame([], "feature string, bin int, lo double, hi double, count long")
     bin_expr = F.lit(None).cast("int")
-    for f, (lo, step, k) in cases.items():
+    for f, (lo, rng, k) in cases.items():
         if k == 1:
             b = F.lit(1)
         else:
             x = F.col("value")
-            raw = F.least(F.floor((x - F.lit(lo)) / F.lit(step)), F.lit(k - 1)).cast("int")
-            edge = F.lit(lo) + raw * F.lit(step)
-            nxt = F.lit(lo) + (raw + 1) * F.lit(step)
+            raw = F.least(F.floor((x - F.lit(lo)) * F.lit(float(k)) / F.lit(rng)),
+                          F.lit(k - 1)).cast("int")
+            edge = F.lit(lo) + raw * F.lit(rng) / F.lit(float(k))
+            nxt = F.lit(lo) + (raw + 1) * F.lit(rng) / F.lit(float(k))
             adj = F.when(x < edge, raw - 1).when((raw < k - 1) & (x >= nxt), raw + 1).otherwise(raw)
             b = F.greatest(F.least(adj, F.lit(k - 1)), F.lit(0)) + 1
         bin_expr = F.when(F.col("feature") == F.lit(f), b).otherwise(bin_expr)
@@ -412,3 +410,23 @@ SELECT SK_ID_CURR, index, feature, value, mean, trunc(value)::BIGINT AS client_m
        trunc(mean)::BIGINT AS mean_marker, value - mean AS diff
 FROM f JOIN m USING (feature)
 """
+
+
+def client_view(spark: SparkSession, source: str) -> DataFrame:
+    """One combined row per clean-table row: raw application values and scaled features.
+
+    The clean row is left-joined by key to its application (raw values
+    prefixed ``raw_``) and carries every feature scaled (prefixed
+    ``scaled_``), so a client's card, comparison and model inputs come from
+    one row instead of three lookups.
+    """
+    clients, feats = _clients(spark, source)
+    ranges = fit_ranges(clients, feats)
+    scaled = clients.selectExpr(
+        "CAST(SK_ID_CURR AS BIGINT) AS SK_ID_CURR", "index",
+        *[f"{scaled_sql(quote_name(f), ranges.get(f))} AS {quote_name('scaled_' + f)}"
+          for f in feats])
+    apps = read_table(spark, source, "applications")
+    raw = apps.select("SK_ID_CURR", *[F.col(c).alias(f"raw_{c}") for c in apps.columns
+                                      if c != "SK_ID_CURR"])
+    return scaled.join(raw, "SK_ID_CURR", "left")

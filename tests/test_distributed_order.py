@@ -56,3 +56,20 @@ def test_auc_matches_pairwise_count(spark):
     want = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
     assert roc_auc(df, "p", "y") == pytest.approx(want)
     assert roc_auc(df.where("y = 1"), "p", "y") is None
+
+
+def test_histogram_matches_numpy_bins(spark, sf001):
+    from riskloom.plans.clean_table import COMPARISON_FEATURES, feature_histogram
+
+    got = feature_histogram(spark, sf001).toPandas()
+    clients = spark.read.parquet(f"{sf001}/client_features.parquet").toPandas()
+    for f in COMPARISON_FEATURES:
+        x = clients[f].to_numpy(dtype=float)
+        x = x[np.isfinite(x)]
+        n, rng = len(x), x.max() - x.min()
+        q1, q3 = np.percentile(x, [25, 75])
+        h = min(rng / (np.log2(n) + 1), max(2 * (q3 - q1) / n ** (1 / 3), rng / np.sqrt(n) / 2))
+        k = int(np.ceil(rng / h))
+        counts, _ = np.histogram(x, bins=k, range=(x.min(), x.max()))
+        mine = got[got.feature == f].sort_values("bin")
+        assert list(mine["count"]) == list(counts), f

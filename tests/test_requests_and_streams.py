@@ -62,16 +62,17 @@ def test_first_delivery_is_earliest(spark):
     assert r.deliveries == 3 and r.last_received_at == t0 + dt.timedelta(hours=5)
 
 
-def _split_log(spark, src, name, folder, parts=3):
+def _split_log(src, name, folder, parts=3):
     """Copy a log into ``parts`` files in ``folder`` so a stream sees several batches."""
-    df = spark.read.parquet(f"{src}/{name}.parquet").orderBy("request_id")
-    pdf = df.toPandas()
-    chunk = (len(pdf) + parts - 1) // parts
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{src}/{name}.parquet")
+    chunk = (table.num_rows + parts - 1) // parts
     os.makedirs(folder, exist_ok=True)
     paths = []
     for i in range(parts):
         path = os.path.join(folder, f"part{i}-{name}.parquet")
-        pdf.iloc[i * chunk:(i + 1) * chunk].to_parquet(path, index=False)
+        pq.write_table(table.slice(i * chunk, chunk), path)
         paths.append(path)
     return paths
 
@@ -79,7 +80,7 @@ def _split_log(spark, src, name, folder, parts=3):
 def test_stream_equals_batch_after_restart(spark, sf001):
     work = tempfile.mkdtemp(prefix="riskloom-stream-")
     landing = os.path.join(work, "landing")
-    staged = _split_log(spark, sf001, "score_requests", os.path.join(work, "staged"))
+    staged = _split_log(sf001, "score_requests", os.path.join(work, "staged"))
     os.makedirs(landing)
     shutil.copy(os.path.join(sf001, "model_nodes.parquet"), landing)
     ckpt, out = os.path.join(work, "ckpt"), os.path.join(work, "out")
