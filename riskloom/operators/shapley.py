@@ -97,7 +97,7 @@ class TreeShap:
 
     def _compile_tree(self, tid: int) -> None:
         nodes = self.model.trees[tid]
-        inner = sorted(n.node for n in nodes.values() if not n.is_leaf)
+        inner = sorted(n.node for n in nodes.values() if not n.is_leaf and n.feature is not None)
         self.bit_of[tid] = {nid: divmod(k, _WORD) for k, nid in enumerate(inner)}
 
         def walk(nid: int, path: list[tuple[int, bool, float]]):
@@ -105,6 +105,10 @@ class TreeShap:
             if n.is_leaf:
                 self._add_leaf(tid, n.value, path)
                 return
+            if n.feature is None:
+                # tests no feature: every row takes the missing-value branch
+                walk(n.left if n.missing_left else n.right, path)
+                return
             cover = n.cover if n.cover else 0.0
             for child, left in ((n.left, True), (n.right, False)):
                 c = nodes[child]
@@ -151,7 +155,8 @@ class TreeShap:
             for nid in sorted(self.bit_of[tid]):
                 n = self.model.trees[tid][nid]
                 pos_of[(tid, nid)] = len(inner)
-                inner.append((fpos[n.feature], float(n.threshold), bool(n.missing_left)))
+                thr = float(n.threshold) if n.threshold is not None else float("nan")
+                inner.append((fpos[n.feature], thr, bool(n.missing_left)))
         leaves = []
         for leaf in self.leaves:
             if not leaf.features:
@@ -235,7 +240,10 @@ class TreeShap:
                             continue
                         n = nodes[nid]
                         x = values.get(n.feature)
-                        left = n.missing_left if x is None else x <= n.threshold
+                        if x is None:
+                            left = n.missing_left
+                        else:
+                            left = n.threshold is not None and x <= n.threshold
                         if (must_left >> bit) & 1 and not left:
                             ok = False
                         if (must_right >> bit) & 1 and left:

@@ -194,15 +194,15 @@ walk(k, idx, tree, node) AS (
   FROM client_features c, (SELECT DISTINCT tree FROM nodes) t
   UNION ALL
   SELECT w.k, w.idx, w.tree,
-         CASE WHEN (s.x IS NULL AND n.missing_left) OR s.x <= n.threshold THEN n."left"
-              ELSE n."right" END
+         CASE WHEN (s.x IS NULL AND coalesce(n.missing_left, false)) OR s.x <= n.threshold
+              THEN n."left" ELSE n."right" END
   FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
   LEFT JOIN scaled s ON s.k = w.k AND s.idx = w.idx AND s.feature = n.feature
-  WHERE n.feature IS NOT NULL),
+  WHERE n."left" IS NOT NULL AND n."right" IS NOT NULL),
 margins AS (
-  SELECT w.k, w.idx, sum(n.value) AS margin
-  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
-  WHERE n.feature IS NULL GROUP BY w.k, w.idx),
+  SELECT w.k, w.idx, coalesce(sum(n.value), 0) AS margin
+  FROM walk w LEFT JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  WHERE n.node IS NULL OR n."left" IS NULL OR n."right" IS NULL GROUP BY w.k, w.idx),
 p AS (SELECT k, idx, margin, 1 / (1 + exp(-margin)) AS p1 FROM margins)
 SELECT k AS SK_ID_CURR, idx AS index, margin, 1 - p1 AS proba_classe_0, p1 AS proba_classe_1,
        CASE WHEN p1 >= 0.52 THEN 1.0 ELSE 0.0 END AS y_pred,
