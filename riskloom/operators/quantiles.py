@@ -3,9 +3,9 @@
 Exact percentiles in Spark (``percentile``) buffer every value of a group
 in one task.  Here the values are first reduced to ``(group, value,
 count)`` with map-side combining; order statistics are then read from
-cumulative counts over the distinct values.  The per-group work grows
-with the number of distinct values, not with the number of rows, so a
-group holding a third of the data costs no more than its distinct values.
+cumulative counts over the distinct values, computed with balanced range
+partitions (``riskloom.operators.ranking.running_totals``), so no group,
+however large, has to fit in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from riskloom.operators.ranking import running_totals
 
 
 def _covers(start, j):
@@ -33,10 +34,12 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str,
     """
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__c")))
-    w = Window.partitionBy(*groups).orderBy(value)
-    cum = counts.select(*groups, value, "__c",
-                        F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__upto"),
-                        F.sum("__c").over(Window.partitionBy(*groups)).alias("__n"))
+    sizes = counts.groupBy(*groups).agg(F.sum("__c").alias("__n")).select(
+        *[F.col(g).alias(f"__s_g{i}") for i, g in enumerate(groups)], "__n")
+    cum = running_totals(counts, [value], ["__c"], prefix="__upto", groups=groups) \
+        .withColumnRenamed("__upto__c", "__upto")
+    cond = [F.col(g).eqNullSafe(F.col(f"__s_g{i}")) for i, g in enumerate(groups)]
+    cum = cum.join(sizes, cond, "inner").drop(*[f"__s_g{i}" for i in range(len(groups))])
     start = F.col("__upto") - F.col("__c")   # 0-based index of this value's first copy
     aggs = []
     for name, q in quantiles.items():

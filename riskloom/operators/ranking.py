@@ -58,31 +58,35 @@ def positions(df: DataFrame, groups: list[str], order: list[Column | str],
 
 
 def running_totals(df: DataFrame, order: list[str], columns: list[str],
-                   prefix: str = "cum_") -> DataFrame:
-    """Inclusive running sums of ``columns`` over a global order.
+                   prefix: str = "cum_", groups: list[str] | None = None) -> DataFrame:
+    """Inclusive running sums of ``columns`` in ``order``, restarting per group.
 
-    Range partitioning balances the rows; each partition's totals (one row
-    per partition) are turned into offsets on the Spark driver, and the
-    running sum inside a partition is a window over that partition only.
+    Range partitioning on (groups, order) balances the rows even when one
+    group holds most of them.  Per (partition, group) totals -- a table of
+    at most partitions x groups rows -- become offsets with a small window,
+    and the running sum inside a partition is a window over that partition
+    only.
     """
+    groups = groups or []
     ensure_checkpoint_dir(df.sparkSession)
-    keys = [F.col(o) for o in order]
+    keys = [F.col(g) for g in groups] + [F.col(o) for o in order]
     tagged = (df.repartitionByRange(*keys)
               .withColumn("__part", F.spark_partition_id())
               .checkpoint(eager=True))
-    totals = tagged.groupBy("__part").agg(*[F.sum(c).alias(c) for c in columns]).collect()
-    totals = sorted(totals, key=lambda r: r["__part"])
-    offsets: dict[str, dict[int, float]] = {c: {} for c in columns}
-    for c in columns:
-        acc = 0
-        for r in totals:
-            offsets[c][r["__part"]] = acc
-            acc += r[c] or 0
-    within = Window.partitionBy("__part").orderBy(*keys) \
+    totals = tagged.groupBy("__part", *groups).agg(*[F.sum(c).alias(f"__t_{c}") for c in columns])
+    before = Window.partitionBy(*groups).orderBy("__part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("__part").alias("__o_part"),
+        *[F.col(g).alias(f"__o_g{i}") for i, g in enumerate(groups)],
+        *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in columns])
+    side = F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_OFFSETS else offsets
+    cond = [F.col("__part") == F.col("__o_part")] + [
+        F.col(g).eqNullSafe(F.col(f"__o_g{i}")) for i, g in enumerate(groups)]
+    joined = tagged.join(side, cond, "inner")
+    within = Window.partitionBy("__part", *groups).orderBy(*[F.col(o) for o in order]) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged
-    for c in columns:
-        pairs = ", ".join(f"{part}, {value!r}" for part, value in offsets[c].items())
-        offset = F.expr(f"coalesce(element_at(map({pairs}), __part), 0)") if pairs else F.lit(0)
-        out = out.withColumn(prefix + c, F.sum(c).over(within) + offset)
-    return out.drop("__part")
+    out = joined.select(*[F.col(c) for c in df.columns],
+                        *[(F.sum(c).over(within) + F.col(f"__off_{c}")).alias(prefix + c)
+                          for c in columns])
+    return out
