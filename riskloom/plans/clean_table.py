@@ -367,7 +367,7 @@ def default_rate_by_decile(spark: SparkSession, source: str) -> DataFrame:
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 
-# ----- reference SQL -----------------------------------------------------------
+# ----- the same results in plain SQL -----------------------------------------------------------
 # Plain SQL statements of what some of these jobs compute, over the tables
 # registered as views under their own names; the tests run them in DuckDB.
 

@@ -434,7 +434,7 @@ _OUTPUT_NAMES = {
 }
 
 
-# ----- reference SQL -----------------------------------------------------------
+# ----- the same results in plain SQL -----------------------------------------------------------
 # Plain SQL statements of what some of these jobs compute, over the tables
 # registered as views under their own names; the tests run them in DuckDB
 # and compare with the Spark jobs.

@@ -46,23 +46,23 @@ def ingest_client_features(spark: SparkSession, source: str, output: str | None
     per_key = valid.groupBy("__key").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__values").alias("__lo"),
         F.max("__values").alias("__hi"), F.min("index").alias("__first"))
-    judged = valid.join(per_key, "__key").withColumn(
+    classified = valid.join(per_key, "__key").withColumn(
         "__outcome",
         F.when(F.col("__n") == 1, F.lit("kept"))
          .when(F.col("__lo") != F.col("__hi"), F.lit("conflicting_duplicate"))
          .when(F.col("index") == F.col("__first"), F.lit("kept"))
          .otherwise(F.lit("duplicate_dropped")))
     rejected = checked.where(F.col("__reject").isNotNull()).withColumn("__outcome", F.col("__reject"))
-    outcomes = judged.select("__outcome").unionByName(rejected.select("__outcome"))
+    outcomes = classified.select("__outcome").unionByName(rejected.select("__outcome"))
     if output:
         out = output.rstrip("/")
-        kept = judged.where(F.col("__outcome") == "kept").selectExpr(
+        kept = classified.where(F.col("__outcome") == "kept").selectExpr(
             "__key AS SK_ID_CURR", "index",
             *[f"{finite_sql(quote_name(f))} AS {quote_name(f)}" for f in feats],
             f"CAST({finite_sql('TARGET')} AS INT) AS TARGET")
         kept.write.mode("overwrite").parquet(f"{out}/clients")
-        quarantined = judged.where(F.col("__outcome") == "conflicting_duplicate") \
-            .unionByName(rejected.select(*judged.columns), allowMissingColumns=True)
+        quarantined = classified.where(F.col("__outcome") == "conflicting_duplicate") \
+            .unionByName(rejected.select(*classified.columns), allowMissingColumns=True)
         quarantined.select(*raw.columns, F.col("__outcome").alias("reason")) \
             .write.mode("overwrite").parquet(f"{out}/quarantine")
     return _summary(spark, outcomes, "__outcome")

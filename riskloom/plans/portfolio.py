@@ -168,7 +168,7 @@ def approval_rate_by_segment(spark: SparkSession, source: str) -> DataFrame:
         F.avg("proba_classe_1").alias("mean_p"))
 
 
-# ----- reference SQL -----------------------------------------------------------
+# ----- the same results in plain SQL -----------------------------------------------------------
 # Portfolio scoring as plain SQL over the tables registered as views under
 # their own names: scaling over all clean rows, then a recursive walk of
 # every tree for every row.  The tests run it in DuckDB.

@@ -258,7 +258,7 @@ def shadow_score_comparison(spark: SparkSession, source: str,
                     ((F.col("logged_p1") >= t) == (F.col("rescored_p1") >= t)).alias("same_decision"))
 
 
-# ----- reference SQL -----------------------------------------------------------
+# ----- the same results in plain SQL -----------------------------------------------------------
 # What the reconciliation computes, as SQL over the log tables registered as
 # views under their own names; the tests run it in DuckDB.
 
