@@ -57,9 +57,7 @@ def fit_minmax(df: DataFrame, features: list[str]) -> DataFrame:
     long = df.selectExpr(unpivot_sql([(n, finite_sql(quote_name(n))) for n in features]))
     stats = long.groupBy("feature").agg(F.count("value").alias("n_finite"),
                                         F.min("value").alias("min"), F.max("value").alias("max"))
-    names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    full = names.join(F.broadcast(stats), "feature", "left")
-    return full.select(
+    return stats.select(
         "feature", F.coalesce("n_finite", F.lit(0)).cast("long").alias("n_finite"), "min", "max",
         (F.col("max") - F.col("min")).alias("range"),
         ((F.coalesce(F.col("n_finite"), F.lit(0)) > 0)

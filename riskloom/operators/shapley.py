@@ -64,21 +64,28 @@ class _Leaf:
 
 
 def _shapley_tables(value: float, z: list[float]) -> list[list[float]]:
-    """Attribution table per feature position for a leaf with zero fractions ``z``."""
+    """Attribution table per feature position for a leaf with zero fractions ``z``.
+
+    Row ``mask`` of a table is the attribution when the row agrees with the
+    path on exactly the features whose bits are set.  The polynomial
+    ``prod_{j != i} (z_j + o_j t)`` is expanded for all masks at once.
+    """
     d = len(z)
-    weights = [math.factorial(k) * math.factorial(d - 1 - k) / math.factorial(d) for k in range(d)]
+    masks = np.arange(1 << d)
+    ones = ((masks[:, None] >> np.arange(d)[None, :]) & 1).astype(float)   # masks x d
+    weights = np.array([math.factorial(k) * math.factorial(d - 1 - k) / math.factorial(d)
+                        for k in range(d)])
     tables = []
     for i in range(d):
-        table = []
-        for mask in range(1 << d):
-            o = [(mask >> j) & 1 for j in range(d)]
-            poly = np.array([1.0])
-            for j in range(d):
-                if j != i:
-                    poly = np.convolve(poly, np.array([z[j], float(o[j])]))
-            s = sum(weights[k] * poly[k] for k in range(len(poly)))
-            table.append(float(value * (o[i] - z[i]) * s))
-        tables.append(table)
+        poly = np.zeros((len(masks), d))
+        poly[:, 0] = 1.0
+        for j in range(d):
+            if j == i:
+                continue
+            shifted = np.zeros_like(poly)
+            shifted[:, 1:] = poly[:, :-1]
+            poly = z[j] * poly + ones[:, j:j + 1] * shifted
+        tables.append((value * (ones[:, i] - z[i]) * (poly @ weights)).tolist())
     return tables
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskloom.functions.columns import DECISION_THRESHOLD
-from riskloom.operators.evaluation import confusion, roc_auc
+from riskloom.operators.evaluation import roc_auc_from_counts, score_counts
 from riskloom.operators.ranking import positions
 from riskloom.plans.common import (client_key, first_row_per_client, labelled_first_rows,
                                    scored_rows)
@@ -31,20 +31,32 @@ def labelled_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def model_evaluation(spark: SparkSession, source: str) -> DataFrame:
-    """ROC AUC and confusion counts at the service cut-off and at one half."""
-    scored = labelled_scores(spark, source)
-    auc = roc_auc(scored, "proba_classe_1", "TARGET")
-    p1, y = F.col("proba_classe_1"), F.col("TARGET")
-    rules = [(f">={DECISION_THRESHOLD}", p1 >= F.lit(DECISION_THRESHOLD)),
-             (">0.5", p1 > F.lit(0.5))]
-    aggs = [F.count(F.lit(1)).alias("n"), F.count(F.when(y == 1, 1)).alias("defaulters")]
+    """ROC AUC and confusion counts at the service cut-off and at one half.
+
+    The labelled clients are scored once and reduced to counts of
+    defaulters and payers per distinct probability (checkpointed); the
+    AUC and both confusion tables are read from those counts.
+    """
+    from riskloom.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    counts = score_counts(labelled_scores(spark, source), "proba_classe_1", "TARGET") \
+        .checkpoint(eager=True)
+    auc = roc_auc_from_counts(counts)
+    s, pos, neg = F.col("s"), F.col("pos"), F.col("neg")
+    rules = [(f">={DECISION_THRESHOLD}", s >= F.lit(DECISION_THRESHOLD)), (">0.5", s > F.lit(0.5))]
+    aggs = [F.sum(pos + neg).alias("n"), F.sum(pos).alias("defaulters")]
     for i, (_, refused) in enumerate(rules):
-        aggs += [a.alias(f"{name}{i}")
-                 for a, name in zip(confusion(refused, y), ("tp", "fp", "tn", "fn"))]
-    one = scored.agg(*aggs)
+        aggs += [F.sum(F.when(refused, pos).otherwise(0)).alias(f"tp{i}"),
+                 F.sum(F.when(refused, neg).otherwise(0)).alias(f"fp{i}"),
+                 F.sum(F.when(~refused, neg).otherwise(0)).alias(f"tn{i}"),
+                 F.sum(F.when(~refused, pos).otherwise(0)).alias(f"fn{i}")]
+    one = counts.agg(*aggs)
     out = one.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.col("n"), F.col("defaulters"),
-                 *[F.col(f"{c}{i}").alias(c) for c in ("tp", "fp", "tn", "fn")])
+        F.struct(F.lit(name).alias("rule"), F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                 F.coalesce("defaulters", F.lit(0)).cast("long").alias("defaulters"),
+                 *[F.coalesce(f"{c}{i}", F.lit(0)).cast("long").alias(c)
+                   for c in ("tp", "fp", "tn", "fn")])
         for i, (name, _) in enumerate(rules)])))
     tp, fp, tn, fn, n = (F.col(c) for c in ("tp", "fp", "tn", "fn", "n"))
     return out.select(
