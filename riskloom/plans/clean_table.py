@@ -430,3 +430,67 @@ def client_view(spark: SparkSession, source: str) -> DataFrame:
     raw = apps.select("SK_ID_CURR", *[F.col(c).alias(f"raw_{c}") for c in apps.columns
                                       if c != "SK_ID_CURR"])
     return scaled.join(raw, "SK_ID_CURR", "left")
+
+SELECT_FEATURE_COLUMNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS position,
+       column_name AS feature, lower(data_type) AS data_type
+FROM information_schema.columns
+WHERE table_name = 'client_features'
+  AND column_name NOT IN ('TARGET', 'SK_ID_CURR', 'SK_ID_BUREAU', 'SK_ID_PREV', 'index')
+"""
+
+PREVIEW_TABLES_SQL = """
+WITH t AS (
+  SELECT 'client_features' AS "table", CAST(SK_ID_CURR AS BIGINT) AS SK_ID_CURR, index
+  FROM client_features
+  UNION ALL SELECT 'scaled_features', CAST(SK_ID_CURR AS BIGINT), index FROM client_features
+  UNION ALL SELECT 'applications', SK_ID_CURR, CAST(NULL AS BIGINT) FROM applications),
+r AS (SELECT *, row_number() OVER (PARTITION BY "table" ORDER BY SK_ID_CURR, index) AS position
+      FROM t)
+SELECT "table", CAST(position AS INTEGER) AS position, SK_ID_CURR, index FROM r WHERE position <= 5
+"""
+
+FEATURE_QUALITY_PROFILE_SQL = """
+WITH base AS (SELECT * REPLACE (CAST(index AS DOUBLE) AS index) FROM client_features),
+v AS (FROM base UNPIVOT INCLUDE NULLS (x FOR "column" IN (COLUMNS(*))))
+SELECT "column", count(*) AS rows, count(*) FILTER (WHERE x IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(x)) AS nans, count(*) FILTER (WHERE isinf(x)) AS infinities,
+       count(DISTINCT x) FILTER (WHERE isfinite(x)) AS "distinct",
+       min(x) FILTER (WHERE isfinite(x)) AS min, max(x) FILTER (WHERE isfinite(x)) AS max,
+       avg(x) FILTER (WHERE isfinite(x)) AS mean,
+       count(DISTINCT x) FILTER (WHERE isfinite(x)) <= 1 AS constant
+FROM v GROUP BY "column"
+"""
+
+PRUNE_AND_IMPUTE_SQL = """
+WITH base AS (SELECT * EXCLUDE (SK_ID_CURR, index, TARGET) FROM client_features),
+v AS (FROM base UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(*)))),
+s AS (SELECT feature, avg(CASE WHEN isfinite(x) THEN 0.0 ELSE 1.0 END) AS missing_share,
+             quantile_cont(x, 0.5) FILTER (WHERE isfinite(x)) AS median
+      FROM v GROUP BY feature)
+SELECT feature, missing_share, missing_share <= 0.5 AS kept,
+       CASE WHEN missing_share <= 0.5 THEN median END AS fill_value
+FROM s
+"""
+
+DEFAULT_RATE_BY_DECILE_SQL = """
+WITH firsts AS (
+  SELECT c.* FROM client_features c
+  JOIN (SELECT CAST(SK_ID_CURR AS BIGINT) AS k, min(index) AS idx FROM client_features GROUP BY 1) f
+    ON CAST(c.SK_ID_CURR AS BIGINT) = f.k AND c.index = f.idx
+  WHERE c.TARGET IN (0, 1)),
+base AS (SELECT CAST(SK_ID_CURR AS BIGINT) AS k, CAST(TARGET AS INTEGER) AS t,
+                 * EXCLUDE (SK_ID_CURR, index, TARGET) FROM firsts),
+v AS (FROM base UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (k, t))))),
+f AS (SELECT feature, k, t, CASE WHEN isfinite(x) THEN x END AS x FROM v),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY feature ORDER BY x, k) AS pos,
+         count(*) OVER (PARTITION BY feature) AS m
+  FROM f WHERE x IS NOT NULL),
+d AS (
+  SELECT feature, CAST(floor(10.0 * (pos - 1) / m) + 1 AS INTEGER) AS decile, t, x FROM r
+  UNION ALL SELECT feature, CAST(NULL AS INTEGER), t, x FROM f WHERE x IS NULL)
+SELECT feature, decile, count(*) AS clients, count(*) FILTER (WHERE t = 1) AS defaults,
+       avg(t) AS default_rate, min(x) AS min_value, max(x) AS max_value
+FROM d GROUP BY feature, decile
+"""

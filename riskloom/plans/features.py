@@ -600,3 +600,34 @@ LEFT JOIN cb ON cb.SK_ID_CURR = a.SK_ID_CURR LEFT JOIN cbb ON cbb.SK_ID_CURR = a
 LEFT JOIN cp ON cp.SK_ID_CURR = a.SK_ID_CURR LEFT JOIN cpos ON cpos.SK_ID_CURR = a.SK_ID_CURR
 LEFT JOIN ci ON ci.SK_ID_CURR = a.SK_ID_CURR
 """
+
+CREDIT_TYPE_SHARES_SQL = """
+WITH vocab AS (
+  SELECT DISTINCT 'CREDIT_TYPE' AS "column", CREDIT_TYPE AS value FROM bureau
+  WHERE CREDIT_TYPE IS NOT NULL
+  UNION SELECT DISTINCT 'CREDIT_ACTIVE', CREDIT_ACTIVE FROM bureau WHERE CREDIT_ACTIVE IS NOT NULL),
+clients AS (SELECT SK_ID_CURR, count(*) AS n FROM bureau GROUP BY SK_ID_CURR),
+hits AS (
+  SELECT SK_ID_CURR, 'CREDIT_TYPE' AS "column", CREDIT_TYPE AS value, count(*) AS c
+  FROM bureau GROUP BY 1, 3
+  UNION ALL SELECT SK_ID_CURR, 'CREDIT_ACTIVE', CREDIT_ACTIVE, count(*) FROM bureau GROUP BY 1, 3)
+SELECT cl.SK_ID_CURR, v."column", v.value,
+       'BURO_' || v."column" || '_' || v.value || '_MEAN' AS feature,
+       coalesce(h.c, 0) / cl.n AS share
+FROM clients cl CROSS JOIN vocab v
+LEFT JOIN hits h ON h.SK_ID_CURR = cl.SK_ID_CURR AND h."column" = v."column" AND h.value = v.value
+"""
+
+ONE_HOT_CATEGORIES_SQL = """
+WITH v AS (
+  UNPIVOT (SELECT SK_ID_CURR, NAME_CONTRACT_TYPE, NAME_TYPE_SUITE, NAME_INCOME_TYPE,
+                  NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, OCCUPATION_TYPE,
+                  WEEKDAY_APPR_PROCESS_START, ORGANIZATION_TYPE FROM applications)
+  ON COLUMNS(* EXCLUDE (SK_ID_CURR)) INTO NAME "column" VALUE value),
+vocab AS (SELECT DISTINCT "column", value FROM v),
+cols AS (SELECT DISTINCT "column" FROM vocab)
+SELECT a.SK_ID_CURR, vo."column", vo.value, vo."column" || '_' || vo.value AS feature,
+       CASE WHEN v.value IS NOT NULL THEN 1.0 ELSE 0.0 END AS indicator
+FROM (SELECT SK_ID_CURR FROM applications) a CROSS JOIN vocab vo
+LEFT JOIN v ON v.SK_ID_CURR = a.SK_ID_CURR AND v."column" = vo."column" AND v.value = vo.value
+"""

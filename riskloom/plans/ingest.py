@@ -118,3 +118,52 @@ def ingest_credit_history(spark: SparkSession, source: str, output: str | None =
         rows, "table string, rows_read long, duplicates_removed long, orphans long, "
               "rows_written long")
     return summaries
+
+
+# ----- the same results in plain SQL -----
+# Over the tables registered as views under their own names; the tests run
+# them in DuckDB.
+
+_HISTORY_COUNTS_SQL = """
+WITH
+b AS (SELECT DISTINCT * FROM bureau), bb AS (SELECT DISTINCT * FROM bureau_balance),
+pa AS (SELECT DISTINCT * FROM previous_applications), pc AS (SELECT DISTINCT * FROM pos_cash_balance),
+ins AS (SELECT DISTINCT * FROM installments),
+apps AS (SELECT DISTINCT SK_ID_CURR FROM applications WHERE SK_ID_CURR IS NOT NULL),
+bk AS (SELECT DISTINCT SK_ID_BUREAU FROM bureau WHERE SK_ID_BUREAU IS NOT NULL),
+pk AS (SELECT DISTINCT SK_ID_PREV FROM previous_applications WHERE SK_ID_PREV IS NOT NULL)
+SELECT 'bureau' AS "table", (SELECT count(*) FROM bureau) AS rows_read,
+       (SELECT count(*) FROM bureau) - (SELECT count(*) FROM b) AS duplicates_removed,
+       (SELECT count(*) FROM b WHERE SK_ID_CURR NOT IN (SELECT SK_ID_CURR FROM apps)
+                                 OR SK_ID_CURR IS NULL) AS orphans
+UNION ALL
+SELECT 'bureau_balance', (SELECT count(*) FROM bureau_balance),
+       (SELECT count(*) FROM bureau_balance) - (SELECT count(*) FROM bb),
+       (SELECT count(*) FROM bb WHERE SK_ID_BUREAU NOT IN (SELECT SK_ID_BUREAU FROM bk)
+                                  OR SK_ID_BUREAU IS NULL)
+UNION ALL
+SELECT 'previous_applications', (SELECT count(*) FROM previous_applications),
+       (SELECT count(*) FROM previous_applications) - (SELECT count(*) FROM pa),
+       (SELECT count(*) FROM pa WHERE SK_ID_CURR NOT IN (SELECT SK_ID_CURR FROM apps)
+                                  OR SK_ID_CURR IS NULL)
+UNION ALL
+SELECT 'pos_cash_balance', (SELECT count(*) FROM pos_cash_balance),
+       (SELECT count(*) FROM pos_cash_balance) - (SELECT count(*) FROM pc),
+       (SELECT count(*) FROM pc WHERE SK_ID_CURR NOT IN (SELECT SK_ID_CURR FROM apps)
+                                  OR SK_ID_CURR IS NULL
+                                  OR SK_ID_PREV NOT IN (SELECT SK_ID_PREV FROM pk)
+                                  OR SK_ID_PREV IS NULL)
+UNION ALL
+SELECT 'installments', (SELECT count(*) FROM installments),
+       (SELECT count(*) FROM installments) - (SELECT count(*) FROM ins),
+       (SELECT count(*) FROM ins WHERE SK_ID_CURR NOT IN (SELECT SK_ID_CURR FROM apps)
+                                   OR SK_ID_CURR IS NULL
+                                   OR SK_ID_PREV NOT IN (SELECT SK_ID_PREV FROM pk)
+                                   OR SK_ID_PREV IS NULL)
+"""
+
+INGEST_CREDIT_HISTORY_SQL = f"""
+SELECT "table", rows_read, duplicates_removed, orphans,
+       rows_read - duplicates_removed - orphans AS rows_written
+FROM ({_HISTORY_COUNTS_SQL})
+"""

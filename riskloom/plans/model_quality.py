@@ -16,6 +16,7 @@ from riskloom.operators.evaluation import roc_auc_from_counts, score_counts
 from riskloom.operators.ranking import positions
 from riskloom.plans.common import (client_key, first_row_per_client, labelled_first_rows,
                                    scored_rows)
+from riskloom.plans.portfolio import SCORING_CTES_SQL
 from riskloom.sources.tables import read_client_features
 
 # Costs of a missed defaulter and of a wrongly refused payer, used when
@@ -221,3 +222,59 @@ def feature_drift_report(spark: SparkSession, source: str, output: str | None =
         report.withColumn("run_date", F.lit(dt.date.today())).coalesce(1) \
             .write.mode("append").parquet(output)
     return report
+
+
+# ----- the same results in plain SQL -----
+# Over the tables registered as views under their own names, using the
+# scoring statement of the portfolio jobs; the tests run them in DuckDB.
+
+_LABELLED_SQL = """,
+labelled AS (
+  SELECT f.SK_ID_CURR, CAST(l.TARGET AS INTEGER) AS TARGET, f.proba_classe_1
+  FROM firsts f JOIN labels l ON l.k = f.SK_ID_CURR AND l.idx = f.index
+  WHERE l.TARGET IN (0, 1))
+"""
+
+TUNE_DECISION_THRESHOLD_SQL = SCORING_CTES_SQL + _LABELLED_SQL + """,
+grid AS (SELECT i / 100.0 AS threshold FROM range(0, 101) r(i)),
+counts AS (
+  SELECT g.threshold,
+         count(l.SK_ID_CURR) FILTER (WHERE l.proba_classe_1 >= g.threshold AND l.TARGET = 1) AS tp,
+         count(l.SK_ID_CURR) FILTER (WHERE l.proba_classe_1 >= g.threshold AND l.TARGET = 0) AS fp,
+         count(l.SK_ID_CURR) FILTER (WHERE l.proba_classe_1 < g.threshold AND l.TARGET = 0) AS tn,
+         count(l.SK_ID_CURR) FILTER (WHERE l.proba_classe_1 < g.threshold AND l.TARGET = 1) AS fn
+  FROM grid g LEFT JOIN labelled l ON true
+  GROUP BY g.threshold)
+SELECT threshold, tp, fp, tn, fn, 10.0 * fn + 1.0 * fp AS cost,
+       row_number() OVER (ORDER BY 10.0 * fn + 1.0 * fp, threshold) = 1 AS is_best
+FROM counts
+"""
+
+MODEL_EVALUATION_SQL = SCORING_CTES_SQL + _LABELLED_SQL + """,
+ranked AS (
+  SELECT TARGET, (rank() OVER (ORDER BY proba_classe_1)
+                  + count(*) OVER (PARTITION BY proba_classe_1) - 1
+                  + rank() OVER (ORDER BY proba_classe_1)) / 2.0 AS r
+  FROM labelled),
+auc AS (
+  SELECT CASE WHEN count(*) FILTER (WHERE TARGET = 1) = 0
+                OR count(*) FILTER (WHERE TARGET = 0) = 0 THEN NULL
+         ELSE (sum(r) FILTER (WHERE TARGET = 1)
+               - count(*) FILTER (WHERE TARGET = 1) * (count(*) FILTER (WHERE TARGET = 1) + 1) / 2.0)
+              / (count(*) FILTER (WHERE TARGET = 1) * count(*) FILTER (WHERE TARGET = 0)) END AS auc
+  FROM ranked),
+rules AS (
+  SELECT '>=0.52' AS rule, proba_classe_1 >= 0.52 AS refused, TARGET FROM labelled
+  UNION ALL SELECT '>0.5', proba_classe_1 > 0.5, TARGET FROM labelled),
+conf AS (
+  SELECT rule, count(*) AS n, count(*) FILTER (WHERE TARGET = 1) AS defaulters,
+         count(*) FILTER (WHERE refused AND TARGET = 1) AS tp,
+         count(*) FILTER (WHERE refused AND TARGET = 0) AS fp,
+         count(*) FILTER (WHERE NOT refused AND TARGET = 0) AS tn,
+         count(*) FILTER (WHERE NOT refused AND TARGET = 1) AS fn
+  FROM rules GROUP BY rule)
+SELECT rule, n, defaulters, tp, fp, tn, fn,
+       tp / NULLIF(tp + fp, 0) AS precision, tp / NULLIF(tp + fn, 0) AS recall,
+       (tp + tn) / NULLIF(n, 0) AS accuracy, (SELECT auc FROM auc) AS auc
+FROM conf
+"""

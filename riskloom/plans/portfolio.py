@@ -173,7 +173,7 @@ def approval_rate_by_segment(spark: SparkSession, source: str) -> DataFrame:
 # their own names: scaling over all clean rows, then a recursive walk of
 # every tree for every row.  The tests run it in DuckDB.
 
-SCORE_PORTFOLIO_SQL = """
+SCORING_CTES_SQL = """
 WITH RECURSIVE
 nodes AS (SELECT DISTINCT * FROM model_nodes),
 feats AS (SELECT DISTINCT feature FROM nodes WHERE feature IS NOT NULL),
@@ -203,12 +203,88 @@ margins AS (
   SELECT w.k, w.idx, coalesce(sum(n.value), 0) AS margin
   FROM walk w LEFT JOIN nodes n ON n.tree = w.tree AND n.node = w.node
   WHERE n.node IS NULL OR n."left" IS NULL OR n."right" IS NULL GROUP BY w.k, w.idx),
-p AS (SELECT k, idx, margin, 1 / (1 + exp(-margin)) AS p1 FROM margins)
-SELECT k AS SK_ID_CURR, idx AS index, margin, 1 - p1 AS proba_classe_0, p1 AS proba_classe_1,
-       CASE WHEN p1 >= 0.52 THEN 1.0 ELSE 0.0 END AS y_pred,
-       round_even(p1 * 100 * 100, 0) / 100 AS probability_percent,
-       CASE WHEN p1 >= 0.52 THEN 'Refusé' ELSE 'Accordé' END AS decision,
-       CASE WHEN p1 < 0.2 THEN 1 WHEN p1 < 0.52 THEN 2 WHEN p1 < 0.67 THEN 3
-            WHEN p1 < 0.8 THEN 4 ELSE 5 END AS risk_band
-FROM p
+p AS (SELECT k, idx, margin, 1 / (1 + exp(-margin)) AS p1 FROM margins),
+scored AS (
+  SELECT k AS SK_ID_CURR, idx AS index, margin, 1 - p1 AS proba_classe_0, p1 AS proba_classe_1,
+         CASE WHEN p1 >= 0.52 THEN 1.0 ELSE 0.0 END AS y_pred,
+         round_even(p1 * 100 * 100, 0) / 100 AS probability_percent,
+         CASE WHEN p1 >= 0.52 THEN 'Refusé' ELSE 'Accordé' END AS decision,
+         CASE WHEN p1 < 0.2 THEN 1 WHEN p1 < 0.52 THEN 2 WHEN p1 < 0.67 THEN 3
+              WHEN p1 < 0.8 THEN 4 ELSE 5 END AS risk_band
+  FROM p),
+firsts AS (
+  SELECT s.* FROM scored s
+  JOIN (SELECT CAST(SK_ID_CURR AS BIGINT) AS k, min(index) AS idx FROM client_features GROUP BY 1) f
+    ON s.SK_ID_CURR = f.k AND s.index = f.idx),
+labels AS (SELECT CAST(SK_ID_CURR AS BIGINT) AS k, index AS idx, TARGET FROM client_features)
+"""
+
+SCORE_PORTFOLIO_SQL = SCORING_CTES_SQL + """
+SELECT * FROM scored
+"""
+
+PREDICT_CLASS_SQL = SCORING_CTES_SQL + """
+SELECT s.SK_ID_CURR, s.index, s.proba_classe_1,
+       CASE WHEN s.proba_classe_1 > 0.5 THEN 1.0 ELSE 0.0 END AS predicted_class,
+       CASE WHEN l.TARGET IS NULL OR isnan(l.TARGET) THEN NULL
+            ELSE (CASE WHEN s.proba_classe_1 > 0.5 THEN 1.0 ELSE 0.0 END) = l.TARGET END
+           AS agrees_with_label
+FROM scored s JOIN labels l ON l.k = s.SK_ID_CURR AND l.idx = s.index
+"""
+
+RISK_BAND_SUMMARY_SQL = SCORING_CTES_SQL + """
+SELECT b.risk_band::INTEGER AS risk_band, count(s.SK_ID_CURR) AS rows,
+       count(s.SK_ID_CURR) / (SELECT count(*) FROM scored) AS share,
+       count(s.SK_ID_CURR) FILTER (WHERE s.proba_classe_1 >= 0.52) AS refused,
+       min(s.proba_classe_1) AS min_p, max(s.proba_classe_1) AS max_p
+FROM (SELECT unnest(range(1, 6)) AS risk_band) b LEFT JOIN scored s USING (risk_band)
+GROUP BY b.risk_band
+"""
+
+DEFAULT_RATE_BY_BAND_SQL = SCORING_CTES_SQL + """
+SELECT f.risk_band, count(*) AS clients, count(*) FILTER (WHERE l.TARGET = 1) AS defaults,
+       avg(l.TARGET) AS default_rate, avg(f.proba_classe_1) AS mean_p
+FROM firsts f JOIN labels l ON l.k = f.SK_ID_CURR AND l.idx = f.index
+WHERE l.TARGET IN (0, 1)
+GROUP BY f.risk_band
+"""
+
+EXPECTED_LOSS_BY_BAND_SQL = SCORING_CTES_SQL + """
+SELECT f.risk_band, count(*) AS clients, count(a.AMT_CREDIT) AS exposed,
+       coalesce(sum(a.AMT_CREDIT), 0) AS exposure,
+       coalesce(sum(f.proba_classe_1 * a.AMT_CREDIT), 0) AS expected_loss,
+       avg(f.proba_classe_1) AS mean_p
+FROM firsts f LEFT JOIN applications a ON a.SK_ID_CURR = f.SK_ID_CURR
+GROUP BY f.risk_band
+"""
+
+APPROVAL_RATE_BY_SEGMENT_SQL = SCORING_CTES_SQL + """
+SELECT a.NAME_CONTRACT_TYPE AS contract_type, a.NAME_EDUCATION_TYPE AS education,
+       count(*) AS clients, count(*) FILTER (WHERE f.proba_classe_1 >= 0.52) AS refused,
+       avg(CASE WHEN f.proba_classe_1 >= 0.52 THEN 1.0 ELSE 0.0 END) AS refusal_rate,
+       avg(f.proba_classe_1) AS mean_p
+FROM firsts f JOIN applications a ON a.SK_ID_CURR = f.SK_ID_CURR
+GROUP BY 1, 2
+"""
+
+TOP_EXPECTED_LOSS_CLIENTS_SQL = SCORING_CTES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY f.proba_classe_1 * a.AMT_CREDIT DESC, f.SK_ID_CURR)
+            AS INTEGER) AS rank,
+       f.SK_ID_CURR, f.proba_classe_1, a.AMT_CREDIT AS credit,
+       f.proba_classe_1 * a.AMT_CREDIT AS expected_loss
+FROM firsts f JOIN applications a ON a.SK_ID_CURR = f.SK_ID_CURR
+WHERE a.AMT_CREDIT IS NOT NULL
+ORDER BY rank LIMIT 100
+"""
+
+CLIENT_DASHBOARD_SQL = SCORING_CTES_SQL + """
+SELECT f.SK_ID_CURR, a.CODE_GENDER AS gender,
+       CAST(round_even(abs(a.DAYS_BIRTH / 365.0), 0) AS INTEGER) AS age_years,
+       a.NAME_FAMILY_STATUS AS family_status, a.CNT_CHILDREN AS children,
+       a.AMT_INCOME_TOTAL AS income, a.NAME_EDUCATION_TYPE AS education,
+       a.OCCUPATION_TYPE AS occupation, a.NAME_CONTRACT_TYPE AS contract_type,
+       a.AMT_CREDIT AS credit, a.AMT_ANNUITY AS annuity,
+       a.AMT_INCOME_TOTAL / NULLIF(a.AMT_CREDIT, 0) AS income_credit_ratio,
+       f.proba_classe_1, f.probability_percent, f.decision, f.risk_band
+FROM firsts f LEFT JOIN applications a ON a.SK_ID_CURR = f.SK_ID_CURR
 """
