@@ -494,3 +494,15 @@ SELECT feature, decile, count(*) AS clients, count(*) FILTER (WHERE t = 1) AS de
        avg(t) AS default_rate, min(x) AS min_value, max(x) AS max_value
 FROM d GROUP BY feature, decile
 """
+
+SCALE_FEATURE_TABLE_SQL = """
+WITH base AS (SELECT CAST(SK_ID_CURR AS BIGINT) AS k, index AS idx,
+                     * EXCLUDE (SK_ID_CURR, index, TARGET) FROM client_features),
+v AS (FROM base UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (k, idx))))),
+s AS (SELECT feature, min(value) FILTER (WHERE isfinite(value)) AS lo,
+             max(value) FILTER (WHERE isfinite(value)) AS hi FROM v GROUP BY feature)
+SELECT v.k AS SK_ID_CURR, v.idx AS index, v.feature, v.value,
+       CASE WHEN NOT isfinite(v.value) OR v.value IS NULL OR s.lo IS NULL THEN NULL
+            WHEN s.hi = s.lo THEN 0.0 ELSE (v.value - s.lo) / (s.hi - s.lo) END AS scaled
+FROM v JOIN s USING (feature)
+"""

@@ -631,3 +631,18 @@ SELECT a.SK_ID_CURR, vo."column", vo.value, vo."column" || '_' || vo.value AS fe
 FROM (SELECT SK_ID_CURR FROM applications) a CROSS JOIN vocab vo
 LEFT JOIN v ON v.SK_ID_CURR = a.SK_ID_CURR AND v."column" = vo."column" AND v.value = vo.value
 """
+
+PREVIOUS_CATEGORY_SHARES_SQL = """
+WITH v AS (
+  UNPIVOT (SELECT SK_ID_PREV, SK_ID_CURR, NAME_CONTRACT_TYPE, WEEKDAY_APPR_PROCESS_START,
+                  NAME_CONTRACT_STATUS, NAME_PAYMENT_TYPE, CODE_REJECT_REASON, NAME_CLIENT_TYPE,
+                  NAME_GOODS_CATEGORY, CHANNEL_TYPE, NAME_YIELD_GROUP FROM previous_applications)
+  ON COLUMNS(* EXCLUDE (SK_ID_PREV, SK_ID_CURR)) INTO NAME "column" VALUE value),
+vocab AS (SELECT DISTINCT "column", value FROM v),
+clients AS (SELECT SK_ID_CURR, count(*) AS n FROM previous_applications GROUP BY SK_ID_CURR),
+hits AS (SELECT SK_ID_CURR, "column", value, count(*) AS c FROM v GROUP BY 1, 2, 3)
+SELECT cl.SK_ID_CURR, vo."column", vo.value,
+       'PREV_' || vo."column" || '_' || vo.value || '_MEAN' AS feature, coalesce(h.c, 0) / cl.n AS share
+FROM clients cl CROSS JOIN vocab vo
+LEFT JOIN hits h ON h.SK_ID_CURR = cl.SK_ID_CURR AND h."column" = vo."column" AND h.value = vo.value
+"""

@@ -278,3 +278,38 @@ SELECT rule, n, defaulters, tp, fp, tn, fn,
        (tp + tn) / NULLIF(n, 0) AS accuracy, (SELECT auc FROM auc) AS auc
 FROM conf
 """
+
+FEATURE_DRIFT_REPORT_SQL = """
+WITH base AS (
+  SELECT CASE WHEN TARGET IN (0, 1) THEN 'baseline'
+              WHEN TARGET IS NULL OR isnan(TARGET) THEN 'current' END AS side,
+         * EXCLUDE (SK_ID_CURR, index, TARGET) FROM client_features),
+v AS (FROM base UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (side))))),
+edges AS (SELECT feature, min(x) FILTER (WHERE isfinite(x)) AS lo,
+                 max(x) FILTER (WHERE isfinite(x)) AS hi
+          FROM v WHERE side = 'baseline' GROUP BY feature),
+binned AS (
+  SELECT v.feature, v.side,
+         CASE WHEN x IS NULL OR NOT isfinite(x) THEN 10
+              WHEN e.lo IS NULL OR e.hi = e.lo THEN 0
+              ELSE least(greatest(CAST(floor(10 * (x - e.lo) / (e.hi - e.lo)) AS INTEGER), 0), 9)
+         END AS bin
+  FROM v JOIN edges e USING (feature) WHERE side IS NOT NULL),
+sizes AS (SELECT count(*) FILTER (WHERE side = 'baseline') AS nb,
+                 count(*) FILTER (WHERE side = 'current') AS nc FROM base),
+grid AS (SELECT feature, b AS bin FROM edges, range(0, 11) r(b)),
+shares AS (
+  SELECT g.feature, g.bin,
+         greatest(count(*) FILTER (WHERE x.side = 'baseline') / NULLIF((SELECT nb FROM sizes), 0),
+                  0.0001) AS q,
+         greatest(count(*) FILTER (WHERE x.side = 'current') / NULLIF((SELECT nc FROM sizes), 0),
+                  0.0001) AS p
+  FROM grid g LEFT JOIN binned x ON x.feature = g.feature AND x.bin = g.bin
+  GROUP BY g.feature, g.bin)
+SELECT feature, (SELECT nb FROM sizes) AS n_baseline, (SELECT nc FROM sizes) AS n_current,
+       CASE WHEN (SELECT nb FROM sizes) > 0 AND (SELECT nc FROM sizes) > 0
+            THEN sum((p - q) * ln(p / q)) END AS psi,
+       CASE WHEN (SELECT nb FROM sizes) > 0 AND (SELECT nc FROM sizes) > 0
+            THEN sum((p - q) * ln(p / q)) >= 0.2 END AS drifted
+FROM shares GROUP BY feature
+"""
