@@ -100,3 +100,25 @@ def test_stream_equals_batch_after_restart(spark, sf001):
         "y_pred")
     cols = ["request_id", "row_label", "proba_classe_1", "y_pred"]
     assert_same_rows(streamed.toPandas(), want.toPandas(), cols)
+
+
+def test_latest_scores_merge_across_batches_and_compaction(spark, sf001):
+    work = tempfile.mkdtemp(prefix="riskloom-upsert-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(sf001, "model_nodes.parquet"), landing)
+    staged = _split_log(sf001, "score_requests", os.path.join(work, "staged"), parts=4)
+    ckpt, out = os.path.join(work, "ckpt"), os.path.join(work, "out")
+    for i, p in enumerate(staged):
+        shutil.copy(p, os.path.join(landing, f"score_requests_{i}.parquet"))
+        got = jobs.upsert_latest_client_scores(spark, landing, ckpt, out, compact_every=2)
+    rows = requests.scored_requests(spark, sf001).where("SK_ID_CURR IS NOT NULL")
+    from pyspark.sql.window import Window
+    order = Window.partitionBy("SK_ID_CURR").orderBy(
+        F.col("sent_at").desc(), F.col("request_id").desc(), F.col("row_label").asc())
+    want = (rows.withColumn("rn", F.row_number().over(order)).where("rn = 1")
+            .join(rows.groupBy("SK_ID_CURR").agg(F.countDistinct("request_id").alias("n_requests")),
+                  "SK_ID_CURR")
+            .select("SK_ID_CURR", "request_id", "proba_classe_1", "y_pred", "n_requests"))
+    cols = ["SK_ID_CURR", "request_id", "proba_classe_1", "y_pred", "n_requests"]
+    assert_same_rows(got.select(*cols).toPandas(), want.toPandas(), cols)
