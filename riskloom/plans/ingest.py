@@ -61,9 +61,9 @@ def ingest_client_features(spark: SparkSession, source: str, output: str | None
             *[f"{finite_sql(quote_name(f))} AS {quote_name(f)}" for f in feats],
             f"CAST({finite_sql('TARGET')} AS INT) AS TARGET")
         kept.write.mode("overwrite").parquet(f"{out}/clients")
-        quarantined = classified.where(F.col("__outcome") == "conflicting_duplicate") \
-            .unionByName(rejected.select(*classified.columns), allowMissingColumns=True)
-        quarantined.select(*raw.columns, F.col("__outcome").alias("reason")) \
+        conflicting = classified.where(F.col("__outcome") == "conflicting_duplicate") \
+            .select(*raw.columns, F.col("__outcome").alias("reason"))
+        conflicting.unionByName(rejected.select(*raw.columns, F.col("__outcome").alias("reason"))) \
             .write.mode("overwrite").parquet(f"{out}/quarantine")
     return _summary(spark, outcomes, "__outcome")
 
