@@ -138,3 +138,14 @@ def feature_columns(columns: list[str], exclude: tuple[str, ...] = NON_FEATURE_C
     """Model inputs of a clean table: every column but identifiers and label, in order."""
     drop = set(exclude)
     return [c for c in columns if c not in drop]
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour holding a timestamp."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)

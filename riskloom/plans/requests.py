@@ -13,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import (DECISION_THRESHOLD, label_key, quote_name, refuse_flag,
-                                        sigmoid)
+from riskloom.functions.columns import (DECISION_THRESHOLD, feature_columns, label_key,
+                                        quote_name, refuse_flag, sigmoid, utc_day)
 from riskloom.operators.scaling import fit_ranges, scaled_sql
 from riskloom.operators.trees import TreeEnsemble
 from riskloom.plans.common import load_model
 from riskloom.sources.messages import (encode_request_sql, feature_value_sql, labels_in_text_order,
                                        numeric_sql, payload_labels, payload_members, response_maps)
 from riskloom.sources.tables import read_client_features, read_table
-from riskloom.functions.columns import feature_columns
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
@@ -211,7 +210,7 @@ def response_latency_percentiles(spark: SparkSession, source: str,
     """Daily approximate 50th, 95th and 99th latency percentiles from mergeable sketches."""
     rec = request_response_reconciliation(spark, source).where("latency_ms IS NOT NULL")
     accuracy = int(round(10.0 / rank_error))
-    per_day = rec.groupBy(F.to_date("first_received_at").alias("day")).agg(
+    per_day = rec.groupBy(utc_day(F.col("first_received_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy).alias("p"))
     return per_day.select("day", "n", *[F.col("p")[i].cast("long").alias(n)
@@ -224,7 +223,7 @@ def approx_distinct_clients_per_source(spark: SparkSession, source: str,
     reqs = with_members(first_deliveries(read_table(spark, source, "score_requests")))
     rows = (reqs.where(F.col("members").isNotNull())
             .select("request_id", "sent_at", "source", F.explode("labels").alias("row_label"))
-            .select("request_id", F.to_date("sent_at").alias("day"), "source",
+            .select("request_id", utc_day(F.col("sent_at")).alias("day"), "source",
                     label_key(F.col("row_label")).alias("client"))
             .where(F.col("client").isNotNull()))
     return rows.groupBy("day", "source").agg(
