@@ -27,6 +27,21 @@ from riskloom.session import ensure_checkpoint_dir
 MAX_BROADCAST_OFFSETS = 1_000_000
 
 
+def _reliable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    An eager checkpoint runs one job to count and another to write; keeping
+    the rows (memory, spilling to disk) for the duration of the checkpoint
+    lets the write read them back instead of recomputing the sort.
+    """
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return done
+
+
 def positions(df: DataFrame, groups: list[str], order: list[Column | str],
               name: str = "position") -> DataFrame:
     """Add ``name``: 1-based position of each row inside its group, in ``order``.
@@ -36,10 +51,9 @@ def positions(df: DataFrame, groups: list[str], order: list[Column | str],
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
-    tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("__part", F.spark_partition_id())
-              .withColumn("__seq", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = _reliable(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                       .withColumn("__part", F.spark_partition_id())
+                       .withColumn("__seq", F.monotonically_increasing_id()))
     firsts = tagged.groupBy("__part", *groups).agg(
         F.min("__seq").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
     before = Window.partitionBy(*groups).orderBy("__part") \
@@ -70,9 +84,7 @@ def running_totals(df: DataFrame, order: list[str], columns: list[str],
     groups = groups or []
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(g) for g in groups] + [F.col(o) for o in order]
-    tagged = (df.repartitionByRange(*keys)
-              .withColumn("__part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    tagged = _reliable(df.repartitionByRange(*keys).withColumn("__part", F.spark_partition_id()))
     totals = tagged.groupBy("__part", *groups).agg(*[F.sum(c).alias(f"__t_{c}") for c in columns])
     before = Window.partitionBy(*groups).orderBy("__part") \
         .rowsBetween(Window.unboundedPreceding, -1)
