@@ -277,3 +277,97 @@ SELECT r.request_id, r.first_received_at, coalesce(s.n_responses, 0) AS n_respon
        coalesce(s.ok, false) AS answered_ok
 FROM r LEFT JOIN s USING (request_id)
 """
+
+# Type names DuckDB's JSON reader gives numbers.
+_JSON_NUMBER_TYPES = "('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')"
+
+DECODE_SCORE_REQUESTS_SQL = f"""
+WITH f AS (SELECT request_id, min(received_at) AS received_at,
+                  arg_min(payload, received_at) AS payload
+           FROM score_requests GROUP BY request_id),
+valid AS (SELECT * FROM f WHERE json_valid(payload)),
+good AS (
+  SELECT * FROM valid
+  WHERE json_type(payload) = 'OBJECT'
+    AND coalesce(list_bool_and(list_transform(
+          json_keys(payload), lambda k: json_type(payload, '$."' || k || '"') = 'OBJECT')), true)),
+m AS (SELECT request_id, received_at, k AS feature, json_extract(payload, '$."' || k || '"') AS member
+      FROM (SELECT *, unnest(json_keys(payload)) AS k FROM good)),
+l AS (SELECT request_id, received_at, feature, lbl AS row_label,
+             json_extract(member, '$."' || lbl || '"') AS v
+      FROM (SELECT *, unnest(json_keys(member)) AS lbl FROM m))
+SELECT request_id, received_at, feature, row_label,
+       CASE WHEN json_type(v) IN {_JSON_NUMBER_TYPES} THEN v::DOUBLE END AS value
+FROM l
+"""
+
+DECODE_RESPONSE_LOG_SQL = f"""
+WITH r AS (
+  SELECT *, coalesce(CASE WHEN status = 200 AND json_valid(body) THEN
+              json_type(body, '$.prediction.y_pred') = 'OBJECT'
+              AND json_type(body, '$.probability.proba_classe_0') = 'OBJECT'
+              AND json_type(body, '$.probability.proba_classe_1') = 'OBJECT' END, false) AS good
+  FROM score_responses),
+labels AS (
+  SELECT request_id, responded_at, status, body,
+         unnest(json_keys(json_extract(body, '$.prediction.y_pred'))) AS row_label
+  FROM r WHERE good),
+vals AS (
+  SELECT request_id, responded_at, status, row_label,
+         json_extract(body, '$.prediction.y_pred."' || row_label || '"') AS y,
+         json_extract(body, '$.probability.proba_classe_0."' || row_label || '"') AS p0,
+         json_extract(body, '$.probability.proba_classe_1."' || row_label || '"') AS p1
+  FROM labels)
+SELECT request_id, responded_at, status, row_label,
+       CASE WHEN json_type(y) IN {_JSON_NUMBER_TYPES} THEN y::DOUBLE END AS y_pred,
+       CASE WHEN json_type(p0) IN {_JSON_NUMBER_TYPES} THEN p0::DOUBLE END AS proba_classe_0,
+       CASE WHEN json_type(p1) IN {_JSON_NUMBER_TYPES} THEN p1::DOUBLE END AS proba_classe_1,
+       CAST(NULL AS VARCHAR) AS error
+FROM vals
+UNION ALL
+SELECT request_id, responded_at, status, NULL, NULL, NULL, NULL, body FROM r WHERE NOT good
+"""
+
+VALIDATE_SCORE_REQUESTS_SQL = f"""
+WITH f AS (SELECT request_id, arg_min(payload, received_at) AS payload
+           FROM score_requests GROUP BY request_id),
+v AS (SELECT request_id, payload FROM f WHERE json_valid(payload)),
+shape AS (
+  SELECT f.request_id, v.payload,
+         coalesce(json_type(v.payload) = 'OBJECT'
+                  AND coalesce(list_bool_and(list_transform(json_keys(v.payload),
+                      lambda k: json_type(v.payload, '$."' || k || '"') = 'OBJECT')), true),
+                  false) AS ok
+  FROM f LEFT JOIN v USING (request_id)),
+model AS (SELECT DISTINCT feature FROM model_nodes WHERE feature IS NOT NULL),
+mem AS (SELECT request_id, payload, unnest(json_keys(payload)) AS feature FROM shape WHERE ok),
+entries AS (
+  SELECT request_id, feature, lbl,
+         json_extract(json_extract(payload, '$."' || feature || '"'), '$."' || lbl || '"') AS val
+  FROM (SELECT *, unnest(json_keys(json_extract(payload, '$."' || feature || '"'))) AS lbl FROM mem)),
+mcounts AS (
+  SELECT request_id, count(*) FILTER (WHERE feature IN (SELECT feature FROM model)) AS known,
+         count(*) FILTER (WHERE feature NOT IN (SELECT feature FROM model)) AS unknown
+  FROM mem GROUP BY request_id),
+ecounts AS (
+  SELECT request_id, count(DISTINCT lbl) AS n_rows,
+         count(*) FILTER (WHERE feature IN (SELECT feature FROM model)
+                          AND json_type(val) NOT IN {_JSON_NUMBER_TYPES}) AS null_values,
+         count(*) FILTER (WHERE feature IN (SELECT feature FROM model)
+                          AND json_type(val) IN {_JSON_NUMBER_TYPES}
+                          AND (val::DOUBLE < 0 OR val::DOUBLE > 1)) AS out_of_range
+  FROM entries GROUP BY request_id),
+j AS (
+  SELECT s.request_id, s.ok, coalesce(e.n_rows, 0) AS n, m.known, m.unknown, e.null_values,
+         e.out_of_range
+  FROM shape s LEFT JOIN mcounts m USING (request_id) LEFT JOIN ecounts e USING (request_id))
+SELECT request_id,
+       CASE WHEN NOT ok THEN 'malformed' WHEN n = 0 THEN 'empty' ELSE 'ok' END AS status,
+       CAST(CASE WHEN ok THEN n END AS INTEGER) AS n_rows,
+       CAST(CASE WHEN ok AND n > 0 THEN (SELECT count(*) FROM model) - coalesce(known, 0) END
+            AS INTEGER) AS missing,
+       CAST(CASE WHEN ok AND n > 0 THEN coalesce(unknown, 0) END AS INTEGER) AS unknown,
+       CAST(CASE WHEN ok AND n > 0 THEN coalesce(null_values, 0) END AS INTEGER) AS null_values,
+       CAST(CASE WHEN ok AND n > 0 THEN coalesce(out_of_range, 0) END AS INTEGER) AS out_of_range
+FROM j
+"""
