@@ -24,10 +24,13 @@ from riskloom.sources.tables import read_client_features, read_table
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """One row per request_id: its earliest arrival and its payload, send time and source."""
+    """One row per request_id: its earliest arrival and its payload, send time and source.
+
+    Copies arriving at the same instant are ordered by payload text.
+    """
     first = F.struct("received_at", "payload", "sent_at", "source")
     return (requests.groupBy("request_id")
-            .agg(F.min_by(first, F.col("received_at")).alias("r"),
+            .agg(F.min(first).alias("r"),
                  F.count(F.lit(1)).alias("deliveries"),
                  F.max("received_at").alias("last_received_at"))
             .select("request_id", "r.*", "deliveries", "last_received_at"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -25,7 +26,14 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.tz_localize(None) if v.tzinfo else v
+        if v == v.normalize():
+            return v.date().isoformat()
+        return v
+    if isinstance(v, datetime.datetime):
+        return _norm(pd.Timestamp(v))
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if hasattr(v, "item"):
         return v.item()
     return v
