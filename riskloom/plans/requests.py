@@ -374,3 +374,87 @@ SELECT request_id,
        CAST(CASE WHEN ok AND n > 0 THEN coalesce(out_of_range, 0) END AS INTEGER) AS out_of_range
 FROM j
 """
+
+# Requests decoded and scored with the values as sent, as SQL common table
+# expressions: each request once (earliest delivery), then a recursive walk
+# of every tree for every row label.
+REQUEST_SCORING_CTES_SQL = f"""
+WITH RECURSIVE
+nodes AS (SELECT DISTINCT * FROM model_nodes),
+f AS (SELECT request_id, min(received_at) AS received_at, arg_min(payload, received_at) AS payload,
+             arg_min(sent_at, received_at) AS sent_at, arg_min(source, received_at) AS source
+      FROM score_requests GROUP BY request_id),
+valid AS (SELECT * FROM f WHERE json_valid(payload)),
+good AS (
+  SELECT * FROM valid
+  WHERE json_type(payload) = 'OBJECT'
+    AND coalesce(list_bool_and(list_transform(
+          json_keys(payload), lambda k: json_type(payload, '$."' || k || '"') = 'OBJECT')), true)),
+mem AS (SELECT request_id, payload, unnest(json_keys(payload)) AS feature FROM good),
+entries AS (
+  SELECT request_id, feature, lbl AS row_label,
+         json_extract(json_extract(payload, '$."' || feature || '"'), '$."' || lbl || '"') AS val
+  FROM (SELECT *, unnest(json_keys(json_extract(payload, '$."' || feature || '"'))) AS lbl FROM mem)),
+vals AS (SELECT request_id, row_label, feature,
+                CASE WHEN json_type(val) IN {_JSON_NUMBER_TYPES} THEN val::DOUBLE END AS x
+         FROM entries),
+labels AS (SELECT DISTINCT e.request_id, e.row_label, g.received_at, g.sent_at, g.source
+           FROM entries e JOIN good g USING (request_id)),
+walk(request_id, row_label, tree, node) AS (
+  SELECT l.request_id, l.row_label, t.tree, 0
+  FROM labels l, (SELECT DISTINCT tree FROM nodes) t
+  UNION ALL
+  SELECT w.request_id, w.row_label, w.tree,
+         CASE WHEN (v.x IS NULL AND coalesce(n.missing_left, false)) OR v.x <= n.threshold
+              THEN n."left" ELSE n."right" END
+  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  LEFT JOIN vals v ON v.request_id = w.request_id AND v.row_label = w.row_label
+                  AND v.feature = n.feature
+  WHERE n."left" IS NOT NULL AND n."right" IS NOT NULL),
+margins AS (
+  SELECT w.request_id, w.row_label, coalesce(sum(n.value), 0) AS margin
+  FROM walk w LEFT JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  WHERE n.node IS NULL OR n."left" IS NULL OR n."right" IS NULL
+  GROUP BY w.request_id, w.row_label),
+scored AS (
+  SELECT l.request_id, l.row_label,
+         CASE WHEN isfinite(TRY_CAST(l.row_label AS DOUBLE))
+                   AND TRY_CAST(l.row_label AS DOUBLE) = floor(TRY_CAST(l.row_label AS DOUBLE))
+              THEN CAST(TRY_CAST(l.row_label AS DOUBLE) AS BIGINT) END AS SK_ID_CURR,
+         l.received_at, l.sent_at, l.source,
+         1 - 1 / (1 + exp(-m.margin)) AS proba_classe_0, 1 / (1 + exp(-m.margin)) AS proba_classe_1,
+         CASE WHEN 1 / (1 + exp(-m.margin)) >= 0.52 THEN 1.0 ELSE 0.0 END AS y_pred
+  FROM labels l JOIN margins m USING (request_id, row_label))
+"""
+
+
+SHADOW_SCORE_COMPARISON_SQL = REQUEST_SCORING_CTES_SQL + f""",
+ordered AS (
+  SELECT s.*, CAST(row_number() OVER (
+           PARTITION BY s.request_id
+           ORDER BY instr(g.payload, '"' || s.row_label || '"')) - 1 AS VARCHAR) AS logged_label
+  FROM scored s JOIN good g USING (request_id)),
+resp AS (
+  SELECT *, coalesce(CASE WHEN status = 200 AND json_valid(body) THEN
+              json_type(body, '$.prediction.y_pred') = 'OBJECT'
+              AND json_type(body, '$.probability.proba_classe_0') = 'OBJECT'
+              AND json_type(body, '$.probability.proba_classe_1') = 'OBJECT' END, false) AS ok
+  FROM score_responses),
+latest AS (
+  SELECT r.request_id, r.body FROM resp r
+  JOIN (SELECT request_id, max(responded_at) AS t FROM resp WHERE ok GROUP BY request_id) m
+    ON m.request_id = r.request_id AND m.t = r.responded_at
+  WHERE r.ok),
+logged AS (
+  SELECT request_id, lbl AS logged_label,
+         json_extract(body, '$.probability.proba_classe_1."' || lbl || '"') AS p
+  FROM (SELECT *, unnest(json_keys(json_extract(body, '$.prediction.y_pred'))) AS lbl FROM latest))
+SELECT o.request_id, o.row_label,
+       CASE WHEN json_type(l.p) IN {_JSON_NUMBER_TYPES} THEN l.p::DOUBLE END AS logged_p1,
+       o.proba_classe_1 AS rescored_p1,
+       abs(CASE WHEN json_type(l.p) IN {_JSON_NUMBER_TYPES} THEN l.p::DOUBLE END - o.proba_classe_1)
+           AS abs_diff,
+       (CASE WHEN json_type(l.p) IN {_JSON_NUMBER_TYPES} THEN l.p::DOUBLE END >= 0.52)
+           = (o.proba_classe_1 >= 0.52) AS same_decision
+FROM ordered o JOIN logged l ON l.request_id = o.request_id AND l.logged_label = o.logged_label
+"""
