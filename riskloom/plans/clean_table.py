@@ -506,3 +506,61 @@ SELECT v.k AS SK_ID_CURR, v.idx AS index, v.feature, v.value,
             WHEN s.hi = s.lo THEN 0.0 ELSE (v.value - s.lo) / (s.hi - s.lo) END AS scaled
 FROM v JOIN s USING (feature)
 """
+
+APPLICATION_QUALITY_PROFILE_SQL = """
+WITH typed AS (
+  SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'applications'),
+v AS (FROM (SELECT COLUMNS(*)::VARCHAR FROM applications)
+      UNPIVOT INCLUDE NULLS (value FOR "column" IN (COLUMNS(*)))),
+counts AS (SELECT "column", value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY 1, 2),
+tops AS (
+  SELECT "column", count(*) AS "distinct", max(n) AS top_count,
+         arg_min(value, (-n, value)) AS top_value
+  FROM counts GROUP BY "column"),
+stats AS (
+  SELECT v."column", count(*) AS rows, count(*) FILTER (WHERE v.value IS NULL) AS nulls,
+         count(*) FILTER (WHERE (t.data_type = 'VARCHAR' AND v.value = 'XNA')
+                          OR (t.data_type <> 'VARCHAR' AND v."column" LIKE 'DAYS\\_%' ESCAPE '\\'
+                              AND TRY_CAST(v.value AS DOUBLE) = 365243)) AS placeholders,
+         count(*) FILTER (WHERE t.data_type = 'VARCHAR' AND regexp_matches(v.value, '^\\s*$'))
+             AS blank
+  FROM v JOIN typed t ON t.column_name = v."column" GROUP BY v."column")
+SELECT s."column", s.rows, s.nulls, coalesce(t."distinct", 0) AS "distinct", s.placeholders, s.blank,
+       t.top_value, t.top_count
+FROM stats s LEFT JOIN tops t USING ("column")
+"""
+
+FEATURE_HISTOGRAM_SQL = """
+WITH v AS (
+  SELECT 'DAYS_BIRTH' AS feature, DAYS_BIRTH AS x FROM client_features
+  UNION ALL SELECT 'AMT_CREDIT', AMT_CREDIT FROM client_features
+  UNION ALL SELECT 'DAYS_EMPLOYED', DAYS_EMPLOYED FROM client_features
+  UNION ALL SELECT 'AMT_INCOME_TOTAL', AMT_INCOME_TOTAL FROM client_features),
+f AS (SELECT feature, x FROM v WHERE isfinite(x)),
+s AS (SELECT feature, count(*) AS n, min(x) AS lo, max(x) AS hi,
+             quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM f GROUP BY feature),
+w AS (SELECT *, hi - lo AS rng,
+             least((hi - lo) / (log2(n) + 1),
+                   greatest(2 * (q3 - q1) / pow(n, 1.0 / 3), (hi - lo) / sqrt(n) / 2)) AS h
+      FROM s),
+k AS (SELECT *, CASE WHEN rng = 0 THEN 1 ELSE CAST(ceil(rng / h) AS INTEGER) END AS k FROM w),
+bins AS (
+  SELECT feature, b + 1 AS bin,
+         CASE WHEN rng = 0 THEN lo - 0.5 ELSE lo + b * rng / k END AS e_lo,
+         CASE WHEN rng = 0 THEN lo + 0.5 ELSE lo + (b + 1) * rng / k END AS e_hi, k
+  FROM k, range(0, k) r(b)),
+placed AS (
+  SELECT f.feature, CASE WHEN k.rng = 0 THEN 1
+                         ELSE least(CAST(floor((f.x - k.lo) * k.k / k.rng) AS INTEGER), k.k - 1) + 1
+                    END AS guess, f.x
+  FROM f JOIN k USING (feature)),
+assigned AS (
+  SELECT p.feature, CASE WHEN p.x < b.e_lo AND p.guess > 1 THEN p.guess - 1
+                         WHEN p.x >= b.e_hi AND p.guess < b.k THEN p.guess + 1
+                         ELSE p.guess END AS bin
+  FROM placed p JOIN bins b ON b.feature = p.feature AND b.bin = p.guess)
+SELECT b.feature, CAST(b.bin AS INTEGER) AS bin, b.e_lo AS lo, b.e_hi AS hi,
+       count(a.bin) AS count
+FROM bins b LEFT JOIN assigned a ON a.feature = b.feature AND a.bin = b.bin
+GROUP BY b.feature, b.bin, b.e_lo, b.e_hi
+"""
