@@ -167,3 +167,26 @@ SELECT "table", rows_read, duplicates_removed, orphans,
        rows_read - duplicates_removed - orphans AS rows_written
 FROM ({_HISTORY_COUNTS_SQL})
 """
+
+INGEST_CLIENT_FEATURES_SQL = """
+WITH n AS (
+  SELECT SK_ID_CURR AS raw_key, TARGET AS raw_target, index,
+         CASE WHEN isfinite(COLUMNS(* EXCLUDE (SK_ID_CURR, index)))
+              THEN COLUMNS(* EXCLUDE (SK_ID_CURR, index)) END
+  FROM client_features),
+c AS (
+  SELECT raw_key, raw_target, index,
+         struct_pack(*COLUMNS(* EXCLUDE (raw_key, raw_target, index))) AS vals,
+         CASE WHEN raw_key IS NULL OR NOT isfinite(raw_key) OR raw_key <> floor(raw_key) THEN 'bad_key'
+              WHEN isfinite(raw_target) AND raw_target NOT IN (0, 1) THEN 'bad_target' END AS reject
+  FROM n),
+valid AS (SELECT CAST(raw_key AS BIGINT) AS k, index, vals FROM c WHERE reject IS NULL),
+groups AS (SELECT k, count(*) AS n, count(DISTINCT vals) AS d, min(index) AS first
+           FROM valid GROUP BY k),
+outcomes AS (
+  SELECT CASE WHEN g.n = 1 THEN 'kept' WHEN g.d > 1 THEN 'conflicting_duplicate'
+              WHEN v.index = g.first THEN 'kept' ELSE 'duplicate_dropped' END AS outcome
+  FROM valid v JOIN groups g USING (k)
+  UNION ALL SELECT reject FROM c WHERE reject IS NOT NULL)
+SELECT outcome, count(*) AS rows FROM outcomes GROUP BY outcome
+"""
