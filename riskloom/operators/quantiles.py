@@ -10,8 +10,6 @@ however large, has to fit in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +51,3 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str,
     outs = [(F.col(f"__{n}_lo") + F.col(f"__{n}_frac") * (F.col(f"__{n}_hi") - F.col(f"__{n}_lo")))
             .alias(n) for n in quantiles]
     return picked.select(*groups, *outs)
-
-
-def dense_rank_position(n: int, q: float) -> int:
-    """1-based rank ``ceil(q * n)`` (at least 1) used by nearest-rank quantiles."""
-    return max(1, math.ceil(q * n))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import col_of, finite_sql, quote_name, sql_double, sql_string
+from riskloom.functions.columns import finite_sql, quote_name, sql_double, sql_string
 
 STATS_SCHEMA = T.StructType([
     T.StructField("feature", T.StringType(), False),

@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import feature_columns, finite_sql, is_finite, quote_name
 from riskloom.sources.tables import HISTORY_TABLES, client_features_schema, read_table, table_path
 
-OUTCOMES = ("kept", "duplicate_dropped", "bad_key", "bad_target", "conflicting_duplicate")
-
-
-def _summary(spark: SparkSession, counts: DataFrame, col: str) -> DataFrame:
-    return counts.groupBy(F.col(col).alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
+def _summary(outcomes: DataFrame, col: str) -> DataFrame:
+    """Rows per outcome: kept, duplicate_dropped, bad_key, bad_target, conflicting_duplicate."""
+    return outcomes.groupBy(F.col(col).alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def ingest_client_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -65,7 +63,7 @@ def ingest_client_features(spark: SparkSession, source: str, output: str | None
             .select(*raw.columns, F.col("__outcome").alias("reason"))
         conflicting.unionByName(rejected.select(*raw.columns, F.col("__outcome").alias("reason"))) \
             .write.mode("overwrite").parquet(f"{out}/quarantine")
-    return _summary(spark, outcomes, "__outcome")
+    return _summary(outcomes, "__outcome")
 
 
 # Parent checks: table -> [(key column, parent table, parent key column)].

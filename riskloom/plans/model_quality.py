@@ -14,8 +14,7 @@ from pyspark.sql.window import Window
 from riskloom.functions.columns import DECISION_THRESHOLD
 from riskloom.operators.evaluation import roc_auc_from_counts, score_counts
 from riskloom.operators.ranking import positions
-from riskloom.plans.common import (client_key, first_row_per_client, labelled_first_rows,
-                                   scored_rows)
+from riskloom.plans.common import first_row_per_client, labelled_first_rows, scored_rows
 from riskloom.plans.portfolio import SCORING_CTES_SQL
 from riskloom.sources.tables import read_client_features
 

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans import clean_table, explain, features, ingest, model_quality, requests
+from riskloom.plans import explain, features, ingest, model_quality, requests
 
 
 def test_local_explanation_keeps_at_most_total(spark, sf001):

@@ -7,7 +7,6 @@ import os
 import shutil
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import requests
