@@ -1,7 +1,9 @@
-"""Column expressions shared by the jobs.
+"""Column expressions shared by the jobs, and the constants they encode.
 
-All helpers return ``pyspark.sql.Column`` objects built from built-in
-functions, so they compile into whole-stage code and never leave the JVM.
+Helpers return ``pyspark.sql.Column`` objects built from built-in
+functions, or (the ``*_sql`` helpers) SQL text for expressions repeated
+once per feature, which Spark parses in one call.  Either way the work
+stays in the JVM.
 """
 
 from __future__ import annotations
