@@ -21,7 +21,7 @@ from riskloom.operators.encoding import (binary_code, category_shares, collect_v
                                          one_hot_long, save_vocabulary, string_columns)
 from riskloom.operators.scaling import fit_ranges, scale_columns
 from riskloom.plans.common import client_key, first_row_per_client, load_model
-from riskloom.sources.tables import read_client_features, read_table
+from riskloom.sources.tables import SCHEMAS, read_client_features, read_table
 
 # The raw application code for "not employed" in DAYS_EMPLOYED.
 EMPLOYMENT_PLACEHOLDER = 365243
@@ -646,3 +646,146 @@ SELECT cl.SK_ID_CURR, vo."column", vo.value,
 FROM clients cl CROSS JOIN vocab vo
 LEFT JOIN hits h ON h.SK_ID_CURR = cl.SK_ID_CURR AND h."column" = vo."column" AND h.value = vo.value
 """
+
+
+def _names_sql(names: list[str], priority: int) -> str:
+    return " UNION ALL ".join(f"SELECT '{n}' AS feature, {priority} AS pri" for n in names)
+
+
+_APP_FIELDS = SCHEMAS["applications"].fields
+_APP_STRINGS = [f.name for f in _APP_FIELDS if f.dataType.typeName() == "string"
+                and f.name not in ("CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY")]
+_APP_NUMBERS = [f.name for f in _APP_FIELDS if f.dataType.typeName() in ("integer", "long", "double")
+                and f.name not in ("SK_ID_CURR", "TARGET")]
+
+# The model's inputs rebuilt from the raw tables, as (SK_ID_CURR, feature,
+# value) rows: a feature takes its value from the first source that has a
+# column of that name -- base features, history aggregates, one-hot
+# indicators named <COLUMN>_<safe value>, then the applications' own
+# numeric columns.
+def _rebuilt_inputs_sql(wanted: str, one_hot: bool) -> str:
+    """SQL CTEs ending in ``rebuilt``: the ``wanted`` feature names built from raw tables."""
+    one_hot_owner = ("UNION ALL SELECT m2.feature, 6 FROM model m2 JOIN string_cols s "
+                     "ON starts_with(m2.feature, s.c || '_')") if one_hot else ""
+    return f"""
+base AS ({APPLICATION_BASE_FEATURES_SQL}),
+bureau_f AS ({BUREAU_HISTORY_FEATURES_SQL}),
+prev_f AS ({PREVIOUS_APPLICATION_FEATURES_SQL}),
+pos_f AS ({POS_CASH_FEATURES_SQL}),
+inst_f AS ({INSTALLMENT_PAYMENT_FEATURES_SQL}),
+model AS ({wanted}),
+string_cols AS ({" UNION ALL ".join(f"SELECT '{c}' AS c" for c in _APP_STRINGS)}),
+numeric_cols AS ({" UNION ALL ".join(f"SELECT '{c}' AS c" for c in _APP_NUMBERS)}),
+owners AS (
+  SELECT m.feature, min(o.pri) AS pri FROM model m JOIN (
+    {_names_sql(["CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY", "DAYS_EMPLOYED",
+                 "DAYS_EMPLOYED_PERC", "INCOME_CREDIT_PERC", "INCOME_PER_PERSON",
+                 "ANNUITY_INCOME_PERC", "PAYMENT_RATE"], 1)}
+    UNION ALL {_names_sql(_OUTPUT_NAMES["bureau_history_features"], 2)}
+    UNION ALL {_names_sql(_OUTPUT_NAMES["previous_application_features"], 3)}
+    UNION ALL {_names_sql(_OUTPUT_NAMES["pos_cash_features"], 4)}
+    UNION ALL {_names_sql(_OUTPUT_NAMES["installment_payment_features"], 5)}
+    {one_hot_owner}
+    UNION ALL SELECT c, 7 FROM numeric_cols) o ON o.feature = m.feature
+  GROUP BY m.feature),
+base_long AS (
+  FROM (SELECT * EXCLUDE (TARGET) FROM base)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))),
+bureau_long AS (FROM (SELECT SK_ID_CURR, COLUMNS(* EXCLUDE (SK_ID_CURR))::DOUBLE FROM bureau_f)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))),
+prev_long AS (FROM (SELECT SK_ID_CURR, COLUMNS(* EXCLUDE (SK_ID_CURR))::DOUBLE FROM prev_f)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))),
+pos_long AS (FROM (SELECT SK_ID_CURR, COLUMNS(* EXCLUDE (SK_ID_CURR))::DOUBLE FROM pos_f)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))),
+inst_long AS (FROM (SELECT SK_ID_CURR, COLUMNS(* EXCLUDE (SK_ID_CURR))::DOUBLE FROM inst_f)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))),
+str_long AS (
+  FROM (SELECT SK_ID_CURR, {", ".join(_APP_STRINGS)} FROM applications)
+  UNPIVOT INCLUDE NULLS (value FOR col IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))),
+num_long AS (
+  FROM (SELECT SK_ID_CURR, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _APP_NUMBERS)}
+        FROM applications)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))),
+rebuilt AS (
+  SELECT a.SK_ID_CURR, o.feature,
+         CASE o.pri
+           WHEN 1 THEN (SELECT value FROM base_long b WHERE b.SK_ID_CURR = a.SK_ID_CURR
+                                                        AND b.feature = o.feature)
+           WHEN 2 THEN (SELECT value FROM bureau_long b WHERE b.SK_ID_CURR = a.SK_ID_CURR
+                                                          AND b.feature = o.feature)
+           WHEN 3 THEN (SELECT value FROM prev_long b WHERE b.SK_ID_CURR = a.SK_ID_CURR
+                                                        AND b.feature = o.feature)
+           WHEN 4 THEN (SELECT value FROM pos_long b WHERE b.SK_ID_CURR = a.SK_ID_CURR
+                                                       AND b.feature = o.feature)
+           WHEN 5 THEN (SELECT value FROM inst_long b WHERE b.SK_ID_CURR = a.SK_ID_CURR
+                                                        AND b.feature = o.feature)
+           WHEN 6 THEN coalesce((SELECT max(CASE WHEN regexp_replace(s.value, '[^A-Za-z0-9_]+', '_', 'g')
+                                                  = substr(o.feature, length(s.col) + 2)
+                                                  AND starts_with(o.feature, s.col || '_')
+                                             THEN 1.0 ELSE 0.0 END)
+                                 FROM str_long s WHERE s.SK_ID_CURR = a.SK_ID_CURR), 0.0)
+           WHEN 7 THEN (SELECT value FROM num_long b WHERE b.SK_ID_CURR = a.SK_ID_CURR
+                                                       AND b.feature = o.feature)
+         END AS value
+  FROM applications a, owners o)
+"""
+
+
+REBUILT_MODEL_INPUTS_CTES_SQL = _rebuilt_inputs_sql(
+    "SELECT DISTINCT feature FROM model_nodes WHERE feature IS NOT NULL", one_hot=True)
+
+
+SCORE_NEW_APPLICATIONS_SQL = "WITH RECURSIVE " + REBUILT_MODEL_INPUTS_CTES_SQL + """,
+nodes AS (SELECT DISTINCT * FROM model_nodes),
+cf AS (FROM (SELECT * EXCLUDE (SK_ID_CURR, index, TARGET) FROM client_features)
+       UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(*)))),
+stats AS (SELECT feature, min(x) FILTER (WHERE isfinite(x)) AS lo,
+                 max(x) FILTER (WHERE isfinite(x)) AS hi FROM cf GROUP BY feature),
+scaled AS (
+  SELECT r.SK_ID_CURR, r.feature,
+         CASE WHEN r.value IS NULL OR NOT isfinite(r.value) OR s.lo IS NULL THEN NULL
+              WHEN s.hi = s.lo THEN 0.0 ELSE (r.value - s.lo) / (s.hi - s.lo) END AS x
+  FROM rebuilt r LEFT JOIN stats s USING (feature)),
+walk(k, tree, node) AS (
+  SELECT a.SK_ID_CURR, t.tree, 0 FROM applications a, (SELECT DISTINCT tree FROM nodes) t
+  UNION ALL
+  SELECT w.k, w.tree,
+         CASE WHEN (s.x IS NULL AND coalesce(n.missing_left, false)) OR s.x <= n.threshold
+              THEN n."left" ELSE n."right" END
+  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  LEFT JOIN scaled s ON s.SK_ID_CURR = w.k AND s.feature = n.feature
+  WHERE n."left" IS NOT NULL AND n."right" IS NOT NULL),
+margins AS (
+  SELECT w.k, coalesce(sum(n.value), 0) AS margin
+  FROM walk w LEFT JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  WHERE n.node IS NULL OR n."left" IS NULL OR n."right" IS NULL GROUP BY w.k),
+p AS (SELECT k, 1 / (1 + exp(-margin)) AS p1 FROM margins)
+SELECT k AS SK_ID_CURR, p1 AS proba_classe_1, CASE WHEN p1 >= 0.52 THEN 1.0 ELSE 0.0 END AS y_pred,
+       CASE WHEN p1 < 0.2 THEN 1 WHEN p1 < 0.52 THEN 2 WHEN p1 < 0.67 THEN 3
+            WHEN p1 < 0.8 THEN 4 ELSE 5 END AS risk_band
+FROM p
+"""
+
+SNAPSHOT_CONSISTENCY_CHECK_SQL = "WITH " + _rebuilt_inputs_sql(
+    "SELECT column_name AS feature FROM information_schema.columns "
+    "WHERE table_name = 'client_features' "
+    "AND column_name NOT IN ('TARGET', 'SK_ID_CURR', 'SK_ID_BUREAU', 'SK_ID_PREV', 'index')",
+    one_hot=False) + """,
+firsts AS (
+  SELECT c.* FROM client_features c
+  JOIN (SELECT CAST(SK_ID_CURR AS BIGINT) AS k, min(index) AS idx FROM client_features GROUP BY 1) f
+    ON CAST(c.SK_ID_CURR AS BIGINT) = f.k AND c.index = f.idx
+  WHERE CAST(c.SK_ID_CURR AS BIGINT) IN (SELECT SK_ID_CURR FROM applications)),
+snap AS (
+  FROM (SELECT CAST(SK_ID_CURR AS BIGINT) AS k, * EXCLUDE (SK_ID_CURR, index, TARGET) FROM firsts)
+  UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (k))))),
+pairs AS (
+  SELECT s.k AS SK_ID_CURR, s.feature, CASE WHEN isfinite(s.x) THEN s.x END AS snapshot,
+         CAST(r.value AS DOUBLE) AS rebuilt
+  FROM snap s JOIN owners o USING (feature)
+  LEFT JOIN rebuilt r ON r.SK_ID_CURR = s.k AND r.feature = s.feature)
+SELECT SK_ID_CURR, feature, snapshot, rebuilt, abs(snapshot - rebuilt) AS abs_diff,
+       (snapshot IS NULL AND rebuilt IS NULL)
+       OR coalesce(abs(snapshot - rebuilt) <= 1e-6 * greatest(1, abs(snapshot)), false) AS agrees
+FROM pairs
+"""
