@@ -25,7 +25,7 @@ from riskloom.operators.ranking import positions
 from riskloom.operators.scaling import (fit_minmax, fit_ranges, save_ranges, scale_columns,
                                         scaled_sql, unpivot_sql)
 from riskloom.plans.common import client_key, first_row_per_client, labelled_first_rows
-from riskloom.sources.tables import read_client_features, read_table
+from riskloom.sources.tables import SCHEMAS, read_client_features, read_table
 
 # The four profile features the dashboard compares with the population.
 COMPARISON_FEATURES = ("DAYS_BIRTH", "AMT_CREDIT", "DAYS_EMPLOYED", "AMT_INCOME_TOTAL")
@@ -564,3 +564,26 @@ SELECT b.feature, CAST(b.bin AS INTEGER) AS bin, b.e_lo AS lo, b.e_hi AS hi,
 FROM bins b LEFT JOIN assigned a ON a.feature = b.feature AND a.bin = b.bin
 GROUP BY b.feature, b.bin, b.e_lo, b.e_hi
 """
+
+_RAW_COLUMNS = ", ".join(f"a.{f.name} AS raw_{f.name}"
+                         for f in SCHEMAS["applications"].fields if f.name != "SK_ID_CURR")
+
+CLIENT_VIEW_SQL = f"""
+WITH f AS (
+  SELECT CAST(SK_ID_CURR AS BIGINT) AS k, index,
+         CASE WHEN isfinite(COLUMNS(* EXCLUDE (SK_ID_CURR, index, TARGET)))
+              THEN COLUMNS(* EXCLUDE (SK_ID_CURR, index, TARGET)) END
+  FROM client_features),
+s AS (
+  SELECT k, index,
+         CASE WHEN max(COLUMNS(* EXCLUDE (k, index))) OVER ()
+                   = min(COLUMNS(* EXCLUDE (k, index))) OVER ()
+              THEN CASE WHEN COLUMNS(* EXCLUDE (k, index)) IS NOT NULL THEN 0.0 END
+              ELSE (COLUMNS(* EXCLUDE (k, index)) - min(COLUMNS(* EXCLUDE (k, index))) OVER ())
+                   / (max(COLUMNS(* EXCLUDE (k, index))) OVER ()
+                      - min(COLUMNS(* EXCLUDE (k, index))) OVER ()) END
+  FROM f),
+named AS (SELECT k AS SK_ID_CURR, index, COLUMNS('^([A-Z].*)$') AS 'scaled_\\1' FROM s)
+SELECT n.*, {_RAW_COLUMNS}
+FROM named n LEFT JOIN applications a ON a.SK_ID_CURR = n.SK_ID_CURR
+"""
