@@ -149,3 +149,53 @@ def test_decision_columns(spark):
     assert pct[0.51996] == 52.0 and pct[0.2] == 20.0
     dec = {r.p: r.decision for r in out}
     assert dec[0.51996] == "Accordé" and dec[0.52] == "Refusé" and dec[None] is None
+
+
+def _shapley_by_definition(model, values):
+    """Exact Shapley values of every tree, all subsets at once as bitmask arrays."""
+    out = {f: 0.0 for f in model.features}
+    for nodes in model.trees.values():
+        feats = sorted({n.feature for n in nodes.values() if not n.is_leaf and n.feature})
+        m = len(feats)
+        if m == 0:
+            continue
+        masks = np.arange(1 << m)
+        bit = {f: (masks >> k) & 1 for k, f in enumerate(feats)}
+
+        def v(nid):
+            n = nodes[nid]
+            if n.is_leaf:
+                return np.full(len(masks), n.value)
+            if n.feature is None:
+                return v(n.left if n.missing_left else n.right)
+            x = values.get(n.feature)
+            left = n.missing_left if x is None else x <= n.threshold
+            known = v(n.left if left else n.right)
+            lc, rc = nodes[n.left].cover, nodes[n.right].cover
+            unknown = (lc * v(n.left) + rc * v(n.right)) / (lc + rc)
+            return np.where(bit[n.feature] == 1, known, unknown)
+
+        vs = v(0)
+        sizes = np.array([bin(s).count("1") for s in masks])
+        for k, f in enumerate(feats):
+            without = masks[((masks >> k) & 1) == 0]
+            w = np.array([math.factorial(s) * math.factorial(m - s - 1) / math.factorial(m)
+                          for s in sizes[without]])
+            out[f] += float(np.sum(w * (vs[without | (1 << k)] - vs[without])))
+    return out
+
+
+def test_portfolio_attributions_match_definition(spark, sf0001):
+    from riskloom.plans import explain
+    from riskloom.plans.common import load_model
+
+    model = load_model(spark, sf0001)
+    long = explain.explain_portfolio(spark, sf0001).orderBy("SK_ID_CURR", "index")
+    keys = [tuple(r) for r in long.select("SK_ID_CURR", "index").distinct()
+            .orderBy("SK_ID_CURR").limit(3).collect()]
+    for key in keys:
+        rows = long.where((F.col("SK_ID_CURR") == key[0]) & (F.col("index") == key[1])).collect()
+        values = {r.feature: r.scaled for r in rows}
+        want = _shapley_by_definition(model, values)
+        for r in rows:
+            assert r.attribution == pytest.approx(want[r.feature], abs=1e-9), r.feature
