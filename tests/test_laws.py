@@ -111,3 +111,19 @@ def test_exported_nodes_reproduce_mllib(spark, scratch):
         sigmoid(ensemble.margin_column()).alias("nodes"))
     gap = got.agg(F.max(F.abs(F.col("mllib") - F.col("nodes")))).collect()[0][0]
     assert gap < 1e-9
+
+
+def test_training_folds_are_balanced_and_repeatable(spark, sf001):
+    from riskloom.plans.training import training_frame
+
+    data, feats, _ = training_frame(spark, sf001, seed=3)
+    sizes = {r.fold: r["count"] for r in data.groupBy("fold").count().collect()}
+    assert set(sizes) == {1, 2, 3, 4, 5}
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    assert data.select("SK_ID_CURR").distinct().count() == data.count()
+    again, _, _ = training_frame(spark, sf001, seed=3)
+    same = {(r.SK_ID_CURR, r.fold) for r in data.select("SK_ID_CURR", "fold").collect()}
+    assert same == {(r.SK_ID_CURR, r.fold) for r in again.select("SK_ID_CURR", "fold").collect()}
+    other, _, _ = training_frame(spark, sf001, seed=4)
+    assert same != {(r.SK_ID_CURR, r.fold) for r in other.select("SK_ID_CURR", "fold").collect()}
+    assert data.where(" OR ".join(f"`{f}` < -1 OR `{f}` > 1" for f in feats)).count() == 0
