@@ -161,3 +161,29 @@ def adverse_action_reasons(spark: SparkSession, source: str, reasons: int = 3,
                     (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col("e.feature").alias("feature"),
                     F.col("e.attribution").alias("attribution")))
+
+
+def reason_code_coverage(spark: SparkSession, source: str,
+                         threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Per contract type: how often each feature is the top reason for a refusal.
+
+    Built on the adverse-action reasons (rank 1 only) joined to the
+    applications by key; refused rows without an application, or without a
+    positive attribution, count under a NULL contract type or give no
+    reason.  ``share`` is the feature's share of the segment's refusals
+    that have a top reason.  Audits whether refusal letters lean on a few
+    features.
+    """
+    from riskloom.sources.tables import read_table
+
+    top = adverse_action_reasons(spark, source, reasons=1, threshold=threshold)
+    apps = read_table(spark, source, "applications").select(
+        "SK_ID_CURR", F.col("NAME_CONTRACT_TYPE").alias("contract_type"))
+    per = top.join(apps, "SK_ID_CURR", "left").groupBy("contract_type", "feature").agg(
+        F.count(F.lit(1)).alias("refusals"))
+    total = per.groupBy(F.col("contract_type").alias("__segment")).agg(
+        F.sum("refusals").alias("__total"))
+    cond = F.col("contract_type").eqNullSafe(F.col("__segment"))
+    return per.join(total, cond).select(
+        "contract_type", "feature", "refusals",
+        (F.col("refusals") / F.col("__total")).alias("share"))

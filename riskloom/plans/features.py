@@ -789,3 +789,52 @@ SELECT SK_ID_CURR, feature, snapshot, rebuilt, abs(snapshot - rebuilt) AS abs_di
        OR coalesce(abs(snapshot - rebuilt) <= 1e-6 * greatest(1, abs(snapshot)), false) AS agrees
 FROM pairs
 """
+
+
+def installment_vintage_curve(spark: SparkSession, source: str, tolerance: float = 0.01) -> DataFrame:
+    """Payment discipline by loan age: for each month since a loan's first due date,
+    instalments due, and the shares paid late, paid short and never paid.
+
+    An instalment is one (SK_ID_PREV, version, number, due day) after exact
+    repeats are removed, as in the monthly delinquency report; a loan's age
+    at an instalment is ``floor((due day - loan's first due day) / 30)``.
+    Two grouped aggregations (per instalment, per loan start) and one join
+    on the loan key; every step combines map-side.
+    """
+    inst = read_table(spark, source, "installments").dropDuplicates()
+    keys = ["SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT"]
+    per = inst.groupBy(*keys).agg(
+        F.max("AMT_INSTALMENT").alias("due"),
+        F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("paid"),
+        F.max("DAYS_ENTRY_PAYMENT").alias("last_paid"),
+        F.count("AMT_PAYMENT").alias("payments"))
+    starts = inst.groupBy("SK_ID_PREV").agg(F.min("DAYS_INSTALMENT").alias("first_due"))
+    aged = per.join(starts, "SK_ID_PREV").select(
+        F.floor((F.col("DAYS_INSTALMENT") - F.col("first_due")) / F.lit(30.0)).cast("long")
+        .alias("age_month"),
+        F.coalesce(F.col("last_paid") > F.col("DAYS_INSTALMENT"), F.lit(False)).alias("late"),
+        F.coalesce(F.col("paid") < F.col("due") - F.lit(tolerance), F.lit(False)).alias("short"),
+        (F.col("payments") == 0).alias("unpaid"))
+    return aged.groupBy("age_month").agg(
+        F.count(F.lit(1)).alias("instalments"),
+        F.avg(F.col("late").cast("double")).alias("late_share"),
+        F.avg(F.col("short").cast("double")).alias("short_share"),
+        F.avg(F.col("unpaid").cast("double")).alias("unpaid_share"))
+
+
+INSTALLMENT_VINTAGE_CURVE_SQL = """
+WITH i AS (SELECT DISTINCT * FROM installments),
+per AS (
+  SELECT SK_ID_PREV, DAYS_INSTALMENT, max(AMT_INSTALMENT) AS due,
+         coalesce(sum(AMT_PAYMENT), 0) AS paid, max(DAYS_ENTRY_PAYMENT) AS last_paid,
+         count(AMT_PAYMENT) AS payments
+  FROM i GROUP BY SK_ID_PREV, NUM_INSTALMENT_VERSION, NUM_INSTALMENT_NUMBER, DAYS_INSTALMENT),
+starts AS (SELECT SK_ID_PREV, min(DAYS_INSTALMENT) AS first_due FROM i GROUP BY SK_ID_PREV)
+SELECT CAST(floor((p.DAYS_INSTALMENT - s.first_due) / 30) AS BIGINT) AS age_month,
+       count(*) AS instalments,
+       avg(CASE WHEN p.last_paid > p.DAYS_INSTALMENT THEN 1.0 ELSE 0.0 END) AS late_share,
+       avg(CASE WHEN p.paid < p.due - 0.01 THEN 1.0 ELSE 0.0 END) AS short_share,
+       avg(CASE WHEN p.payments = 0 THEN 1.0 ELSE 0.0 END) AS unpaid_share
+FROM per p JOIN starts s USING (SK_ID_PREV)
+GROUP BY 1
+"""

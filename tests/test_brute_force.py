@@ -129,3 +129,17 @@ def test_encoded_responses_carry_scored_rows(spark, sf001):
         for _, s in rows.iterrows():
             assert body["probability"]["proba_classe_1"][s.row_label] == pytest.approx(s.proba_classe_1)
             assert body["prediction"]["y_pred"][s.row_label] == s.y_pred
+
+
+def test_reason_code_coverage(spark, sf001):
+    got = explain.reason_code_coverage(spark, sf001).toPandas()
+    top = explain.adverse_action_reasons(spark, sf001, reasons=1).toPandas()
+    apps = pd.read_parquet(f"{sf001}/applications.parquet")[["SK_ID_CURR", "NAME_CONTRACT_TYPE"]]
+    j = top.merge(apps, on="SK_ID_CURR", how="left")
+    want = j.groupby(["NAME_CONTRACT_TYPE", "feature"], dropna=False).size().rename("refusals")
+    want = want.reset_index()
+    want["share"] = want.refusals / want.groupby("NAME_CONTRACT_TYPE", dropna=False).refusals.transform("sum")
+    assert got.refusals.sum() == len(top)
+    m = got.merge(want, left_on=["contract_type", "feature"], right_on=["NAME_CONTRACT_TYPE", "feature"])
+    assert len(m) == len(want) == len(got)
+    assert (m.refusals_x == m.refusals_y).all() and np.allclose(m.share_x, m.share_y)
