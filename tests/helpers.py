@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
-        v = v.tz_localize(None) if v.tzinfo else v
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
         if v == v.normalize():
             return v.date().isoformat()
         return v
