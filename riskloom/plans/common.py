@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import (DECISION_THRESHOLD, col_of, decision_label,
-                                        feature_columns, finite, probability_percent,
+                                        finite, probability_percent,
                                         refuse_flag, risk_band, sigmoid, whole_key)
 from riskloom.operators.scaling import FeatureRange, fit_ranges, scaled_column
 from riskloom.operators.trees import TreeEnsemble
@@ -112,7 +112,3 @@ def labelled_first_rows(df: DataFrame, label: str = "TARGET") -> DataFrame:
     """Keep clients whose (first-row) label is 0 or 1; adds ``TARGET`` as int."""
     t = finite(col_of(label))
     return df.where(t.isin(0.0, 1.0)).withColumn("TARGET", t.cast("int"))
-
-
-def clean_features(clients: DataFrame) -> list[str]:
-    return feature_columns(clients.columns)

@@ -50,3 +50,14 @@ def test_written_outputs(spark, sf0001, scratch):
     model_quality.calibrate_probabilities(spark, sf0001, output=f"{base}/calibration").count()
     assert _read(spark, f"{base}/calibration").count() > 0
     features.score_new_applications(spark, sf0001, output=f"{base}/new_scores").count()
+
+
+def test_saved_scaler_statistics_round_trip(spark, sf0001, scratch):
+    from riskloom.operators.scaling import fit_ranges, load_ranges, save_ranges
+    from riskloom.sources.tables import read_client_features
+
+    clients = read_client_features(spark, sf0001)
+    ranges = fit_ranges(clients, ["AMT_CREDIT", "EXT_SOURCE_1", "FLAG_MOBIL"])
+    path = os.path.join(scratch, "ranges")
+    save_ranges(spark, ranges, path)
+    assert load_ranges(spark, path) == ranges
