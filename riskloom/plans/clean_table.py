@@ -163,7 +163,7 @@ def client_vs_population(spark: SparkSession, source: str,
         items.append(F.struct(
             F.lit(f).alias("feature"), v.alias("value"), mean.alias("mean"),
             v.cast("long").alias("client_marker"),
-            (F.lit(None).cast("long") if m is None else F.lit(int(m))).alias("mean_marker"),
+            (F.lit(None).cast("long") if m is None else F.lit(int(m)).cast("long")).alias("mean_marker"),
             (v - mean).alias("diff")))
     return clients.select(client_key(clients).alias("SK_ID_CURR"), "index",
                           F.inline(F.array(*items)))

@@ -441,9 +441,9 @@ _OUTPUT_NAMES = {
 
 APPLICATION_BASE_FEATURES_SQL = """
 SELECT SK_ID_CURR, TARGET,
-       CASE CODE_GENDER WHEN 'F' THEN 0.0 WHEN 'M' THEN 1.0 END AS CODE_GENDER,
-       CASE FLAG_OWN_CAR WHEN 'N' THEN 0.0 WHEN 'Y' THEN 1.0 END AS FLAG_OWN_CAR,
-       CASE FLAG_OWN_REALTY WHEN 'N' THEN 0.0 WHEN 'Y' THEN 1.0 END AS FLAG_OWN_REALTY,
+       CAST(CASE CODE_GENDER WHEN 'F' THEN 0 WHEN 'M' THEN 1 END AS DOUBLE) AS CODE_GENDER,
+       CAST(CASE FLAG_OWN_CAR WHEN 'N' THEN 0 WHEN 'Y' THEN 1 END AS DOUBLE) AS FLAG_OWN_CAR,
+       CAST(CASE FLAG_OWN_REALTY WHEN 'N' THEN 0 WHEN 'Y' THEN 1 END AS DOUBLE) AS FLAG_OWN_REALTY,
        NULLIF(DAYS_EMPLOYED, 365243) AS DAYS_EMPLOYED,
        NULLIF(DAYS_EMPLOYED, 365243) / NULLIF(DAYS_BIRTH, 0) AS DAYS_EMPLOYED_PERC,
        AMT_INCOME_TOTAL / NULLIF(AMT_CREDIT, 0) AS INCOME_CREDIT_PERC,
@@ -627,7 +627,7 @@ WITH v AS (
 vocab AS (SELECT DISTINCT "column", value FROM v),
 cols AS (SELECT DISTINCT "column" FROM vocab)
 SELECT a.SK_ID_CURR, vo."column", vo.value, vo."column" || '_' || vo.value AS feature,
-       CASE WHEN v.value IS NOT NULL THEN 1.0 ELSE 0.0 END AS indicator
+       CAST(CASE WHEN v.value IS NOT NULL THEN 1 ELSE 0 END AS DOUBLE) AS indicator
 FROM (SELECT SK_ID_CURR FROM applications) a CROSS JOIN vocab vo
 LEFT JOIN v ON v.SK_ID_CURR = a.SK_ID_CURR AND v."column" = vo."column" AND v.value = vo.value
 """
@@ -760,7 +760,8 @@ margins AS (
   FROM walk w LEFT JOIN nodes n ON n.tree = w.tree AND n.node = w.node
   WHERE n.node IS NULL OR n."left" IS NULL OR n."right" IS NULL GROUP BY w.k),
 p AS (SELECT k, 1 / (1 + exp(-margin)) AS p1 FROM margins)
-SELECT k AS SK_ID_CURR, p1 AS proba_classe_1, CASE WHEN p1 >= 0.52 THEN 1.0 ELSE 0.0 END AS y_pred,
+SELECT k AS SK_ID_CURR, p1 AS proba_classe_1,
+       CAST(CASE WHEN p1 >= 0.52 THEN 1 ELSE 0 END AS DOUBLE) AS y_pred,
        CASE WHEN p1 < 0.2 THEN 1 WHEN p1 < 0.52 THEN 2 WHEN p1 < 0.67 THEN 3
             WHEN p1 < 0.8 THEN 4 ELSE 5 END AS risk_band
 FROM p

@@ -244,7 +244,7 @@ counts AS (
          count(l.SK_ID_CURR) FILTER (WHERE l.proba_classe_1 < g.threshold AND l.TARGET = 1) AS fn
   FROM grid g LEFT JOIN labelled l ON true
   GROUP BY g.threshold)
-SELECT threshold, tp, fp, tn, fn, 10.0 * fn + 1.0 * fp AS cost,
+SELECT threshold, tp, fp, tn, fn, CAST(10.0 * fn + 1.0 * fp AS DOUBLE) AS cost,
        row_number() OVER (ORDER BY 10.0 * fn + 1.0 * fp, threshold) = 1 AS is_best
 FROM counts
 """

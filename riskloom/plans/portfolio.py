@@ -206,7 +206,7 @@ margins AS (
 p AS (SELECT k, idx, margin, 1 / (1 + exp(-margin)) AS p1 FROM margins),
 scored AS (
   SELECT k AS SK_ID_CURR, idx AS index, margin, 1 - p1 AS proba_classe_0, p1 AS proba_classe_1,
-         CASE WHEN p1 >= 0.52 THEN 1.0 ELSE 0.0 END AS y_pred,
+         CAST(CASE WHEN p1 >= 0.52 THEN 1 ELSE 0 END AS DOUBLE) AS y_pred,
          round_even(p1 * 100 * 100, 0) / 100 AS probability_percent,
          CASE WHEN p1 >= 0.52 THEN 'Refusé' ELSE 'Accordé' END AS decision,
          CASE WHEN p1 < 0.2 THEN 1 WHEN p1 < 0.52 THEN 2 WHEN p1 < 0.67 THEN 3
@@ -225,7 +225,7 @@ SELECT * FROM scored
 
 PREDICT_CLASS_SQL = SCORING_CTES_SQL + """
 SELECT s.SK_ID_CURR, s.index, s.proba_classe_1,
-       CASE WHEN s.proba_classe_1 > 0.5 THEN 1.0 ELSE 0.0 END AS predicted_class,
+       CAST(CASE WHEN s.proba_classe_1 > 0.5 THEN 1 ELSE 0 END AS DOUBLE) AS predicted_class,
        CASE WHEN l.TARGET IS NULL OR isnan(l.TARGET) THEN NULL
             ELSE (CASE WHEN s.proba_classe_1 > 0.5 THEN 1.0 ELSE 0.0 END) = l.TARGET END
            AS agrees_with_label

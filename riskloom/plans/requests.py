@@ -423,7 +423,7 @@ scored AS (
               THEN CAST(TRY_CAST(l.row_label AS DOUBLE) AS BIGINT) END AS SK_ID_CURR,
          l.received_at, l.sent_at, l.source,
          1 - 1 / (1 + exp(-m.margin)) AS proba_classe_0, 1 / (1 + exp(-m.margin)) AS proba_classe_1,
-         CASE WHEN 1 / (1 + exp(-m.margin)) >= 0.52 THEN 1.0 ELSE 0.0 END AS y_pred
+         CAST(CASE WHEN 1 / (1 + exp(-m.margin)) >= 0.52 THEN 1 ELSE 0 END AS DOUBLE) AS y_pred
   FROM labels l JOIN margins m USING (request_id, row_label))
 """
 

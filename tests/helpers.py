@@ -69,3 +69,17 @@ def assert_same_rows(left: pd.DataFrame, right: pd.DataFrame, columns: list[str]
                 if hasattr(y, "to_pydatetime"):
                     y = y.to_pydatetime()
                 assert x == y, f"{c}: {x!r} vs {y!r} in {ra} / {rb}"
+
+
+# DuckDB result types and the Spark types they stand for.
+DUCKDB_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+                   "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+
+
+def duckdb_types(folder: str, sql: str) -> dict[str, str]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    rel = con.sql(sql)
+    return {c: DUCKDB_TO_SPARK.get(str(t), str(t)) for c, t in zip(rel.columns, rel.types)}
