@@ -88,3 +88,35 @@ def test_installments_by_hand(spark, folder):
     months = {r.due_month: r for r in features.monthly_payment_delinquency(spark, folder).collect()}
     assert months[-2].instalments == 1 and months[-2].late == 1 and months[-2].short == 0
     assert months[-1].unpaid == 1 and months[-1].short == 1 and months[-1].amount_paid == 0.0
+
+
+def test_ingest_outcomes_by_hand(spark, scratch):
+    path = tempfile.mkdtemp(prefix="riskloom-clean-")
+    nan, inf = float("nan"), float("inf")
+    # Made-up clean rows: (key, index, feature, label).
+    rows = [
+        (100.0, 0, 1.0, 0.0),      # kept
+        (101.0, 1, 2.0, 1.0),      # kept (first of two equal rows)
+        (101.0, 2, 2.0, 1.0),      # duplicate_dropped
+        (102.0, 3, 3.0, 0.0),      # conflicting_duplicate
+        (102.0, 4, 4.0, 0.0),      # conflicting_duplicate
+        (103.5, 5, 1.0, 0.0),      # bad_key: not a whole number
+        (nan, 6, 1.0, 0.0),        # bad_key: not finite
+        (104.0, 7, 1.0, 2.0),      # bad_target
+        (105.0, 8, nan, nan),      # kept: NaN label is unknown, NaN feature becomes NULL
+        (106.0, 9, inf, None),     # kept
+        (107.0, 10, nan, 1.0),     # kept (first of two rows equal once NaN is NULL)
+        (107.0, 11, None, 1.0),    # duplicate_dropped
+    ]
+    spark.createDataFrame(rows, "SK_ID_CURR double, index long, AMT_CREDIT double, TARGET double") \
+        .coalesce(1).write.parquet(os.path.join(path, "client_features.parquet"))
+    from riskloom.plans import ingest
+
+    out = {r.outcome: r.rows for r in ingest.ingest_client_features(
+        spark, path, output=os.path.join(scratch, "ingest-small")).collect()}
+    assert out == {"kept": 5, "duplicate_dropped": 2, "conflicting_duplicate": 2, "bad_key": 2,
+                   "bad_target": 1}
+    kept = {r.SK_ID_CURR: r for r in spark.read.parquet(
+        os.path.join(scratch, "ingest-small", "clients")).collect()}
+    assert kept[105].AMT_CREDIT is None and kept[105].TARGET is None
+    assert kept[106].AMT_CREDIT is None and kept[101].TARGET == 1
