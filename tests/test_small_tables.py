@@ -120,3 +120,31 @@ def test_ingest_outcomes_by_hand(spark, scratch):
         os.path.join(scratch, "ingest-small", "clients")).collect()}
     assert kept[105].AMT_CREDIT is None and kept[105].TARGET is None
     assert kept[106].AMT_CREDIT is None and kept[101].TARGET == 1
+
+
+def test_scoring_and_explanation_end_to_end(spark):
+    from riskloom.plans import explain, portfolio
+    from tests.test_model_scoring import SMALL_MODEL
+
+    path = tempfile.mkdtemp(prefix="riskloom-e2e-")
+    nodes = [dict(zip(["tree", "node", "feature", "threshold", "left", "right", "missing_left",
+                       "value", "cover"], r)) for r in SMALL_MODEL]
+    _write(spark, path, "model_nodes", nodes + nodes[:2])   # a repeated node row is a copy
+    # Made-up clean rows; rows 9 and 10 only pin every feature's range to [0, 1].
+    rows = [(1.0, 1, 0.1, 0.9, 0.9, 1.0), (2.0, 2, 0.3, 0.6, 0.7, 0.0),
+            (3.0, 3, 0.9, 0.2, None, None), (9.0, 9, 0.0, 0.0, 0.0, 0.0),
+            (10.0, 10, 1.0, 1.0, 1.0, 1.0)]
+    spark.createDataFrame(rows, "SK_ID_CURR double, index long, income double, birth double, "
+                                "employed double, TARGET double") \
+        .coalesce(1).write.parquet(os.path.join(path, "client_features.parquet"))
+    scored = {r.SK_ID_CURR: r for r in portfolio.score_portfolio(spark, path).collect()}
+    assert scored[1].margin == pytest.approx(1.6) and scored[1].decision == "Refusé"
+    assert scored[2].margin == pytest.approx(0.05) and scored[2].y_pred == 0.0   # p1 0.5125
+    assert scored[2].risk_band == 2 and scored[2].probability_percent == 51.25
+    assert scored[3].margin == pytest.approx(-1.6) and scored[3].risk_band == 1
+    assert scored[1].risk_band == 5
+    attr = {(r.SK_ID_CURR, r.feature): r for r in explain.explain_portfolio(spark, path).collect()}
+    for key, want in ((1, (1.11, 0.35, 0.775)), (2, (0.87, -0.21, 0.025)), (3, (-0.58, -0.06, -0.325))):
+        for f, w in zip(("income", "birth", "employed"), want):
+            assert attr[(key, f)].attribution == pytest.approx(w)
+        assert attr[(key, "income")].base_value == pytest.approx(-0.635)
