@@ -148,3 +148,46 @@ def test_scoring_and_explanation_end_to_end(spark):
         for f, w in zip(("income", "birth", "employed"), want):
             assert attr[(key, f)].attribution == pytest.approx(w)
         assert attr[(key, "income")].base_value == pytest.approx(-0.635)
+
+
+def test_messages_by_hand(spark):
+    import datetime as dt
+
+    from riskloom.plans import requests
+    from tests.test_model_scoring import SMALL_MODEL
+
+    path = tempfile.mkdtemp(prefix="riskloom-msg-")
+    t = dt.datetime(2026, 9, 1, 12)
+    _write(spark, path, "model_nodes", [dict(zip(["tree", "node", "feature", "threshold", "left",
+                                                  "right", "missing_left", "value", "cover"], r))
+                                        for r in SMALL_MODEL])
+    # Made-up service messages: a good response, one lacking a probability map, a
+    # non-number, an HTML error page and an empty body.
+    _write(spark, path, "score_responses", [
+        dict(request_id=1, responded_at=t, status=200, body='{"prediction":{"y_pred":{"0":1.0}},'
+             '"probability":{"proba_classe_0":{"0":0.2},"proba_classe_1":{"0":0.8}}}'),
+        dict(request_id=2, responded_at=t, status=200,
+             body='{"prediction":{"y_pred":{"0":0.0}},"probability":{"proba_classe_0":{"0":0.9}}}'),
+        dict(request_id=3, responded_at=t, status=200, body='{"prediction":{"y_pred":{"0":"no"}},'
+             '"probability":{"proba_classe_0":{"0":0.9},"proba_classe_1":{}}}'),
+        dict(request_id=4, responded_at=t, status=503, body="<html>down</html>"),
+        dict(request_id=5, responded_at=t, status=500, body=""),
+    ])
+    got = {r.request_id: r for r in requests.decode_response_log(spark, path).collect()}
+    assert got[1].proba_classe_1 == 0.8 and got[1].error is None
+    assert got[2].error is not None and got[2].row_label is None
+    assert got[3].row_label == "0" and got[3].y_pred is None and got[3].proba_classe_1 is None
+    assert got[4].error == "<html>down</html>" and got[5].error == ""
+    # Made-up requests: one with an unknown member, a missing feature, a null and an
+    # out-of-range value; one malformed; one empty.
+    _write(spark, path, "score_requests", [
+        dict(request_id=7, sent_at=t, received_at=t, source="s",
+             payload='{"income": {"9": 0.1, "8": null}, "birth": {"9": 1.5}, "extra": {"9": 1}}'),
+        dict(request_id=8, sent_at=t, received_at=t, source="s", payload='{"income": 0.1}'),
+        dict(request_id=9, sent_at=t, received_at=t, source="s", payload='{"income": {}}'),
+    ])
+    v = {r.request_id: r for r in requests.validate_score_requests(spark, path).collect()}
+    assert (v[7].status, v[7].n_rows, v[7].missing, v[7].unknown, v[7].null_values,
+            v[7].out_of_range) == ("ok", 2, 1, 1, 1, 1)
+    assert v[8].status == "malformed" and v[8].n_rows is None
+    assert v[9].status == "empty" and v[9].n_rows == 0 and v[9].missing is None
