@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"riskloom-{args.job}", master=args.master)
     result = job(spark, args.source)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(20, truncate=False)
     return 0

@@ -58,7 +58,7 @@ def collect_vocabulary(vocab: DataFrame, max_values: int = MAX_VOCABULARY) -> di
 
 def save_vocabulary(spark: SparkSession, vocab: dict[str, list[str]], path: str) -> None:
     rows = [(c, v) for c, vals in vocab.items() for v in vals]
-    spark.createDataFrame(rows, VOCAB_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, VOCAB_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> dict[str, list[str]]:

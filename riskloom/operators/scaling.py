@@ -126,7 +126,7 @@ def save_ranges(spark: SparkSession, ranges: dict[str, FeatureRange], path: str)
     """Write scaler statistics as a small Parquet table."""
     rows = [(r.feature, r.n_finite, r.min, r.max, r.range,
              bool(r.n_finite > 0 and r.range == 0)) for r in ranges.values()]
-    spark.createDataFrame(rows, STATS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, STATS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def load_ranges(spark: SparkSession, path: str) -> dict[str, FeatureRange]:

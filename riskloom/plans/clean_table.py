@@ -66,7 +66,7 @@ def fit_scaler_statistics(spark: SparkSession, source: str,
     clients, feats = _clients(spark, source)
     stats = fit_minmax(clients, feats)
     if output:
-        stats.coalesce(1).write.mode("overwrite").parquet(output)
+        stats.coalesce(1).write.mode("errorifexists").parquet(output)
         return spark.read.parquet(output)
     return stats
 
@@ -84,7 +84,7 @@ def scale_feature_table(spark: SparkSession, source: str, output: str | None = N
     if output:
         out = output.rstrip("/")
         scale_columns(keyed, ranges, feats, ["SK_ID_CURR", "index"]) \
-            .write.mode("overwrite").parquet(f"{out}/scaled")
+            .write.mode("errorifexists").parquet(f"{out}/scaled")
         save_ranges(spark, ranges, f"{out}/scaler_statistics")
     structs = ", ".join(
         f"named_struct('feature', {sql_string(f)}, 'value', {quote_name(f)}, "
@@ -335,14 +335,14 @@ def prune_and_impute(spark: SparkSession, source: str, max_missing: float = 0.5,
         F.when(F.col("missing_share") <= F.lit(max_missing), F.col("median")).alias("fill_value"))
     if output:
         out = output.rstrip("/")
-        report.coalesce(1).write.mode("overwrite").parquet(f"{out}/fill_values")
+        report.coalesce(1).write.mode("errorifexists").parquet(f"{out}/fill_values")
         report = spark.read.parquet(f"{out}/fill_values")
         fills = {r.feature: r.fill_value for r in report.where("kept").collect()}
         keep = [c for c in clients.columns if c not in feats or c in fills]
         imputed = clients.select(*[
             (F.coalesce(finite(col_of(c)), F.lit(fills[c]).cast("double")).alias(c)
              if c in fills else col_of(c)) for c in keep])
-        imputed.write.mode("overwrite").parquet(f"{out}/imputed")
+        imputed.write.mode("errorifexists").parquet(f"{out}/imputed")
     return report
 
 

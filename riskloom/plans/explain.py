@@ -61,7 +61,7 @@ def explain_portfolio(spark: SparkSession, source: str, output: str | None = Non
                           base.alias("base_value"), "output_margin")
     if output:
         path = f"{output.rstrip('/')}/attributions"
-        compact.write.mode("overwrite").parquet(path)
+        compact.write.mode("errorifexists").parquet(path)
         compact = spark.read.parquet(path)
     return compact.select(
         "SK_ID_CURR", "index", F.inline("attributions"), "base_value", "output_margin",

@@ -372,7 +372,7 @@ def score_new_applications(spark: SparkSession, source: str,
         refuse_flag(F.col("proba_classe_1"), threshold).alias("y_pred"),
         risk_band(F.col("proba_classe_1")).alias("risk_band"))
     if output:
-        scored.write.mode("overwrite").parquet(output)
+        scored.write.mode("errorifexists").parquet(output)
         return spark.read.parquet(output)
     return scored
 

@@ -58,11 +58,11 @@ def ingest_client_features(spark: SparkSession, source: str, output: str | None
             "__key AS SK_ID_CURR", "index",
             *[f"{finite_sql(quote_name(f))} AS {quote_name(f)}" for f in feats],
             f"CAST({finite_sql('TARGET')} AS INT) AS TARGET")
-        kept.write.mode("overwrite").parquet(f"{out}/clients")
+        kept.write.mode("errorifexists").parquet(f"{out}/clients")
         conflicting = classified.where(F.col("__outcome") == "conflicting_duplicate") \
             .select(*raw.columns, F.col("__outcome").alias("reason"))
         conflicting.unionByName(rejected.select(*raw.columns, F.col("__outcome").alias("reason"))) \
-            .write.mode("overwrite").parquet(f"{out}/quarantine")
+            .write.mode("errorifexists").parquet(f"{out}/quarantine")
     return _summary(outcomes, "__outcome")
 
 
@@ -102,11 +102,11 @@ def ingest_credit_history(spark: SparkSession, source: str, output: str | None =
         if output:
             out = output.rstrip("/")
             flagged.where("__reason IS NULL").select(*raw.columns) \
-                .write.mode("overwrite").parquet(f"{out}/clean/{name}")
+                .write.mode("errorifexists").parquet(f"{out}/clean/{name}")
             flagged.where("__reason IS NOT NULL").select(
                 F.lit(name).alias("table"), F.col("__reason").alias("reason"),
                 F.to_json(F.struct(*raw.columns)).alias("row")) \
-                .write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+                .write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
         counts = flagged.agg(F.count(F.lit(1)).alias("kept"),
                              F.count(F.when(F.col("__reason").isNotNull(), 1)).alias("orphans")) \
             .collect()[0]

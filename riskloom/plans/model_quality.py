@@ -127,7 +127,7 @@ def calibrate_probabilities(spark: SparkSession, source: str,
         values = model.predictions.toArray().tolist()
         spark.createDataFrame(list(zip(boundaries, values)),
                               "probability double, calibrated double") \
-            .coalesce(1).write.mode("overwrite").parquet(output)
+            .coalesce(1).write.mode("errorifexists").parquet(output)
     out = model.transform(data)
     return out.select("SK_ID_CURR", "proba_classe_1", "TARGET",
                       F.col("prediction").alias("calibrated"))

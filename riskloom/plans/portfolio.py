@@ -38,13 +38,13 @@ def score_portfolio(spark: SparkSession, source: str, threshold: float = DECISIO
     scored = scored_rows(spark, source, threshold, ctx=ctx).select(*SCORE_COLUMNS)
     if output:
         out = output.rstrip("/")
-        scored.write.mode("overwrite").parquet(f"{out}/scores")
+        scored.write.mode("errorifexists").parquet(f"{out}/scores")
         save_ranges(spark, ctx.ranges, f"{out}/scaler_statistics")
         params = spark.createDataFrame(
             [(float(threshold), ctx.model.node_count, len(ctx.model.trees),
               _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
             "threshold double, model_nodes int, trees int, scored_at timestamp")
-        params.coalesce(1).write.mode("overwrite").parquet(f"{out}/parameters")
+        params.coalesce(1).write.mode("errorifexists").parquet(f"{out}/parameters")
         return spark.read.parquet(f"{out}/scores")
     return scored
 

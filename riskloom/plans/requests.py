@@ -120,7 +120,7 @@ def validate_score_requests(spark: SparkSession, source: str,
         bad = reqs.where(F.col("members").isNull()).select(
             "request_id", "received_at", "sent_at", "source", "payload",
             F.lit("malformed payload").alias("reason"))
-        bad.write.mode("overwrite").parquet(quarantine)
+        bad.write.mode("errorifexists").parquet(quarantine)
     return result
 
 
@@ -183,9 +183,9 @@ def decode_response_log(spark: SparkSession, source: str, output: str | None = N
     decoded = decoded_responses(read_table(spark, source, "score_responses"))
     if output:
         out = output.rstrip("/")
-        decoded.where("error IS NULL").drop("error").write.mode("overwrite").parquet(f"{out}/results")
+        decoded.where("error IS NULL").drop("error").write.mode("errorifexists").parquet(f"{out}/results")
         decoded.where("error IS NOT NULL").select("request_id", "responded_at", "status", "error") \
-            .write.mode("overwrite").parquet(f"{out}/errors")
+            .write.mode("errorifexists").parquet(f"{out}/errors")
     return decoded
 
 

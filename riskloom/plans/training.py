@@ -73,7 +73,7 @@ def _fit(train: DataFrame, feats: list[str], seed: int):
 
 def export_nodes(spark: SparkSession, model, feats: list[str], path: str) -> DataFrame:
     """Write the MLlib model under ``path/mllib`` and return its node table."""
-    model.write().overwrite().save(f"{path}/mllib")
+    model.write().save(f"{path}/mllib")
     data = spark.read.parquet(f"{path}/mllib/data")
     weights = spark.createDataFrame(list(enumerate(float(w) for w in model.treeWeights)),
                                     "treeID int, weight double")
@@ -107,10 +107,10 @@ def train_default_model(spark: SparkSession, source: str, seed: int = 42,
     train, test = data.where("fold <> 1"), data.where("fold = 1")
     assembler, model = _fit(train, feats, seed)
     nodes = export_nodes(spark, model, feats, out)
-    nodes.coalesce(1).write.mode("overwrite").parquet(f"{out}/model_nodes")
+    nodes.coalesce(1).write.mode("errorifexists").parquet(f"{out}/model_nodes")
     nodes = spark.read.parquet(f"{out}/model_nodes")
     spark.createDataFrame(list(enumerate(feats, start=1)), "position int, feature string") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out}/features")
+        .coalesce(1).write.mode("errorifexists").parquet(f"{out}/features")
     save_ranges(spark, ranges, f"{out}/scaler_statistics")
 
     ensemble = TreeEnsemble.from_dataframe(nodes)
@@ -125,10 +125,10 @@ def train_default_model(spark: SparkSession, source: str, seed: int = 42,
     report = [(auc, float(gap) if gap is not None else None, test.count(), train.count())]
     spark.createDataFrame(report, "holdout_auc double, max_probability_gap double, "
                                   "holdout_clients long, training_clients long") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
+        .coalesce(1).write.mode("errorifexists").parquet(f"{out}/report")
     params = json.dumps({"seed": seed, "threshold": threshold, **GBT_PARAMS})
     spark.createDataFrame([(params,)], "parameters string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{out}/parameters")
+        .write.mode("errorifexists").parquet(f"{out}/parameters")
     return nodes
 
 
