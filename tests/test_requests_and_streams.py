@@ -121,3 +121,14 @@ def test_latest_scores_merge_across_batches_and_compaction(spark, sf001):
             .select("SK_ID_CURR", "request_id", "proba_classe_1", "y_pred", "n_requests"))
     cols = ["SK_ID_CURR", "request_id", "proba_classe_1", "y_pred", "n_requests"]
     assert_same_rows(got.select(*cols).toPandas(), want.toPandas(), cols)
+
+
+def test_stream_quarantines_malformed_payloads(spark, sf001):
+    work = tempfile.mkdtemp(prefix="riskloom-quarantine-")
+    scored = jobs.score_request_stream(spark, sf001, os.path.join(work, "c"), os.path.join(work, "o"))
+    quarantined = spark.read.parquet(os.path.join(work, "o", "quarantine"))
+    malformed = requests.validate_score_requests(spark, sf001).where("status = 'malformed'")
+    assert quarantined.select("request_id").distinct().count() == malformed.count() > 0
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} == {"malformed payload"}
+    bad_ids = [r.request_id for r in malformed.collect()]
+    assert scored.where(F.col("request_id").isin(bad_ids)).count() == 0
