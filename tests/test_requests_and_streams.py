@@ -132,3 +132,20 @@ def test_stream_quarantines_malformed_payloads(spark, sf001):
     assert {r.reason for r in quarantined.select("reason").distinct().collect()} == {"malformed payload"}
     bad_ids = [r.request_id for r in malformed.collect()]
     assert scored.where(F.col("request_id").isin(bad_ids)).count() == 0
+
+
+def test_delivery_counts_survive_restart(spark, sf001):
+    from tests.helpers import duckdb_result
+
+    work = tempfile.mkdtemp(prefix="riskloom-dedupe-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    staged = _split_log(sf001, "score_requests", os.path.join(work, "staged"), parts=3)
+    ckpt, out = os.path.join(work, "ckpt"), os.path.join(work, "out")
+    for i, p in enumerate(staged):
+        shutil.copy(p, os.path.join(landing, f"score_requests_{i}.parquet"))
+        got = jobs.dedupe_request_stream(spark, landing, ckpt, out)
+    jobs.dedupe_request_stream(spark, landing, ckpt, out)       # a restart with nothing new
+    got = jobs.dedupe_request_stream(spark, landing, ckpt, out).toPandas()
+    want = duckdb_result(sf001, jobs.DEDUPE_REQUEST_STREAM_SQL)
+    assert_same_rows(got, want, list(want.columns))
