@@ -7,6 +7,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from riskloom.plans import requests
@@ -149,3 +151,23 @@ def test_delivery_counts_survive_restart(spark, sf001):
     got = jobs.dedupe_request_stream(spark, landing, ckpt, out).toPandas()
     want = duckdb_result(sf001, jobs.DEDUPE_REQUEST_STREAM_SQL)
     assert_same_rows(got, want, list(want.columns))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.daily_score_monitor, jobs.DAILY_SCORE_MONITOR_SQL),
+    (jobs.request_rate_windows, jobs.REQUEST_RATE_WINDOWS_SQL),
+], ids=["daily_score_monitor", "request_rate_windows"])
+def test_windowed_monitors_add_up_across_batches(spark, sf001, job, sql):
+    from tests.helpers import duckdb_result
+
+    work = tempfile.mkdtemp(prefix="riskloom-windows-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(sf001, "model_nodes.parquet"), landing)
+    staged = _split_log(sf001, "score_requests", os.path.join(work, "staged"), parts=3)
+    ckpt, out = os.path.join(work, "ckpt"), os.path.join(work, "out")
+    for i, p in enumerate(staged):
+        shutil.copy(p, os.path.join(landing, f"score_requests_{i}.parquet"))
+        got = job(spark, landing, ckpt, out)
+    want = duckdb_result(sf001, sql)
+    assert_same_rows(got.toPandas(), want, list(want.columns))
