@@ -34,6 +34,12 @@ EXACT_PIECES, EXACT_STEPS = 40, 20_000
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit integers.
 
@@ -50,6 +56,26 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        for at in range(0, len(words), 50_000):
+            part = words[at:at + 50_000]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in found)))
+
+    def _learn_letters(self, words: Iterable[bytes]) -> list[bytes]:
+        """Learn words of plain lower-case letters, which are one token run each; return the others."""
+        merge, others = self.tokenizer.model.tokenize, []
+        for word in words:
+            if not word.isalpha():
+                text = word.decode()
+                # Letters from the first Latin blocks, lower-case and in composed form.
+                if not (text.isalpha() and text.islower() and max(text) < "\u0180"):
+                    others.append(word)
+                    continue
+            signs = word.decode("latin1").translate(BYTE_SIGNS)
+            self.known[word] = b"".join([x.id.to_bytes(4, "little") for x in merge(signs)])
+        return others
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
@@ -57,11 +83,19 @@ class WordTokenizer:
         for text in texts:
             raw = (text or "").encode("utf-8", "surrogatepass")
             split.append((raw if b"\xcc" in raw or b"<|" in raw else raw.lower()).split())
-        new = list({w for words in split for w in words}.difference(self.known))
-        for at in range(0, len(new), 50_000):
-            part = new[at:at + 50_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        new = self._learn_letters({w for words in split for w in words}.difference(self.known))
+        # Punctuation after letters is a token run of its own.
+        ends = [(w, w.rstrip(PUNCTUATION)) for w in new]
+        parts = {x for w, core in ends if core and core != w for x in (core, w[len(core):])}
+        plain = set(self._learn_letters(parts.difference(self.known)))
+        self._learn([x for x in plain if not x.strip(PUNCTUATION)])
+        whole = []
+        for w, core in ends:
+            if core and core != w and core in self.known and core not in plain:
+                self.known[w] = self.known[core] + self.known[w[len(core):]]
+            else:
+                whole.append(w)
+        self._learn(whole)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -75,38 +109,37 @@ def best_filling(counts: np.ndarray, room: int) -> list[int]:
     filling: list[int] = []
     counts = counts.copy()
     while room > 0:
-        there = counts[:room + 1] > 0
-        if not there.any():
+        there = np.flatnonzero(counts[:room + 1])
+        if not len(there):
             break
-        longest = int(np.flatnonzero(there)[-1])
-        for total in range(room, max(0, room - 8), -1):
+        for total in range(room, max(0, room - 4), -1):
             if counts[total] > 0:
                 return [*filling, total]
             pair = _pair(counts, total)
             if pair:
                 return [*filling, *pair]
-            for first in np.flatnonzero(there[:total])[::-1][:64].tolist():
-                counts[first] -= 1
-                pair = _pair(counts, total - first)
-                counts[first] += 1
-                if pair:
-                    return [*filling, first, *pair]
-        filling.append(longest)
-        counts[longest] -= 1
-        room -= longest
+            for first in there[::-1][:16].tolist():
+                if first < total:
+                    counts[first] -= 1
+                    pair = _pair(counts, total - first)
+                    counts[first] += 1
+                    if pair:
+                        return [*filling, first, *pair]
+        filling.append(int(there[-1]))
+        counts[there[-1]] -= 1
+        room -= int(there[-1])
     return filling
 
 
 def _pair(counts: np.ndarray, total: int) -> tuple[int, int] | None:
     """Two pieces of that total length, the longer as long as can be."""
-    if total < 2:
-        return None
-    longer = np.arange(total - 1, (total - 1) // 2, -1)
-    fits = (counts[longer] > 0) & (counts[total - longer] > 0)
-    if total % 2 == 0 and counts[total // 2] < 2:
+    half = total // 2
+    shorter = counts[1:half + 1] > 0
+    fits = shorter & (counts[total - half:total][::-1] > 0)
+    if half and total % 2 == 0 and counts[half] < 2:
         fits[-1] = False
-    at = int(fits.argmax())
-    return (int(longer[at]), int(total - longer[at])) if fits[at] else None
+    at = int(fits.argmax()) if half else 0
+    return (total - at - 1, at + 1) if half and fits[at] else None
 
 
 def _fillings(lengths: list[int], room: int, steps: int = 2000) -> list[tuple[int, ...]]:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (compression_rules, decontamination, near_duplicates, packing, repeated_passages,
-                          sharding)
+from riskloom.llm import (compression_rules, decontamination, language_id, language_model, near_duplicates,
+                          packing, repeated_passages, sharding, toxicity)
 from riskloom.llm.common import read_table
 
 
@@ -49,3 +49,21 @@ def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and the one that stays."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document; a fifth of the keys is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = toxicity.toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
+                                     trains=~held_out)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable every document is to a network trained on the corpus."""
+    return language_model.pseudo_likelihoods(read_table(spark, folder, "documents"))
+
+
+def page_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, with the text model fitted on labelled documents."""
+    return language_id.page_languages(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
