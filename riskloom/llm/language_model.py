@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import ascii_lower, runs_of
+from riskloom.llm.common import ascii_lower
 
 CLASS = 64
 VOCABULARY = CLASS * CLASS  # the last entry stands for all other words
@@ -32,7 +32,7 @@ OTHER, EDGE = VOCABULARY - 1, VOCABULARY
 SIDES = (-2, -1, 1, 2)
 UNITS = 16
 # One position in so many is masked while training; steps take so many positions.
-MASKED, STEP, RATE = 8, 1024, 0.3
+MASKED, STEP, RATE = 16, 1024, 0.3
 ROWS = 8192  # positions scored at once
 CHUNK = 1 << 14
 
@@ -96,8 +96,9 @@ def train_step(model: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray) ->
     model["to_class"] -= rate * hidden.T @ classes
     model["class_bias"] -= rate * classes.sum(axis=0)
     model["to_word"] -= rate * inner.T @ words
-    np.subtract.at(model["of_class"], group, rate * to_inner)
-    np.subtract.at(model["word_bias"], group, rate * words)
+    own = (group == np.arange(CLASS)[:, None]).astype(np.float32)
+    model["of_class"] -= rate * own @ to_inner
+    model["word_bias"] -= rate * own @ words
     # Rows of the embeddings are seldom touched, so their steps are not divided by the batch.
     for i, side in enumerate(SIDES):
         np.subtract.at(model["near"][i], ids[at + side], np.float32(0.05 * RATE) * to_hidden)
