@@ -93,9 +93,7 @@ def whole_key(c: Column) -> Column:
 
 def label_key(label: Column) -> Column:
     """A row label read as a whole number ('100234' or '100234.0') as a long."""
-    parsed = label.try_cast("double")
-    return F.when(is_finite(parsed) & (parsed == F.floor(parsed))
-                  & (F.abs(parsed) < F.lit(9.2e18)), parsed.cast("long"))
+    return F.regexp_extract(label, r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1).try_cast("long")
 
 
 def sigmoid(margin: Column) -> Column:

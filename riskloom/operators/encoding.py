@@ -1,25 +1,18 @@
 """Categorical encodings: binary codes, one-hot indicators, per-client shares.
 
-Vocabularies are fitted state: the distinct non-null values of a column
-over the whole table, gathered with one aggregation and brought to the
-Spark driver behind a size check.  Encoding then uses them as literals, so
-per-client outputs are produced by one grouped aggregation (map-side
-combined) and an ``inline`` of literal structs, never by a join between
-clients and the vocabulary.
+A vocabulary is a table of the distinct non-null values of each column.  It
+may be of any size: rows meet it in a join on the column's name, so neither
+the Spark driver nor the query plan holds the values.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.columns import col_of
-
-# A column with more distinct values than this is not treated as a category.
-MAX_VOCABULARY = 10_000
+from riskloom.sources.tables import stored
 
 VOCAB_SCHEMA = T.StructType([T.StructField("column", T.StringType(), False),
                              T.StructField("value", T.StringType(), False)])
@@ -30,39 +23,26 @@ def string_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
             if isinstance(f.dataType, T.StringType) and f.name not in exclude]
 
 
-def fit_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct non-null values per column, as ``(column, value)`` rows.
-
-    One pass: each column's values are collected as a set with map-side
-    combining, then exploded.
-    """
+def categories(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``key, column, own``: one row per input row and column with its value."""
     if not columns:
-        return df.sparkSession.createDataFrame([], VOCAB_SCHEMA)
-    sets = df.agg(*[F.collect_set(col_of(c)).alias(f"v{i}") for i, c in enumerate(columns)])
-    return sets.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"v{i}").alias("values"))
-        for i, c in enumerate(columns)]))).select(
-        "column", F.explode("values").alias("value"))
-
+        return df.select(col_of(key).alias(key), F.lit("").alias("column"), F.lit("").alias("own")).limit(0)
+    return df.select(col_of(key).alias(key), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), col_of(c).alias("own")) for c in columns])))
 
-def collect_vocabulary(vocab: DataFrame, max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
-    """Vocabulary on the driver, values sorted by binary order per column."""
-    rows = vocab.limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"vocabulary larger than {max_values} values")
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r.column, []).append(r.value)
-    return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
 
-
-def save_vocabulary(spark: SparkSession, vocab: dict[str, list[str]], path: str) -> None:
-    rows = [(c, v) for c, vals in vocab.items() for v in vals]
-    spark.createDataFrame(rows, VOCAB_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
+def fit_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct non-null values per column, as ``(column, value)`` rows."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], VOCAB_SCHEMA)
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), col_of(c).alias("value")) for c in columns]))) \
+        .where("value IS NOT NULL").distinct()
 
 
-def load_vocabulary(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    return collect_vocabulary(spark.read.schema(VOCAB_SCHEMA).parquet(path))
+def saved_vocabulary(spark: SparkSession, path: str) -> DataFrame | None:
+    """The vocabulary saved at ``path``, or None if there is none."""
+    return stored(spark, path, VOCAB_SCHEMA)
 
 
 def binary_code(c: Column, zero: str, one: str) -> Column:
@@ -71,26 +51,14 @@ def binary_code(c: Column, zero: str, one: str) -> Column:
         .otherwise(F.lit(None).cast("double"))
 
 
-def one_hot_long(df: DataFrame, key: str, vocab: dict[str, list[str]]) -> DataFrame:
+def one_hot_long(df: DataFrame, key: str, columns: list[str], vocab: DataFrame) -> DataFrame:
     """One row per input row, column and vocabulary value with a 0/1 indicator.
 
-    Narrow: each row expands into its own indicator rows; a NULL category
-    gives 0.0 on every indicator of its column.
+    A NULL category gives 0.0 on every indicator of its column.
     """
-    entries = []
-    for c, values in vocab.items():
-        for v in values:
-            entries.append(F.struct(
-                F.lit(c).alias("column"), F.lit(v).alias("value"),
-                F.lit(f"{c}_{v}").alias("feature"),
-                F.coalesce((col_of(c) == F.lit(v)).cast("double"), F.lit(0.0)).alias("indicator")))
-    return df.select(col_of(key), F.inline(F.array(*entries)))
-
-
-def safe_feature_name(text: str) -> str:
-    """Indicator name as written in clean feature tables: runs of characters
-    other than letters, digits and ``_`` become one ``_``."""
-    return re.sub(r"[^A-Za-z0-9_]+", "_", text)
+    return categories(df, key, columns).join(vocab, "column").select(
+        col_of(key), "column", "value", F.concat_ws("_", "column", "value").alias("feature"),
+        F.coalesce((F.col("own") == F.col("value")).cast("double"), F.lit(0.0)).alias("indicator"))
 
 
 def indicator_for(column: str, suffix: str) -> Column:
@@ -99,24 +67,19 @@ def indicator_for(column: str, suffix: str) -> Column:
     return F.coalesce((safe == F.lit(suffix)).cast("double"), F.lit(0.0))
 
 
-def category_shares(df: DataFrame, key: str, vocab: dict[str, list[str]],
+def category_shares(df: DataFrame, key: str, columns: list[str], vocab: DataFrame,
                     prefix: str) -> DataFrame:
     """Per key, column and vocabulary value: the share of the key's rows with it.
 
     The denominator counts every row of the key, NULL categories included.
-    One grouped aggregation (a count per vocabulary value, combined
-    map-side) followed by an ``inline`` back to long form.
+    Rows are counted before they are shuffled, and each key's few counts
+    meet the vocabulary as a map.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    names = []
-    for c, values in vocab.items():
-        for v in values:
-            i = len(names)
-            names.append((c, v))
-            aggs.append(F.count(F.when(col_of(c) == F.lit(v), F.lit(1))).alias(f"__n{i}"))
-    counts = df.groupBy(col_of(key).alias(key)).agg(*aggs)
-    return counts.select(col_of(key), F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.lit(v).alias("value"),
-                 F.lit(f"{prefix}{c}_{v}_MEAN").alias("feature"),
-                 (F.col(f"__n{i}") / F.col("__rows")).alias("share"))
-        for i, (c, v) in enumerate(names)])))
+    counts = categories(df, key, columns).groupBy(key, "column", "own").agg(F.count(F.lit(1)).alias("n"))
+    held = counts.groupBy(key, "column").agg(
+        F.sum("n").alias("rows"), F.map_from_entries(F.collect_list(
+            F.when(F.col("own").isNotNull(), F.struct("own", "n")))).alias("counts"))
+    return held.join(vocab, "column").select(
+        col_of(key), "column", "value",
+        F.concat(F.lit(prefix), "column", F.lit("_"), "value", F.lit("_MEAN")).alias("feature"),
+        (F.coalesce(F.try_element_at("counts", F.col("value")), F.lit(0)) / F.col("rows")).alias("share"))

@@ -39,12 +39,3 @@ def roc_auc_from_counts(counts: DataFrame) -> float | None:
     if not row.p or not row.n:
         return None
     return float(row.num) / (float(row.p) * float(row.n))
-
-
-def confusion(refused: Column, label: Column) -> list[Column]:
-    """tp, fp, tn, fn aggregates for a refusal rule and a 0/1 label."""
-    pos, neg = label == 1, label == 0
-    return [F.count(F.when(refused & pos, 1)).alias("tp"),
-            F.count(F.when(refused & neg, 1)).alias("fp"),
-            F.count(F.when(~refused & neg, 1)).alias("tn"),
-            F.count(F.when(~refused & pos, 1)).alias("fn")]

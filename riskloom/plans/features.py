@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import (DECISION_THRESHOLD, NON_FEATURE_COLUMNS, col_of,
                                         finite, refuse_flag, risk_band, safe_ratio, sigmoid)
-from riskloom.operators.encoding import (binary_code, category_shares, collect_vocabulary,
-                                         fit_vocabulary, indicator_for, load_vocabulary,
-                                         one_hot_long, save_vocabulary, string_columns)
+from riskloom.operators.encoding import (binary_code, category_shares, fit_vocabulary,
+                                         indicator_for, one_hot_long, saved_vocabulary,
+                                         string_columns)
 from riskloom.operators.scaling import fit_ranges, scale_columns
 from riskloom.plans.common import client_key, first_row_per_client, load_model
 from riskloom.sources.tables import SCHEMAS, read_client_features, read_table
@@ -80,18 +80,13 @@ def one_hot_categories(spark: SparkSession, source: str,
     """
     apps = read_table(spark, source, "applications")
     columns = string_columns(apps, exclude=tuple(c for c, _, _ in BINARY_CODES))
-    vocab = None
-    if vocabulary_path:
-        try:
-            vocab = load_vocabulary(spark, vocabulary_path)
-        except Exception:
-            vocab = None
+    vocab = saved_vocabulary(spark, vocabulary_path) if vocabulary_path else None
     if vocab is None:
-        vocab = collect_vocabulary(fit_vocabulary(apps, columns))
+        vocab = fit_vocabulary(apps, columns)
         if vocabulary_path:
-            save_vocabulary(spark, vocab, vocabulary_path)
-    vocab = {c: vocab.get(c, []) for c in columns if vocab.get(c)}
-    return one_hot_long(apps, "SK_ID_CURR", vocab)
+            vocab.write.parquet(vocabulary_path)
+            vocab = saved_vocabulary(spark, vocabulary_path)
+    return one_hot_long(apps, "SK_ID_CURR", columns, vocab)
 
 
 # ----- bureau ----------------------------------------------------------------
@@ -159,9 +154,7 @@ def credit_type_shares(spark: SparkSession, source: str) -> DataFrame:
     """Per client, share of its bureau credits in each credit type and status."""
     bureau = read_table(spark, source, "bureau")
     columns = ["CREDIT_TYPE", "CREDIT_ACTIVE"]
-    vocab = collect_vocabulary(fit_vocabulary(bureau, columns))
-    vocab = {c: vocab.get(c, []) for c in columns if vocab.get(c)}
-    return category_shares(bureau, "SK_ID_CURR", vocab, "BURO_")
+    return category_shares(bureau, "SK_ID_CURR", columns, fit_vocabulary(bureau, columns), "BURO_")
 
 
 # ----- previous applications ---------------------------------------------------
@@ -193,9 +186,7 @@ def previous_category_shares(spark: SparkSession, source: str) -> DataFrame:
     """Per client, share of its earlier applications in each value of each category."""
     prev = read_table(spark, source, "previous_applications")
     columns = string_columns(prev)
-    vocab = collect_vocabulary(fit_vocabulary(prev, columns))
-    vocab = {c: vocab.get(c, []) for c in columns if vocab.get(c)}
-    return category_shares(prev, "SK_ID_CURR", vocab, "PREV_")
+    return category_shares(prev, "SK_ID_CURR", columns, fit_vocabulary(prev, columns), "PREV_")
 
 
 # ----- point-of-sale and cash balances ---------------------------------------

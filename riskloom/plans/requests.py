@@ -10,7 +10,7 @@ streaming jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import (DECISION_THRESHOLD, feature_columns, label_key,
@@ -152,6 +152,13 @@ def encode_score_responses(spark: SparkSession, source: str,
 
 # ----- responses ------------------------------------------------------------------
 
+def usable_response() -> Column:
+    """A status-200 response whose body holds predictions and both probabilities."""
+    maps = response_maps("body")
+    return F.coalesce((F.col("status") == 200) & maps["y_pred"].isNotNull() & maps["proba_classe_0"].isNotNull()
+                      & maps["proba_classe_1"].isNotNull(), F.lit(False))
+
+
 def decoded_responses(responses: DataFrame) -> DataFrame:
     """Per response: one row per label of a good 200 body, or one error row."""
     maps = response_maps("body")
@@ -249,9 +256,11 @@ def shadow_score_comparison(spark: SparkSession, source: str,
     scored = score_request_rows(request_rows(reqs, model, keep), model, keep, threshold) \
         .select("request_id", "row_label", F.col("label_pos").cast("string").alias("logged_label"),
                 F.col("proba_classe_1").alias("rescored_p1"))
-    good = decoded_responses(read_table(spark, source, "score_responses")).where("error IS NULL")
-    latest = good.groupBy("request_id").agg(F.max("responded_at").alias("responded_at"))
-    logged = good.join(latest, ["request_id", "responded_at"]).select(
+    # One response per request before its labels become rows; of two at one time, the greater body.
+    latest = (read_table(spark, source, "score_responses").where(usable_response())
+              .groupBy("request_id").agg(F.max(F.struct("responded_at", "body")).alias("last"))
+              .select("request_id", "last.*", F.lit(200).alias("status")))
+    logged = decoded_responses(latest).select(
         "request_id", F.col("row_label").alias("logged_label"), F.col("proba_classe_1").alias("logged_p1"))
     j = scored.join(logged, ["request_id", "logged_label"])
     t = F.lit(threshold)
@@ -441,10 +450,7 @@ resp AS (
               AND json_type(body, '$.probability.proba_classe_1') = 'OBJECT' END, false) AS ok
   FROM score_responses),
 latest AS (
-  SELECT r.request_id, r.body FROM resp r
-  JOIN (SELECT request_id, max(responded_at) AS t FROM resp WHERE ok GROUP BY request_id) m
-    ON m.request_id = r.request_id AND m.t = r.responded_at
-  WHERE r.ok),
+  SELECT request_id, arg_max(body, (responded_at, body)) AS body FROM resp WHERE ok GROUP BY request_id),
 logged AS (
   SELECT request_id, lbl AS logged_label,
          json_extract(body, '$.probability.proba_classe_1."' || lbl || '"') AS p

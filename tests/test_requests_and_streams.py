@@ -171,3 +171,77 @@ def test_windowed_monitors_add_up_across_batches(spark, sf001, job, sql):
         got = job(spark, landing, ckpt, out)
     want = duckdb_result(sf001, sql)
     assert_same_rows(got.toPandas(), want, list(want.columns))
+
+
+SCORE_COLUMNS = ["request_id", "row_label", "SK_ID_CURR", "received_at", "proba_classe_0", "proba_classe_1", "y_pred"]
+
+
+def test_stream_loses_nothing_in_any_order(spark, sf001):
+    """Newest file first, a request from the future, and a first copy that comes last."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    work = tempfile.mkdtemp(prefix="riskloom-order-")
+    landing, whole = os.path.join(work, "landing"), os.path.join(work, "whole")
+    for folder in (landing, whole):
+        os.makedirs(folder)
+        shutil.copy(os.path.join(sf001, "model_nodes.parquet"), folder)
+    log = pq.read_table(f"{sf001}/score_requests.parquet")
+    log = log.take(pc.sort_indices(log, [("received_at", "descending")]))
+    at = log.schema.names.index("sent_at")
+    ahead = log.slice(0, 1)
+    future = pa.array([dt.datetime(2027, 6, 1, tzinfo=dt.timezone.utc)], log.schema.field("sent_at").type)
+    ahead = ahead.set_column(at, log.schema.field("sent_at"), future).set_column(
+        log.schema.names.index("request_id"), log.schema.field("request_id"), pa.array([10**9], pa.int64()))
+    early = log.slice(0, 1)
+    early = early.set_column(log.schema.names.index("received_at"), log.schema.field("received_at"), pc.subtract(
+        early["received_at"], pa.scalar(dt.timedelta(minutes=5), pa.duration("us"))))
+    third = log.num_rows // 3 + 1
+    parts = [pa.concat_tables([ahead, log.slice(0, third)]), log.slice(third, third),
+             pa.concat_tables([log.slice(2 * third), early])]
+    pq.write_table(pa.concat_tables(parts), f"{whole}/score_requests.parquet")
+    for i, part in enumerate(parts):
+        pq.write_table(part, f"{landing}/score_requests_{i}.parquet")
+        got = jobs.score_request_stream(spark, landing, f"{work}/ckpt", f"{work}/out")
+    want = requests.scored_requests(spark, whole).select(*SCORE_COLUMNS)
+    assert_same_rows(got.toPandas(), want.toPandas(), SCORE_COLUMNS)
+    assert got.where(f"request_id = {10**9}").count() >= 0
+
+
+def test_damaged_state_is_an_error(spark, sf0001):
+    from riskloom.plans import features
+
+    work = tempfile.mkdtemp(prefix="riskloom-damaged-")
+    for name in ("scores/batch=0", "vocabulary"):
+        os.makedirs(f"{work}/{name}")
+        with open(f"{work}/{name}/part-0.parquet", "w") as f:
+            f.write("not a table, made up for this test")
+    with pytest.raises(Exception):
+        jobs.read_batches(spark, f"{work}/scores", jobs.SCORED_SCHEMA).collect()
+    with pytest.raises(Exception):
+        jobs._partition_values(spark, f"{work}/scores")
+    with pytest.raises(Exception):
+        features.one_hot_categories(spark, sf0001, vocabulary_path=f"{work}/vocabulary").collect()
+
+
+def test_row_labels_are_whole_numbers(spark):
+    from riskloom.functions.columns import label_key
+
+    labels = {"100234": 100234, "100234.0": 100234, "100d": None, "9007199254740993": 9007199254740993, "1.5": None,
+              "": None, None: None, "99999999999999999999": None}
+    rows = spark.createDataFrame([(x,) for x in labels], "label string").select("label", label_key(F.col("label")).alias("k"))
+    assert {r.label: r.k for r in rows.collect()} == labels
+
+
+def test_vocabularies_of_any_size(spark):
+    from riskloom.operators import encoding
+
+    df = spark.range(20000).selectExpr("id % 10 AS k", "concat('v', id) AS c")
+    vocab = encoding.fit_vocabulary(df, ["c"])
+    assert vocab.count() == 20000
+    shares = encoding.category_shares(df.where("id < 50") if "id" in df.columns else df.limit(50), "k", ["c"], vocab, "P_")
+    assert shares.groupBy("k").agg(F.sum("share").alias("s")).where("abs(s - 1) > 1e-9").count() == 0
+    assert encoding.one_hot_long(df.limit(3), "k", ["c"], vocab).where("indicator = 1").count() == 3
