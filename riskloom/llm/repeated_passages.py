@@ -178,7 +178,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     place: list[Column] = [F.xxhash64(F.col(f"`{key}`")).alias("who"), F.xxhash64(whole).alias("text_key1")]
     texts = docs.where(F.octet_length(whole) >= length).select(*place, whole.alias("text"))
     runs = saved(texts.mapInArrow(_runs(length), RUNS), "repeated-passages")
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Written out, so that adaptive execution can split the join where one anchor holds many runs.
+    shared = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"),
+                   "repeated-passages")
     maybe = saved(runs.join(shared, "anchor", "left_semi"), "repeated-passages")
     contexts = saved(maybe.groupBy("context1", "context2").agg(
         F.count(F.lit(1)).alias("weight"), F.min(F.struct("who", "text_key1", "first", "starts", "anchor")).alias("at"))
