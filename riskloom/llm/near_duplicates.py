@@ -240,8 +240,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
     signed = saved(rows.mapInArrow(_signed, SIGNED), "near-duplicates")
     with_words = signed.where("id IS NOT NULL AND n_shingles > 0")
-    # Equal sets are one node, named by its smallest key.
-    sets = with_words.groupBy("set1", "set2").agg(F.min("id").alias("node"))
+    # Equal sets are one node, named by its smallest key.  Written out, so that the join can split a large group.
+    sets = saved(with_words.groupBy("set1", "set2").agg(F.min("id").alias("node")), "near-duplicates")
     equal = saved(with_words.select("id", "set1", "set2").join(sets, ["set1", "set2"]).select("id", "node"),
                   "near-duplicates")
     nodes = with_words.join(equal.where("id = node").select("id").distinct(), "id", "left_semi")
