@@ -22,19 +22,20 @@ CHUNK_BYTES = 4096
 LEVEL = 3
 
 # (texts of at least so many bytes, least ratio, greatest ratio), for zstandard level 3.
+# Prose lies between: about 0.6 at one kilobyte, 0.45 to 0.5 at eight, 0.4 beyond a hundred.
 BANDS = (
     (0, 0.0, 9.0),
-    (128, 0.40, 1.05),
-    (256, 0.40, 0.90),
-    (512, 0.38, 0.82),
-    (1024, 0.36, 0.75),
-    (2048, 0.34, 0.72),
-    (4096, 0.32, 0.70),
-    (16384, 0.28, 0.68),
-    (131072, 0.22, 0.66),
+    (128, 0.50, 1.05),
+    (256, 0.48, 0.90),
+    (512, 0.46, 0.82),
+    (1024, 0.44, 0.75),
+    (2048, 0.42, 0.72),
+    (4096, 0.40, 0.70),
+    (16384, 0.36, 0.68),
+    (131072, 0.28, 0.66),
 )
 # The limits of full chunks, and the share of a document's chunks that may break them.
-CHUNK_BAND = (0.32, 0.70)
+CHUNK_BAND = (0.43, 0.70)
 BAD_CHUNK_SHARE = 0.25
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -75,7 +76,7 @@ def _measures(text: str | None, compress) -> tuple:
     n_repeat = repeated_window_words(words)
     ratio = len(compress(raw)) / len(raw) if raw else 0.0
     low, high = band_of(len(raw))
-    if len(raw) >= 2 * CHUNK_BYTES:
+    if len(raw) >= CHUNK_BYTES:
         chunks = [len(compress(raw[i:i + CHUNK_BYTES])) / CHUNK_BYTES
                   for i in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
         bad = sum(not CHUNK_BAND[0] <= x <= CHUNK_BAND[1] for x in chunks) / len(chunks)
