@@ -118,7 +118,14 @@ def train_model(docs: DataFrame, text: str = "text") -> tuple[dict[bytes, int],
     """Vocabulary, parameters, and the log of the number of words that share the last entry."""
     counts = word_counts(docs, text).persist()
     try:
-        top = counts.orderBy(F.desc("n"), "word").limit(OTHER).collect()
+        # The count that the vocabulary reaches down to, so that partitions send few other words to be sorted.
+        # N words have at most about sqrt(2 N) different counts.
+        least, held = 1, 0
+        for r in sorted(counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+            least, held = r.n, held + r.words
+            if held >= OTHER:
+                break
+        top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(OTHER).collect()
         kinds, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     finally:
         counts.unpersist()
