@@ -10,28 +10,26 @@ child/parent cover ratios of the path steps on ``j`` and ``o_j`` is 1 when
 the row follows every one of those steps, else 0.  A feature repeated on a
 path is thus merged into one factor.
 
-The Shapley value of that product game for feature ``i`` on the path is
+The Shapley value of that product game for feature ``i`` weighs a known set
+of ``k`` others by ``k!(d-1-k)!/d!``, which is the integral of
+``t^k (1-t)^(d-1-k)`` over [0, 1].  Summed over all sets this is
 
-    v * (o_i - z_i) * sum_k k!(d-1-k)!/d! * [t^k] prod_{j != i} (z_j + o_j t)
+    v * (o_i - z_i) * integral of prod_{j != i} (z_j (1 - t) + o_j t) dt,
 
-(Lundberg, Erion and Lee, arXiv:1802.03888).  Because every ``o_j`` is 0
-or 1, the value depends only on the row's ``d``-bit agreement mask, so it
-is tabulated per leaf and feature once, on the Spark driver, from the
-small and size-checked model.
+a polynomial of degree ``d - 1``, so Gauss-Legendre quadrature with ``d / 2``
+points is exact and a path of any length costs ``d * d / 2`` steps.
 
-Per row the work is table lookups.  Written as Column expressions this
-is tens of thousands of lookups whose shared sub-terms the optimizer
-inlines, so the plan itself explodes; the lookups therefore run in
-``mapInPandas``: the compiled tables are broadcast once, each Arrow batch
-computes every inner node's branch as one vectorised comparison, and each
-leaf adds its table entries to the attribution columns.  The step is
-narrow (no shuffle) and follows the pruned scan directly.
+For short paths the value is tabulated for every combination of ``o_j``
+once, and a row looks it up.  Written as Column expressions this is tens of
+thousands of terms whose shared parts the optimizer inlines, so the plan
+itself explodes; the step therefore runs in ``mapInPandas`` with the compiled
+model broadcast.  It is narrow (no shuffle) and follows the pruned scan.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -39,54 +37,30 @@ from pyspark.sql import types as T
 from riskloom.functions.columns import col_of
 from riskloom.operators.trees import TreeEnsemble
 
-# Bits per word; leaves room for the sign bit of a long.
-_WORD = 62
-# Paths testing more distinct features than this would need tables above 4096 entries.
-MAX_PATH_FEATURES = 12
-
-
-@dataclass
-class _LeafTerm:
-    tree: int
-    feature: str
-    # per word index: (bits that must be set, bits that must be clear)
-    checks: list[tuple[int, int, int]]
+# Paths testing at most so many features are tabulated (4096 entries a feature); longer ones are computed per row.
+TABULATED_FEATURES = 12
 
 
 @dataclass
 class _Leaf:
-    tree: int
     value: float
-    features: list[str]        # distinct features on the path, in path order
-    terms: list[_LeafTerm]     # one per feature: its agreement test
-    tables: dict[str, list[float]]  # feature -> attribution per mask
-    weight: float              # product of cover ratios along the path
+    features: list[int]                        # distinct features on the path, by position
+    unknown: np.ndarray                        # their cover ratios, multiplied per feature
+    steps: list[tuple[list[int], list[int]]]   # per feature, inner nodes that the path leaves left and right
+    table: np.ndarray | None                   # attributions by agreement mask
 
 
-def _shapley_tables(value: float, z: list[float]) -> list[list[float]]:
-    """Attribution table per feature position for a leaf with zero fractions ``z``.
-
-    Row ``mask`` of a table is the attribution when the row agrees with the
-    path on exactly the features whose bits are set.  The polynomial
-    ``prod_{j != i} (z_j + o_j t)`` is expanded for all masks at once.
-    """
-    d = len(z)
-    masks = np.arange(1 << d)
-    ones = ((masks[:, None] >> np.arange(d)[None, :]) & 1).astype(float)   # masks x d
-    weights = np.array([math.factorial(k) * math.factorial(d - 1 - k) / math.factorial(d)
-                        for k in range(d)])
-    tables = []
-    for i in range(d):
-        poly = np.zeros((len(masks), d))
-        poly[:, 0] = 1.0
-        for j in range(d):
-            if j == i:
-                continue
-            shifted = np.zeros_like(poly)
-            shifted[:, 1:] = poly[:, :-1]
-            poly = z[j] * poly + ones[:, j:j + 1] * shifted
-        tables.append((value * (ones[:, i] - z[i]) * (poly @ weights)).tolist())
-    return tables
+def path_attributions(value: float, unknown: np.ndarray, agrees: np.ndarray) -> np.ndarray:
+    """Attributions (rows x features) of a leaf, from which rows agree with its path on which features."""
+    points, weights = np.polynomial.legendre.leggauss((len(unknown) + 1) // 2)
+    total = np.zeros(agrees.shape)
+    for t, weight in zip((points + 1) / 2, weights / 2):
+        factors = unknown * (1 - t) + agrees * t
+        others = np.ones(agrees.shape)  # the product of all factors but one's own
+        others[:, 1:] = np.cumprod(factors[:, :-1], axis=1)
+        others[:, :-1] *= np.cumprod(factors[:, :0:-1], axis=1)[:, ::-1]
+        total += weight * others
+    return value * (agrees - unknown) * total
 
 
 class TreeShap:
@@ -97,112 +71,68 @@ class TreeShap:
         self.features = model.features
         self.base_value = 0.0
         self.leaves: list[_Leaf] = []
-        # per tree: inner node id -> (word, bit)
-        self.bit_of: dict[int, dict[int, tuple[int, int]]] = {}
-        for tid in sorted(model.trees):
-            self._compile_tree(tid)
-
-    def _compile_tree(self, tid: int) -> None:
-        nodes = self.model.trees[tid]
-        inner = sorted(n.node for n in nodes.values() if not n.is_leaf and n.feature is not None)
-        self.bit_of[tid] = {nid: divmod(k, _WORD) for k, nid in enumerate(inner)}
-
-        def walk(nid: int, path: list[tuple[int, bool, float]]):
-            n = nodes[nid]
-            if n.is_leaf:
-                self._add_leaf(tid, n.value, path)
-                return
-            if n.feature is None:
-                # tests no feature: every row takes the missing-value branch
-                walk(n.left if n.missing_left else n.right, path)
-                return
-            cover = n.cover if n.cover else 0.0
+        self.inner: list[tuple[int, float, bool]] = []  # feature position, threshold, missing values go left
+        self._position = {f: k for k, f in enumerate(self.features)}
+        for tree in sorted(model.trees):
+            self._compile(model.trees[tree], 0, [])
+
+    def _compile(self, nodes: dict, at: int, path: list[tuple[int, bool, float]]) -> None:
+        """Add the leaves under node ``at``; ``path`` holds (inner node, went left, cover ratio)."""
+        n = nodes[at]
+        if n.is_leaf:
+            self._add_leaf(n.value, path)
+        elif n.feature is None:
+            # tests no feature: every row takes the missing-value branch
+            self._compile(nodes, n.left if n.missing_left else n.right, path)
+        else:
+            own = len(self.inner)
+            self.inner.append((self._position[n.feature], float("nan") if n.threshold is None else float(n.threshold),
+                               bool(n.missing_left)))
             for child, left in ((n.left, True), (n.right, False)):
-                c = nodes[child]
-                ratio = (c.cover / cover) if cover > 0 else 0.5
-                walk(child, path + [(nid, left, ratio)])
-
-        walk(0, [])
-
-    def _add_leaf(self, tid: int, value: float, path: list[tuple[int, bool, float]]) -> None:
-        nodes = self.model.trees[tid]
-        order: list[str] = []
-        z: dict[str, float] = {}
-        checks: dict[str, dict[int, list[int]]] = {}
-        weight = 1.0
-        for nid, left, ratio in path:
-            f = nodes[nid].feature
-            if f not in z:
-                order.append(f)
-                z[f] = 1.0
-                checks[f] = {}
-            z[f] *= ratio
-            weight *= ratio
-            word, bit = self.bit_of[tid][nid]
-            must = checks[f].setdefault(word, [0, 0])
-            must[0 if left else 1] |= 1 << bit
-        self.base_value += value * weight
-        if len(order) > MAX_PATH_FEATURES:
-            raise ValueError(f"a path of tree {tid} tests {len(order)} features; "
-                             f"at most {MAX_PATH_FEATURES} are supported")
-        tables = _shapley_tables(value, [z[f] for f in order]) if order else []
-        terms = [_LeafTerm(tid, f, [(w, m[0], m[1]) for w, m in sorted(checks[f].items())])
-                 for f in order]
-        self.leaves.append(_Leaf(tid, value, order, terms,
-                                 {f: tables[k] for k, f in enumerate(order)}, weight))
+                ratio = (nodes[child].cover or 0.0) / n.cover if n.cover and n.cover > 0 else 0.5
+                self._compile(nodes, child, [*path, (own, left, ratio)])
+
+    def _add_leaf(self, value: float, path: list[tuple[int, bool, float]]) -> None:
+        ratios: dict[int, float] = {}
+        steps: dict[int, tuple[list[int], list[int]]] = {}
+        for node, left, ratio in path:
+            feature = self.inner[node][0]
+            ratios[feature] = ratios.get(feature, 1.0) * ratio
+            steps.setdefault(feature, ([], []))[0 if left else 1].append(node)
+        unknown = np.array(list(ratios.values()))
+        self.base_value += value * float(np.prod(unknown))
+        if not ratios:
+            return
+        table = None
+        if len(ratios) <= TABULATED_FEATURES:
+            masks = np.arange(1 << len(ratios))[:, None] >> np.arange(len(ratios)) & 1
+            table = path_attributions(value, unknown, masks)
+        self.leaves.append(_Leaf(value, list(ratios), unknown, list(steps.values()), table))
 
     # ----- batch evaluation ---------------------------------------------------
 
     def compiled(self) -> dict:
         """Plain arrays describing the model, small enough to broadcast."""
-        inner = []   # (feature position, threshold, missing_left) per inner node
-        pos_of: dict[tuple[int, int], int] = {}
-        fpos = {f: k for k, f in enumerate(self.features)}
-        for tid in sorted(self.model.trees):
-            for nid in sorted(self.bit_of[tid]):
-                n = self.model.trees[tid][nid]
-                pos_of[(tid, nid)] = len(inner)
-                thr = float(n.threshold) if n.threshold is not None else float("nan")
-                inner.append((fpos[n.feature], thr, bool(n.missing_left)))
-        leaves = []
-        for leaf in self.leaves:
-            if not leaf.features:
-                continue
-            terms = []
-            for term in leaf.terms:
-                lefts, rights = [], []
-                for word, must_left, must_right in term.checks:
-                    for nid, (w, bit) in self.bit_of[leaf.tree].items():
-                        if w == word and (must_left >> bit) & 1:
-                            lefts.append(pos_of[(leaf.tree, nid)])
-                        if w == word and (must_right >> bit) & 1:
-                            rights.append(pos_of[(leaf.tree, nid)])
-                terms.append((lefts, rights))
-            leaves.append((terms, [(fpos[f], np.asarray(leaf.tables[f])) for f in leaf.features]))
-        return {"inner": inner, "leaves": leaves, "n_features": len(self.features)}
+        return {"inner": self.inner, "leaves": [vars(x) for x in self.leaves], "n_features": len(self.features)}
 
     @staticmethod
     def attributions_batch(compiled: dict, x: np.ndarray) -> np.ndarray:
         """Attributions for a batch; ``x`` is rows x features with NaN for missing."""
-        n = x.shape[0]
-        left = np.empty((len(compiled["inner"]), n), dtype=bool)
-        for k, (f, thr, ml) in enumerate(compiled["inner"]):
-            v = x[:, f]
-            missing = np.isnan(v)
-            with np.errstate(invalid="ignore"):
-                left[k] = np.where(missing, ml, v <= thr)
-        phi = np.zeros((n, compiled["n_features"]))
-        for terms, tables in compiled["leaves"]:
-            mask = np.zeros(n, dtype=np.int64)
-            for pos, (lefts, rights) in enumerate(terms):
-                agree = np.ones(n, dtype=bool)
-                for k in lefts:
-                    agree &= left[k]
-                for k in rights:
-                    agree &= ~left[k]
-                mask |= agree.astype(np.int64) << pos
-            for f, table in tables:
-                phi[:, f] += table[mask]
+        left = np.empty((len(compiled["inner"]), len(x)), dtype=bool)
+        for k, (feature, threshold, missing_left) in enumerate(compiled["inner"]):
+            v = x[:, feature]
+            left[k] = np.where(np.isnan(v), missing_left, v <= threshold)
+        phi = np.zeros((len(x), compiled["n_features"]))
+        for leaf in compiled["leaves"]:
+            agrees = [left[lefts].all(axis=0) & ~left[rights].any(axis=0) for lefts, rights in leaf["steps"]]
+            if leaf["table"] is None:
+                phi[:, leaf["features"]] += path_attributions(leaf["value"], leaf["unknown"], np.stack(agrees, axis=1))
+                continue
+            mask = np.zeros(len(x), dtype=np.int64)
+            for k, agree in enumerate(agrees):
+                mask |= agree.astype(np.int64) << k
+            for k, feature in enumerate(leaf["features"]):
+                phi[:, feature] += leaf["table"][:, k][mask]
         return phi
 
     def explain(self, scaled: DataFrame, keep: list[str]) -> DataFrame:
@@ -232,31 +162,7 @@ class TreeShap:
 
         return inputs.mapInPandas(run, out_schema)
 
-    # ----- local evaluation for tests ---------------------------------------
-
     def attributions_of(self, values: dict[str, float | None]) -> dict[str, float]:
-        out = {f: 0.0 for f in self.features}
-        for leaf in self.leaves:
-            nodes = self.model.trees[leaf.tree]
-            mask = 0
-            for pos, term in enumerate(leaf.terms):
-                ok = True
-                for word, must_left, must_right in term.checks:
-                    for nid, (w, bit) in self.bit_of[leaf.tree].items():
-                        if w != word:
-                            continue
-                        n = nodes[nid]
-                        x = values.get(n.feature)
-                        if x is None:
-                            left = n.missing_left
-                        else:
-                            left = n.threshold is not None and x <= n.threshold
-                        if (must_left >> bit) & 1 and not left:
-                            ok = False
-                        if (must_right >> bit) & 1 and left:
-                            ok = False
-                if ok:
-                    mask |= 1 << pos
-            for f in leaf.features:
-                out[f] += leaf.tables[f][mask]
-        return out
+        """Attributions of one row, given as feature values."""
+        x = np.array([[np.nan if values.get(f) is None else values[f] for f in self.features]], dtype=np.float64)
+        return dict(zip(self.features, self.attributions_batch(self.compiled(), x)[0].tolist()))

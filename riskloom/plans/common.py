@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import (DECISION_THRESHOLD, col_of, decision_label,
                                         finite, probability_percent,
                                         refuse_flag, risk_band, sigmoid, whole_key)
-from riskloom.operators.scaling import FeatureRange, fit_ranges, scaled_column
+from riskloom.operators.scaling import FeatureRange, fit_ranges, load_ranges, scaled_column
 from riskloom.operators.trees import TreeEnsemble
 from riskloom.sources.tables import read_client_features, read_table
 
@@ -66,9 +66,14 @@ class ScoringContext:
 
 
 def scoring_context(spark: SparkSession, source: str, clients: DataFrame | None = None,
-                    threshold: float = DECISION_THRESHOLD) -> ScoringContext:
-    """Load the model and fit min/max of its features over all clean rows."""
+                    threshold: float = DECISION_THRESHOLD, statistics: str | None = None) -> ScoringContext:
+    """Load the model and fit min/max of its features over all clean rows.
+
+    With ``statistics``, a table of saved scaler statistics, nothing is fitted.
+    """
     model = load_model(spark, source)
+    if statistics:
+        return ScoringContext(model, load_ranges(spark, statistics), threshold)
     clients = clients if clients is not None else read_client_features(spark, source)
     present = [f for f in model.features if f in clients.columns]
     ranges = fit_ranges(clients, present)
@@ -77,26 +82,26 @@ def scoring_context(spark: SparkSession, source: str, clients: DataFrame | None
 
 def scored_rows(spark: SparkSession, source: str, threshold: float = DECISION_THRESHOLD,
                 extra: list[str] | None = None, one_per_client: bool = False,
-                ctx: ScoringContext | None = None) -> DataFrame:
+                ctx: ScoringContext | None = None, clients: DataFrame | None = None) -> DataFrame:
     """Every clean-table row (or its first row per client) with model outputs.
 
+    ``clients`` replaces the clean table of ``source``.  Rows are scored where
+    they are read; picking one per client then shuffles a few columns only.
+
     Columns: ``SK_ID_CURR`` (long), ``index``, any ``extra`` columns,
     ``margin``, ``proba_classe_0``, ``proba_classe_1``, ``y_pred``,
     ``probability_percent``, ``decision``, ``risk_band``.
     """
-    clients = read_client_features(spark, source)
+    clients = clients if clients is not None else read_client_features(spark, source)
     ctx = ctx or scoring_context(spark, source, clients, threshold)
     extra = extra or []
-    inputs = [f for f in ctx.model.features if f in clients.columns]
-    if one_per_client:
-        base = first_row_per_client(clients, ["index", *extra, *inputs])
-    else:
-        base = clients.select(client_key(clients).alias("SK_ID_CURR"), "index",
-                              *[col_of(c) for c in extra], *[col_of(f) for f in inputs])
-    scaled = base.select("SK_ID_CURR", "index", *[col_of(c) for c in extra],
-                         *ctx.scaled_inputs(base.columns))
+    scaled = clients.select(client_key(clients).alias("SK_ID_CURR"), "index", *[col_of(c) for c in extra],
+                            *ctx.scaled_inputs(clients.columns))
     with_margin = scaled.select("SK_ID_CURR", "index", *[col_of(c) for c in extra],
                                 ctx.margin().alias("margin"))
+    if one_per_client:
+        with_margin = with_margin.groupBy("SK_ID_CURR").agg(
+            *[F.min_by(col_of(c), F.col("index")).alias(c) for c in ["index", *extra, "margin"]])
     p1 = sigmoid(F.col("margin"))
     probs = with_margin.select("*", (F.lit(1.0) - p1).alias("proba_classe_0"),
                                p1.alias("proba_classe_1"))

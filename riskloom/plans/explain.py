@@ -18,10 +18,11 @@ from riskloom.functions.columns import DECISION_THRESHOLD, col_of, sigmoid
 from riskloom.operators.quantiles import exact_percentiles
 from riskloom.operators.shapley import TreeShap
 from riskloom.plans.common import client_key, scoring_context
+from riskloom.session import new_run_location
 from riskloom.sources.tables import read_client_features
 
 
-def attribution_frame(spark: SparkSession, source: str) -> tuple[DataFrame, TreeShap]:
+def attribution_frame(spark: SparkSession, source: str, statistics: str | None = None) -> tuple[DataFrame, TreeShap]:
     """Wide frame: SK_ID_CURR, index, scaled model inputs, ``phi_<k>`` per feature.
 
     Features follow :attr:`TreeShap.features` (sorted names).  ``margin`` is
@@ -29,7 +30,7 @@ def attribution_frame(spark: SparkSession, source: str) -> tuple[DataFrame, Tree
     attributions (equal to it up to rounding).
     """
     clients = read_client_features(spark, source)
-    ctx = scoring_context(spark, source, clients)
+    ctx = scoring_context(spark, source, clients, statistics=statistics)
     shap = TreeShap(ctx.model)
     scaled = clients.select(client_key(clients).alias("SK_ID_CURR"), "index",
                             *ctx.scaled_inputs(clients.columns))
@@ -49,16 +50,29 @@ def _entries(shap: TreeShap) -> Column:
                      for k, f in enumerate(shap.features)])
 
 
-def explain_portfolio(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def attributed_rows(spark: SparkSession, source: str, attributions: str | None = None,
+                    statistics: str | None = None) -> DataFrame:
+    """Per row its ``attributions`` array, ``margin``, ``base_value`` and ``output_margin``.
+
+    ``attributions`` names a table that :func:`explain_portfolio` wrote; then
+    nothing is computed again.
+    """
+    if attributions:
+        return spark.read.parquet(attributions)
+    wide, shap = attribution_frame(spark, source, statistics)
+    return wide.select("SK_ID_CURR", "index", "margin", _entries(shap).alias("attributions"),
+                       F.lit(shap.base_value).alias("base_value"), "output_margin")
+
+
+def explain_portfolio(spark: SparkSession, source: str, output: str | None = None,
+                      statistics: str | None = None) -> DataFrame:
     """Long attributions: one row per clean-table row and model feature.
 
     With ``output``, attributions are written compactly as one array per
     row (``output/attributions``) and the long view is read back from it.
+    The other explanation jobs take that table as ``attributions``.
     """
-    wide, shap = attribution_frame(spark, source)
-    base = F.lit(shap.base_value)
-    compact = wide.select("SK_ID_CURR", "index", _entries(shap).alias("attributions"),
-                          base.alias("base_value"), "output_margin")
+    compact = attributed_rows(spark, source, statistics=statistics)
     if output:
         path = f"{output.rstrip('/')}/attributions"
         compact.write.mode("errorifexists").parquet(path)
@@ -70,10 +84,10 @@ def explain_portfolio(spark: SparkSession, source: str, output: str | None = Non
              sigmoid(F.col("output_margin")).alias("output_probability"))
 
 
-def local_explanation(spark: SparkSession, source: str, min_share: float = 0.05) -> DataFrame:
+def local_explanation(spark: SparkSession, source: str, min_share: float = 0.05,
+                      attributions: str | None = None) -> DataFrame:
     """Per row, the features carrying at least ``min_share`` of total |attribution|, ranked."""
-    wide, shap = attribution_frame(spark, source)
-    entries = _entries(shap)
+    rows = attributed_rows(spark, source, attributions)
     total = F.aggregate(F.col("entries"), F.lit(0.0), lambda acc, e: acc + F.abs(e["attribution"]))
     kept = F.filter(F.col("entries"), lambda e: (F.abs(e["attribution"]) > 0)
                     & (F.abs(e["attribution"]) >= F.lit(min_share) * F.col("total")))
@@ -81,7 +95,7 @@ def local_explanation(spark: SparkSession, source: str, min_share: float = 0.05)
         F.abs(a["attribution"]) > F.abs(b["attribution"]), -1).when(
         F.abs(a["attribution"]) < F.abs(b["attribution"]), 1).when(
         a["feature"] < b["feature"], -1).when(a["feature"] > b["feature"], 1).otherwise(0))
-    return (wide.select("SK_ID_CURR", "index", entries.alias("entries"))
+    return (rows.select("SK_ID_CURR", "index", F.col("attributions").alias("entries"))
             .withColumn("total", total)
             .select("SK_ID_CURR", "index", F.posexplode(ranked).alias("pos", "e"))
             .select("SK_ID_CURR", "index", (F.col("pos") + 1).cast("int").alias("rank"),
@@ -91,22 +105,16 @@ def local_explanation(spark: SparkSession, source: str, min_share: float = 0.05)
                      .otherwise(F.lit("lowers risk")).alias("direction")))
 
 
-def _importance(wide: DataFrame, shap: TreeShap) -> DataFrame:
-    aggs = []
-    for k in range(len(shap.features)):
-        aggs += [F.avg(F.abs(F.col(f"phi_{k}"))).alias(f"imp_{k}"),
-                 F.avg(F.col(f"phi_{k}")).alias(f"mean_{k}")]
-    one_row = wide.agg(*aggs)
-    return one_row.select(F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f"imp_{k}").alias("importance"),
-                 F.col(f"mean_{k}").alias("mean_attribution"))
-        for k, f in enumerate(shap.features)])))
+def _importance(rows: DataFrame) -> DataFrame:
+    """Mean |attribution| and mean attribution per feature, combined before the shuffle."""
+    return rows.select(F.inline("attributions")).groupBy("feature").agg(
+        F.avg(F.abs("attribution")).alias("importance"), F.avg("attribution").alias("mean_attribution"))
 
 
-def global_importance(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
+def global_importance(spark: SparkSession, source: str, k: int = 20,
+                      attributions: str | None = None) -> DataFrame:
     """The ``k`` features with the largest mean |attribution| over all rows."""
-    wide, shap = attribution_frame(spark, source)
-    imp = _importance(wide, shap)
+    imp = _importance(attributed_rows(spark, source, attributions))
     order = [F.col("importance").desc(), F.col("feature").asc()]
     return (imp.orderBy(*order).limit(k)
             .select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -114,20 +122,21 @@ def global_importance(spark: SparkSession, source: str, k: int = 20) -> DataFram
 
 
 def attribution_distribution(spark: SparkSession, source: str, k: int = 20,
-                             buckets: int = 10) -> DataFrame:
+                             buckets: int = 10, attributions: str | None = None) -> DataFrame:
     """How attribution varies with the scaled value, for the top-``k`` features.
 
     Buckets split [0, 1] of the scaled value into ``buckets`` equal parts
     (missing values form a NULL bucket).  Quartiles are exact, computed
-    from per-value counts.
+    from per-value counts.  Attributions are computed once and written to the
+    shared storage folder, as several passes read them.
     """
-    wide, shap = attribution_frame(spark, source)
-    top = [r.feature for r in _importance(wide, shap)
+    if not attributions:
+        attributions = new_run_location(spark, "attribution_distribution")
+        attributed_rows(spark, source).select("attributions").write.parquet(attributions)
+    rows = attributed_rows(spark, source, attributions)
+    top = [r.feature for r in _importance(rows)
            .orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(k).collect()]
-    idx = {f: i for i, f in enumerate(shap.features)}
-    long = wide.select(F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), col_of(f).alias("scaled"),
-                 F.col(f"phi_{idx[f]}").alias("attribution")) for f in top])))
+    long = rows.select(F.inline("attributions")).where(F.col("feature").isin(top))
     bucket = F.when(F.col("scaled").isNotNull(), F.least(
         F.floor(F.lit(float(buckets)) * F.col("scaled")), F.lit(buckets - 1)) + 1).cast("int")
     long = long.select("feature", bucket.alias("bucket"), "attribution")
@@ -145,15 +154,16 @@ def attribution_distribution(spark: SparkSession, source: str, k: int = 20,
 
 
 def adverse_action_reasons(spark: SparkSession, source: str, reasons: int = 3,
-                           threshold: float = DECISION_THRESHOLD) -> DataFrame:
+                           threshold: float = DECISION_THRESHOLD,
+                           attributions: str | None = None) -> DataFrame:
     """Up to ``reasons`` features that raised each refused row's probability most."""
-    wide, shap = attribution_frame(spark, source)
+    rows = attributed_rows(spark, source, attributions)
     p1 = sigmoid(F.col("margin"))
-    positive = F.filter(_entries(shap), lambda e: e["attribution"] > 0)
+    positive = F.filter(F.col("attributions"), lambda e: e["attribution"] > 0)
     ranked = F.array_sort(positive, lambda a, b: F.when(
         a["attribution"] > b["attribution"], -1).when(a["attribution"] < b["attribution"], 1).when(
         a["feature"] < b["feature"], -1).when(a["feature"] > b["feature"], 1).otherwise(0))
-    return (wide.select("SK_ID_CURR", "index", p1.alias("proba_classe_1"),
+    return (rows.select("SK_ID_CURR", "index", p1.alias("proba_classe_1"),
                         F.slice(ranked, 1, reasons).alias("top"))
             .where(F.col("proba_classe_1") >= F.lit(threshold))
             .select("SK_ID_CURR", "index", "proba_classe_1", F.posexplode("top").alias("pos", "e"))

@@ -18,6 +18,7 @@ from riskloom.functions.columns import (DECISION_THRESHOLD, RISK_BAND_CUTS, age_
                                         col_of, finite, probability_percent, safe_ratio)
 from riskloom.operators.scaling import save_ranges
 from riskloom.plans.common import scored_rows, scoring_context, labelled_first_rows
+from riskloom.sources.csv import read_client_features_csv
 from riskloom.sources.tables import read_client_features, read_table
 
 SCORE_COLUMNS = ["SK_ID_CURR", "index", "margin", "proba_classe_0", "proba_classe_1",
@@ -25,17 +26,22 @@ SCORE_COLUMNS = ["SK_ID_CURR", "index", "margin", "proba_classe_0", "proba_class
 
 
 def score_portfolio(spark: SparkSession, source: str, threshold: float = DECISION_THRESHOLD,
-                    output: str | None = None) -> DataFrame:
+                    output: str | None = None, statistics: str | None = None,
+                    clients_csv: str | None = None) -> DataFrame:
     """Score every clean-table row: probability, decision at ``threshold``, band.
 
+    ``statistics`` names saved scaler statistics to scale with; without it they
+    are fitted on the rows.  ``clients_csv`` names a CSV export to score in
+    place of the clean table.
+
     When ``output`` is given, the scored table is written to
     ``output/scores`` with the scaler statistics (``output/scaler_statistics``)
     and the run parameters (``output/parameters``) beside it, so a result
     can always be traced back to the state that produced it.
     """
-    clients = read_client_features(spark, source)
-    ctx = scoring_context(spark, source, clients, threshold)
-    scored = scored_rows(spark, source, threshold, ctx=ctx).select(*SCORE_COLUMNS)
+    clients = read_client_features_csv(spark, clients_csv) if clients_csv else read_client_features(spark, source)
+    ctx = scoring_context(spark, source, clients, threshold, statistics)
+    scored = scored_rows(spark, source, threshold, ctx=ctx, clients=clients).select(*SCORE_COLUMNS)
     if output:
         out = output.rstrip("/")
         scored.write.mode("errorifexists").parquet(f"{out}/scores")

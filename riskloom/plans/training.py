@@ -35,10 +35,8 @@ from riskloom.sources.tables import SCHEMAS, read_client_features
 # Value given to a missing scaled feature before training (below [0, 1]).
 MISSING_SENTINEL = -1.0
 
-# Boosting settings: 200 depth-one trees with learning rate 0.1.  On the
-# labelled clients, five-fold ROC AUC averaged 0.714 with these (depth 2:
-# 0.706; depth 4: 0.577 on a smaller sample, where deeper trees overfit).
-GBT_PARAMS = {"maxIter": 200, "maxDepth": 1, "stepSize": 0.1}
+# Boosting settings: shallow trees; deeper ones overfit portfolios of a few hundred labelled clients.
+TREES, DEPTH, STEP = 200, 1, 0.1
 
 
 def training_frame(spark: SparkSession, source: str, seed: int, folds: int = 5):
@@ -62,12 +60,13 @@ def training_frame(spark: SparkSession, source: str, seed: int, folds: int = 5):
     return with_fold, feats, ranges
 
 
-def _fit(train: DataFrame, feats: list[str], seed: int):
+def _fit(train: DataFrame, feats: list[str], seed: int, trees: int, depth: int, step: float):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **GBT_PARAMS)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", seed=seed,
+                        maxIter=trees, maxDepth=depth, stepSize=step)
     return assembler, gbt.fit(assembler.transform(train))
 
 
@@ -93,7 +92,8 @@ def export_nodes(spark: SparkSession, model, feats: list[str], path: str) -> Dat
 
 
 def train_default_model(spark: SparkSession, source: str, seed: int = 42,
-                        output: str | None = None, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+                        output: str | None = None, threshold: float = DECISION_THRESHOLD,
+                        trees: int = TREES, depth: int = DEPTH, step: float = STEP) -> DataFrame:
     """Train on four fifths of the labelled clients and export the node table.
 
     Writes, under ``output`` (a fresh folder in the shared storage root
@@ -105,7 +105,7 @@ def train_default_model(spark: SparkSession, source: str, seed: int = 42,
     out = (output or new_run_location(spark, "train_default_model")).rstrip("/")
     data, feats, ranges = training_frame(spark, source, seed)
     train, test = data.where("fold <> 1"), data.where("fold = 1")
-    assembler, model = _fit(train, feats, seed)
+    assembler, model = _fit(train, feats, seed, trees, depth, step)
     nodes = export_nodes(spark, model, feats, out)
     nodes.coalesce(1).write.mode("errorifexists").parquet(f"{out}/model_nodes")
     nodes = spark.read.parquet(f"{out}/model_nodes")
@@ -126,14 +126,15 @@ def train_default_model(spark: SparkSession, source: str, seed: int = 42,
     spark.createDataFrame(report, "holdout_auc double, max_probability_gap double, "
                                   "holdout_clients long, training_clients long") \
         .coalesce(1).write.mode("errorifexists").parquet(f"{out}/report")
-    params = json.dumps({"seed": seed, "threshold": threshold, **GBT_PARAMS})
+    params = json.dumps({"seed": seed, "threshold": threshold, "trees": trees, "depth": depth, "step": step})
     spark.createDataFrame([(params,)], "parameters string").coalesce(1) \
         .write.mode("errorifexists").parquet(f"{out}/parameters")
     return nodes
 
 
 def cross_validate_model(spark: SparkSession, source: str, seed: int = 42,
-                         folds: int = 5) -> DataFrame:
+                         folds: int = 5, trees: int = TREES, depth: int = DEPTH,
+                         step: float = STEP) -> DataFrame:
     """Train and test once per fold; ROC AUC and log loss of each held-out fold."""
     data, feats, _ = training_frame(spark, source, seed, folds)
     data = data.persist()
@@ -141,7 +142,7 @@ def cross_validate_model(spark: SparkSession, source: str, seed: int = 42,
     rows = []
     for k in range(1, folds + 1):
         train, test = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
-        assembler, model = _fit(train, feats, seed)
+        assembler, model = _fit(train, feats, seed, trees, depth, step)
         scored = model.transform(assembler.transform(test)).select(
             "label", F.element_at(vector_to_array(F.col("probability")), 2).alias("p"))
         p = F.least(F.greatest(F.col("p"), F.lit(1e-15)), F.lit(1 - 1e-15))

@@ -199,3 +199,33 @@ def test_portfolio_attributions_match_definition(spark, sf0001):
         want = _shapley_by_definition(model, values)
         for r in rows:
             assert r.attribution == pytest.approx(want[r.feature], abs=1e-9), r.feature
+
+
+def test_path_of_thirty_features_is_explained():
+    """A chain of 30 tests: attributions add up to the margin and follow the definition's symmetry."""
+    depth, rows = 30, []
+    for k in range(depth):
+        rows += [(0, 2 * k, f"f{k:02d}", 0.5, 2 * k + 1, 2 * k + 2, True, None, 2.0 ** (depth - k)),
+                 (0, 2 * k + 1, None, None, None, None, None, 0.1 * k, 2.0 ** (depth - k - 1))]
+    rows.append((0, 2 * depth, None, None, None, None, None, 5.0, 1.0))
+    shap = TreeShap(_model(rows))
+    values = {f"f{k:02d}": 1.0 for k in range(depth)}
+    got = shap.attributions_of(values)
+    assert shap.base_value + sum(got.values()) == pytest.approx(5.0, abs=1e-9)
+    values["f07"] = None  # missing values leave at the eighth test
+    assert shap.base_value + sum(shap.attributions_of(values).values()) == pytest.approx(0.7, abs=1e-9)
+
+
+def test_long_paths_match_the_tabulated_ones():
+    from riskloom.operators.shapley import path_attributions
+
+    rng = np.random.default_rng(3)
+    unknown, agrees = rng.random(9), rng.random((20, 9)) < 0.5
+    got = path_attributions(2.0, unknown, agrees)
+    for row, mine in zip(agrees, got):
+        for i in range(9):
+            others = [j for j in range(9) if j != i]
+            want = sum(math.factorial(k) * math.factorial(8 - k) / math.factorial(9)
+                       * np.prod([row[j] if j in known else unknown[j] for j in others])
+                       for k in range(9) for known in itertools.combinations(others, k))
+            assert mine[i] == pytest.approx(2.0 * (row[i] - unknown[i]) * want, abs=1e-12)
