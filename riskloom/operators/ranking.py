@@ -102,3 +102,24 @@ def running_totals(df: DataFrame, order: list[str], columns: list[str],
                         *[(F.sum(c).over(within) + F.col(f"__off_{c}")).alias(prefix + c)
                           for c in columns])
     return out
+
+
+def previous_values(df: DataFrame, groups: list[str], order: list[str], column: str, name: str) -> DataFrame:
+    """Add ``name``: ``column`` of the row before, in ``order`` within its group (NULL for the first).
+
+    The rows are range-partitioned on (groups, order), so a large group is
+    spread over many tasks.  The first row of a partition takes its value from
+    the last row of the nearest partition before, a table of one row per
+    partition.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = _reliable(df.repartitionByRange(*groups, *order).withColumn("__part", F.spark_partition_id()))
+    ends = tagged.groupBy("__part").agg(F.max(F.struct(*groups, *order, column)).alias("__last"))
+    ends = ends.select("__part", F.lag("__last").over(Window.orderBy("__part")).alias("__last"))
+    within = Window.partitionBy("__part", *groups).orderBy(*order)
+    rows = tagged.withColumn("__place", F.row_number().over(within)).withColumn("__lag", F.lag(column).over(within))
+    continued = F.lit(True)
+    for g in groups:
+        continued = continued & F.col(g).eqNullSafe(F.col(f"__last.{g}"))
+    before = F.when(F.col("__place") > 1, F.col("__lag")).when(continued, F.col(f"__last.{column}"))
+    return rows.join(F.broadcast(ends), "__part").select(*df.columns, before.alias(name))

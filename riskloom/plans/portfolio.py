@@ -55,6 +55,16 @@ def score_portfolio(spark: SparkSession, source: str, threshold: float = DECISIO
     return scored
 
 
+def score_csv_delivery(spark: SparkSession, source: str, delivery: str, threshold: float = DECISION_THRESHOLD,
+                       output: str | None = None, statistics: str | None = None) -> DataFrame:
+    """Score a CSV export of the clean table with the model of ``source``.
+
+    ``statistics`` and ``output`` are those of :func:`score_portfolio`.
+    """
+    return score_portfolio(spark, source, threshold, output, statistics, delivery).select(
+        "SK_ID_CURR", "index", "proba_classe_1", "y_pred", "decision")
+
+
 def predict_class(spark: SparkSession, source: str) -> DataFrame:
     """The model's own class (default when p1 > 0.5) and whether it matches the label."""
     scored = scored_rows(spark, source, extra=["TARGET"])
@@ -229,6 +239,10 @@ SCORE_PORTFOLIO_SQL = SCORING_CTES_SQL + """
 SELECT * FROM scored
 """
 
+SCORE_CSV_DELIVERY_SQL = SCORING_CTES_SQL + """
+SELECT SK_ID_CURR, index, proba_classe_1, y_pred, decision FROM scored
+"""
+
 PREDICT_CLASS_SQL = SCORING_CTES_SQL + """
 SELECT s.SK_ID_CURR, s.index, s.proba_classe_1,
        CAST(CASE WHEN s.proba_classe_1 > 0.5 THEN 1 ELSE 0 END AS DOUBLE) AS predicted_class,

@@ -30,7 +30,7 @@ from riskloom.operators.scaling import fit_ranges, save_ranges, scaled_sql
 from riskloom.operators.trees import TreeEnsemble
 from riskloom.plans.common import first_row_per_client, labelled_first_rows
 from riskloom.session import new_run_location
-from riskloom.sources.tables import SCHEMAS, read_client_features
+from riskloom.sources.tables import SCHEMAS, read_client_features, read_table
 
 # Value given to a missing scaled feature before training (below [0, 1]).
 MISSING_SENTINEL = -1.0
@@ -38,6 +38,9 @@ MISSING_SENTINEL = -1.0
 # Boosting settings: shallow trees; deeper ones overfit portfolios of a few hundred labelled clients.
 TREES, DEPTH, STEP = 200, 1, 0.1
 
+# Settings tried when the model is refreshed: depth, trees and step size.
+CANDIDATES = ((1, 200, 0.1), (1, 80, 0.2), (2, 50, 0.1))
+
 
 def training_frame(spark: SparkSession, source: str, seed: int, folds: int = 5):
     """Labelled clients with scaled features, a fold number 1..folds and the scaler state.
@@ -159,3 +162,51 @@ def cross_validate_model(spark: SparkSession, source: str, seed: int = 42,
                            T.StructField("auc", T.DoubleType()),
                            T.StructField("logloss", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
+
+
+TRIALS_SCHEMA = ("candidate string, max_depth int, trees int, step_size double, n_train long, n_validation long, "
+                 "n_test long, defaulters_test long, validation_auc double, test_auc double, chosen boolean, "
+                 "promoted boolean")
+
+
+def refresh_default_model(spark: SparkSession, source: str, seed: int = 42,
+                          candidates: tuple[tuple[int, int, float], ...] = CANDIDATES,
+                          output: str | None = None) -> DataFrame:
+    """Train ``candidates``, record every trial, promote the best if it beats the current model.
+
+    Three fifths of the labelled clients train, one fifth picks the candidate
+    and the last decides whether it replaces the model of ``source``.  Writes,
+    under ``output``: ``trials``, ``scaler_statistics``, every candidate's
+    model and, if one is promoted, its node table as ``model_nodes``.
+    """
+    out = (output or new_run_location(spark, "refresh_default_model")).rstrip("/")
+    data, feats, ranges = training_frame(spark, source, seed)
+    data = data.persist()
+    train, validation, test = data.where("fold <= 3"), data.where("fold = 4"), data.where("fold = 5")
+    save_ranges(spark, ranges, f"{out}/scaler_statistics")
+
+    def auc(nodes: DataFrame, rows: DataFrame) -> float | None:
+        margin = TreeEnsemble.from_dataframe(nodes).margin_column(
+            lambda f: f"nullif({quote_name(f)}, {MISSING_SENTINEL!r}D)" if f in feats else "CAST(NULL AS DOUBLE)")
+        return roc_auc(rows.select("label", sigmoid(margin).alias("p")), "p", "label")
+
+    models = {"current": read_table(spark, source, "model_nodes")}
+    settings = {"current": (None, None, None)}
+    for depth, trees, step in candidates:
+        name = f"depth {depth}, {trees} trees, step {step}"
+        _, model = _fit(train, feats, seed, trees, depth, step)
+        models[name] = export_nodes(spark, model, feats, f"{out}/candidates/{name.replace(', ', '-').replace(' ', '_')}")
+        settings[name] = (depth, trees, float(step))
+    picked = {name: auc(nodes, validation) for name, nodes in models.items()}
+    chosen = min(models.keys() - {"current"}, key=lambda name: (-(picked[name] or 0.0), name))
+    final = {name: auc(models[name], test) for name in ("current", chosen)}
+    promoted = final[chosen] is not None and final[chosen] > final["current"]
+    if promoted:
+        models[chosen].coalesce(1).write.mode("errorifexists").parquet(f"{out}/model_nodes")
+    sizes = (train.count(), validation.count(), test.count(), test.where("label = 1").count())
+    data.unpersist()
+    trials = spark.createDataFrame(
+        [(name, *settings[name], *sizes, picked[name], final.get(name), name == chosen, name == chosen and promoted)
+         for name in models], TRIALS_SCHEMA)
+    trials.coalesce(1).write.mode("errorifexists").parquet(f"{out}/trials")
+    return trials

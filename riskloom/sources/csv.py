@@ -18,7 +18,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
 
     ``limit`` keeps only the first rows, for a quick look at a delivery.
     """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("positiveInf", "inf").option("negativeInf", "-inf"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
     return df.limit(limit) if limit is not None else df

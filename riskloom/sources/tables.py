@@ -80,6 +80,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "score_responses": _schema(
         ("request_id", _L), ("responded_at", _TS), ("status", _I),
         ("body", _S)),
+    **{run: _schema(("SK_ID_CURR", _L), ("scored_at", _TS), ("proba_classe_1", _D))
+       for run in ("scores_previous_run", "scores_latest_run")},
 }
 
 # The five history tables cleaned by the ingestion job.

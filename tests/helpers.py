@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("applications", "client_features", "bureau", "bureau_balance", "previous_applications",
-          "pos_cash_balance", "installments", "model_nodes", "score_requests", "score_responses")
+          "pos_cash_balance", "installments", "model_nodes", "score_requests", "score_responses",
+          "scores_previous_run", "scores_latest_run")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
