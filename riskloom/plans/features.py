@@ -383,13 +383,12 @@ def snapshot_consistency_check(spark: SparkSession, source: str,
     rebuilt = rebuilt_features(spark, source, compared, include_one_hot=False)
     snap = first_row_per_client(clients, compared).join(
         apps.select("SK_ID_CURR"), "SK_ID_CURR", "left_semi")
-    snap_long = snap.select("SK_ID_CURR", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("feature"), finite(col_of(n)).alias("snapshot"))
-        for n in compared])))
-    reb_long = rebuilt.select("SK_ID_CURR", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("feature"), col_of(n).cast("double").alias("rebuilt"))
-        for n in compared])))
-    j = snap_long.join(reb_long, ["SK_ID_CURR", "feature"], "left")
+    # Joined as wide rows: one row per client is shuffled, not one per feature.
+    sides = [df.select("SK_ID_CURR", F.struct(*[col_of(n) for n in compared]).alias(side))
+             for df, side in ((snap, "snap"), (rebuilt, "raw"))]
+    j = sides[0].join(sides[1], "SK_ID_CURR", "left").select("SK_ID_CURR", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("feature"), finite(F.col("snap").getField(n)).alias("snapshot"),
+                 F.col("raw").getField(n).cast("double").alias("rebuilt")) for n in compared])))
     diff = F.abs(F.col("snapshot") - F.col("rebuilt"))
     return j.select(
         "SK_ID_CURR", "feature", "snapshot", "rebuilt", diff.alias("abs_diff"),

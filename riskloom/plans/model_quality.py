@@ -91,16 +91,16 @@ def tune_decision_threshold(spark: SparkSession, source: str,
         F.count(F.when(F.col("TARGET") == 0, 1)).alias("neg"))
     grid = spark.range(0, steps + 1).select(F.col("id").cast("int").alias("bucket"))
     full = grid.join(F.broadcast(buckets), "bucket", "left").fillna(0, ["pos", "neg"])
-    totals = buckets.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).collect()[0]
-    n_pos, n_neg = int(totals.P or 0), int(totals.N or 0)
     down = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    table = full.select("bucket", F.sum("pos").over(down).alias("tp"),
-                        F.sum("neg").over(down).alias("fp"))
+    whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Every probability reaches cut-off 0, so the grid holds all clients.
+    table = full.select("bucket", F.sum("pos").over(down).alias("tp"), F.sum("neg").over(down).alias("fp"),
+                        F.sum("pos").over(whole).alias("all_pos"), F.sum("neg").over(whole).alias("all_neg"))
     table = table.select(
         (F.col("bucket") / F.lit(float(steps))).alias("threshold"),
         F.col("tp").cast("long").alias("tp"), F.col("fp").cast("long").alias("fp"),
-        (F.lit(n_neg) - F.col("fp")).cast("long").alias("tn"),
-        (F.lit(n_pos) - F.col("tp")).cast("long").alias("fn"))
+        (F.col("all_neg") - F.col("fp")).cast("long").alias("tn"),
+        (F.col("all_pos") - F.col("tp")).cast("long").alias("fn"))
     table = table.withColumn("cost", F.lit(fn_cost) * F.col("fn") + F.lit(fp_cost) * F.col("fp"))
     best = Window.orderBy(F.col("cost").asc(), F.col("threshold").asc())
     return table.withColumn("is_best", F.row_number().over(best) == 1).select(
