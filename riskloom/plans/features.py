@@ -89,12 +89,23 @@ def one_hot_categories(spark: SparkSession, source: str,
     return one_hot_long(apps, "SK_ID_CURR", columns, vocab)
 
 
+# ----- history tables ----------------------------------------------------------
+
+def distinct_rows(spark: SparkSession, source: str, name: str, *keys: str) -> DataFrame:
+    """Table ``name`` without repeated rows, partitioned by ``keys``.
+
+    Grouping by ``keys`` or more then needs no other exchange of its rows.  By
+    client and loan, a client with very many rows is spread over many tasks.
+    """
+    return read_table(spark, source, name).repartition(*keys).dropDuplicates()
+
+
 # ----- bureau ----------------------------------------------------------------
 
 def bureau_history_features(spark: SparkSession, source: str) -> DataFrame:
     """Per client: bureau credit counts, statistics, active/closed subsets, balance rows."""
-    bureau = read_table(spark, source, "bureau").dropDuplicates()
-    months = (read_table(spark, source, "bureau_balance").dropDuplicates()
+    bureau = read_table(spark, source, "bureau")
+    months = (distinct_rows(spark, source, "bureau_balance", "SK_ID_BUREAU")
               .groupBy("SK_ID_BUREAU").agg(F.count(F.lit(1)).alias("__months")))
     joined = bureau.join(months, "SK_ID_BUREAU", "left")
     active = F.col("CREDIT_ACTIVE") == F.lit("Active")
@@ -122,7 +133,7 @@ SEVERE_STATUSES = ("3", "4", "5")
 
 def bureau_balance_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Per bureau credit: months reported, first/last month, status shares, worst arrears."""
-    bb = read_table(spark, source, "bureau_balance").dropDuplicates()
+    bb = distinct_rows(spark, source, "bureau_balance", "SK_ID_BUREAU")
     status = F.col("STATUS")
     arrears = status.isin(*ARREARS_STATUSES)
     return bb.groupBy("SK_ID_BUREAU").agg(
@@ -193,7 +204,7 @@ def previous_category_shares(spark: SparkSession, source: str) -> DataFrame:
 
 def pos_cash_features(spark: SparkSession, source: str) -> DataFrame:
     """Per client: monthly snapshot counts, days-past-due statistics, status shares."""
-    pos = read_table(spark, source, "pos_cash_balance").dropDuplicates()
+    pos = distinct_rows(spark, source, "pos_cash_balance", "SK_ID_CURR", "SK_ID_PREV")
     status = F.col("NAME_CONTRACT_STATUS")
     return pos.groupBy("SK_ID_CURR").agg(
         F.max("MONTHS_BALANCE").cast("int").alias("POS_MONTHS_BALANCE_MAX"),
@@ -225,7 +236,7 @@ def payment_behaviour(inst: DataFrame) -> DataFrame:
 
 def installment_payment_features(spark: SparkSession, source: str) -> DataFrame:
     """Per client: payment lateness, earliness, paid share and shortfall statistics."""
-    inst = payment_behaviour(read_table(spark, source, "installments").dropDuplicates())
+    inst = payment_behaviour(distinct_rows(spark, source, "installments", "SK_ID_CURR", "SK_ID_PREV"))
     return inst.groupBy("SK_ID_CURR").agg(
         F.count(F.lit(1)).alias("INSTAL_COUNT"),
         F.max("DPD").alias("INSTAL_DPD_MAX"), F.avg("DPD").alias("INSTAL_DPD_MEAN"),
@@ -237,7 +248,8 @@ def installment_payment_features(spark: SparkSession, source: str) -> DataFrame:
         F.avg("PAYMENT_DIFF").alias("INSTAL_PAYMENT_DIFF_MEAN"),
         _sum0(F.col("AMT_PAYMENT")).alias("INSTAL_AMT_PAYMENT_SUM"),
         F.count(F.when(F.col("DPD") > 0, F.lit(1))).alias("INSTAL_LATE_COUNT"),
-        F.countDistinct("NUM_INSTALMENT_VERSION").alias("INSTAL_NUM_INSTALMENT_VERSION_NUNIQUE"))
+        # A client has few versions, and a set of them needs no exchange of its own.
+        F.size(F.collect_set("NUM_INSTALMENT_VERSION")).cast("long").alias("INSTAL_NUM_INSTALMENT_VERSION_NUNIQUE"))
 
 
 def monthly_payment_delinquency(spark: SparkSession, source: str,
