@@ -282,6 +282,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest key."""
-    others = near_duplicate_groups(docs, key, text, percent).where(~F.col("kept")).select(F.col(key).alias("__key"))
-    return docs.join(others.distinct(), F.col(f"`{key}`") == F.col("__key"), "left_anti")
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest key.
+
+    Rows are told apart by a number of their own, so exactly one stays of
+    rows that repeat a key or have none.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "near-duplicates")
+    groups = near_duplicate_groups(rows, "__row", text, percent).select("__row", "component_id")
+    keys = rows.select("__row", F.col(f"`{key}`").alias("__key"))
+    first = F.min(F.struct(F.col("__key").isNull().alias("none"), "__key", "__row"))
+    kept = groups.join(keys, "__row").groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").drop("__row")

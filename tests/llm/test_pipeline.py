@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import data_dir
 
@@ -27,3 +29,21 @@ def test_stages_accept_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.count() == 0
+
+
+def test_repeated_rows_change_nothing(spark):
+    """Rows delivered twice, with their key or without one, leave one copy of each text."""
+    folder = data_dir("sf0.001")
+    once = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    unnamed = once.withColumn("doc_id", F.lit(None).cast(once.schema["doc_id"].dataType))
+
+    def left(docs):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, folder).cache()
+        return docs
+
+    want = sorted(((r.doc_id, r.text) for r in left(once).collect()), key=str)
+    assert want
+    found = left(once.unionAll(once).unionAll(unnamed)).collect()
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == want
+    assert sorted(r.text for r in left(unnamed.unionAll(unnamed)).collect()) == sorted(text for _, text in want)
