@@ -2,9 +2,10 @@
 
 Prose of one length compresses to a narrow range of sizes.  Repetitive text
 falls below that range, random or encoded text above it.  Every document is
-compressed whole and in fixed chunks, and each ratio (compressed bytes over
-bytes) is held against the limits for its length: short texts carry the
-compressor's fixed costs, so their limits are wider.
+compressed whole and, from half a kilobyte, in chunks that cover all of it.
+Each ratio (compressed bytes over bytes) is held against the limits for its
+length: short texts carry the compressor's fixed costs, so their limits are
+wider.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
-CHUNK_BYTES = 4096
 LEVEL = 3
 
 # (texts of at least so many bytes, least ratio, greatest ratio), for zstandard level 3.
@@ -34,8 +34,9 @@ BANDS = (
     (16384, 0.36, 0.68),
     (131072, 0.28, 0.66),
 )
-# The limits of full chunks, and the share of a document's chunks that may break them.
-CHUNK_BAND = (0.43, 0.70)
+# (texts of at least so many bytes, bytes of a chunk, least ratio, greatest ratio); chunks of short texts
+# vary more.  Then the share of a document's bytes that may lie in chunks beyond these limits.
+CHUNKS = ((512, 512, 0.26, 0.83), (1024, 1024, 0.20, 0.77), (16384, 4096, 0.20, 0.70))
 BAD_CHUNK_SHARE = 0.25
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -69,6 +70,19 @@ def band_of(n_bytes: int) -> tuple[float, float]:
     return next((low, high) for least, low, high in reversed(BANDS) if n_bytes >= least)
 
 
+def bad_chunk_share(raw: bytes, compress) -> float:
+    """Share of bytes in chunks beyond the limits; the last chunk ends with the text and counts for what it adds."""
+    fits = [x for x in CHUNKS if len(raw) >= x[0]]
+    if not fits:
+        return 0.0
+    _, size, low, high = fits[-1]
+    bad = 0
+    for end in [*range(size, len(raw), size), len(raw)]:
+        if not low <= len(compress(raw[end - size:end])) / size <= high:
+            bad += (end - 1) % size + 1
+    return bad / len(raw)
+
+
 def _measures(text: str | None, compress) -> tuple:
     raw = (text or "").encode("utf-8", "surrogatepass")
     words = raw.split()
@@ -76,12 +90,7 @@ def _measures(text: str | None, compress) -> tuple:
     n_repeat = repeated_window_words(words)
     ratio = len(compress(raw)) / len(raw) if raw else 0.0
     low, high = band_of(len(raw))
-    if len(raw) >= CHUNK_BYTES:
-        chunks = [len(compress(raw[i:i + CHUNK_BYTES])) / CHUNK_BYTES
-                  for i in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-        bad = sum(not CHUNK_BAND[0] <= x <= CHUNK_BAND[1] for x in chunks) / len(chunks)
-    else:
-        bad = 0.0
+    bad = bad_chunk_share(raw, compress)
     failed = len(words) < 10 or 100 * n_repeat > 20 * len(words)
     return (len(words), len(text or "") - (len(raw) - len(raw.translate(None, SPACES))),
             len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)), n_repeat,
