@@ -22,17 +22,18 @@ SYMBOLS = b"#*$%&|<>"
 LEVEL = 3
 
 # (texts of at least so many bytes, least ratio, greatest ratio), for zstandard level 3.
-# Prose lies between: about 0.6 at one kilobyte, 0.45 to 0.5 at eight, 0.4 beyond a hundred.
+# The least ratios lie below what manuals and program messages in some forty languages reach.  Scripts of
+# three bytes a letter compress furthest: Georgian, Thai and Tamil to 0.25 at four kilobytes, English to 0.4.
 BANDS = (
     (0, 0.0, 9.0),
-    (128, 0.50, 1.05),
-    (256, 0.48, 0.90),
-    (512, 0.46, 0.82),
-    (1024, 0.44, 0.75),
-    (2048, 0.42, 0.72),
-    (4096, 0.40, 0.70),
-    (16384, 0.36, 0.68),
-    (131072, 0.28, 0.66),
+    (128, 0.45, 1.05),
+    (256, 0.36, 0.92),
+    (512, 0.28, 0.83),
+    (1024, 0.21, 0.77),
+    (2048, 0.21, 0.72),
+    (4096, 0.20, 0.70),
+    (16384, 0.17, 0.68),
+    (131072, 0.13, 0.66),
 )
 # (texts of at least so many bytes, bytes of a chunk, least ratio, greatest ratio); chunks of short texts
 # vary more.  Then the share of a document's bytes that may lie in chunks beyond these limits.

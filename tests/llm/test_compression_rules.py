@@ -25,3 +25,15 @@ def test_encoded_half_is_found_wherever_it_lies():
         prose = PROSE[:half]
         assert not kept(prose + " " + encoded[:half])
         assert not kept(encoded[:half] + " " + prose)
+
+
+def test_real_prose_is_kept():
+    long = [t for t in topics.values() if len(t) >= 4096 and not compression_rules._measures(t, COMPRESS)[-2]]
+    assert len(long) > 20 and all(map(kept, long))
+    assert all(kept(PROSE[:n]) for n in (600, 1800, 4000, 8180, 18000))
+    # The first articles of the Universal Declaration of Human Rights.
+    assert kept("सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है। उन्हें बुद्धि और "
+                "अन्तरात्मा की देन प्राप्त है और परस्पर उन्हें भाईचारे के भाव से बर्ताव करना चाहिए। सभी को इस घोषणा में "
+                "सन्निहित सभी अधिकारों और आज़ादियों को प्राप्त करने का हक़ है और इस मामले में जाति, वर्ण, लिंग, भाषा, धर्म, "
+                "राजनीति या अन्य विचार-प्रणाली, किसी देश या समाज विशेष में जन्म, सम्पत्ति या किसी प्रकार की अन्य मर्यादा "
+                "आदि के कारण भेदभाव का विचार न किया जाएगा।")
