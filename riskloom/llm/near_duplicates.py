@@ -32,10 +32,11 @@ from pyspark.sql import functions as F
 from riskloom.llm.common import runs_of, saved
 from riskloom.llm.components import components
 
-BANDS, ROWS_PER_BAND, LOW_BITS = 24, 5, 2
+# Bands and slack together miss less than one pair in a million at a similarity of 0.8 or more.
+BANDS, ROWS_PER_BAND, LOW_BITS = 30, 4, 2
 HASHES = BANDS * ROWS_PER_BAND
-# Estimates this far under the threshold are dropped: over four standard deviations at 0.85.
-ESTIMATE_SLACK = 0.18
+# Estimates this far under the threshold are dropped.
+ESTIMATE_SLACK = 0.24
 # Band values with more nodes than this are linked to their smallest node without estimates.
 LARGE_BUCKET = 1000
 # Sets, and shingles, that one side of a comparison holds at most.
@@ -233,8 +234,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     repeat a key count as one document, and rows without a key are kept,
     with a NULL component.  Keys are whole numbers.
 
-    Every link found is confirmed on full sets.  At a similarity of 0.85 the
-    bands miss about one pair in a million.
+    Every link found is confirmed on full sets.  For thresholds from 80 the
+    bands and the estimate together miss less than one pair in a million.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))

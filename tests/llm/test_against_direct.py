@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
@@ -96,7 +97,18 @@ def test_signature_estimates_similarity():
             packs = [np.frombuffer(near_duplicates.packed(near_duplicates.minima(x)), np.uint8) for x in (one, two)]
             true = len(np.intersect1d(one, two)) / len(np.union1d(one, two))
             errors.append(near_duplicates.estimated_similarity(packs[0], packs[1][None])[0] - true)
-        assert abs(np.mean(errors)) < 0.03 and np.abs(errors).max() < near_duplicates.ESTIMATE_SLACK
+        assert abs(np.mean(errors)) < 0.03 and np.abs(errors).max() < 0.18
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.85, 0.9])
+def test_few_near_duplicates_are_missed(similarity):
+    """By the bands, or by an estimate under the threshold less its slack."""
+    hashes, by_chance = near_duplicates.HASHES, 0.5**near_duplicates.LOW_BITS
+    no_band = (1 - similarity**near_duplicates.ROWS_PER_BAND)**near_duplicates.BANDS
+    agree = similarity + (1 - similarity) * by_chance
+    least = hashes * (by_chance + (1 - by_chance) * (similarity - near_duplicates.ESTIMATE_SLACK))
+    too_low = sum(math.comb(hashes, n) * agree**n * (1 - agree)**(hashes - n) for n in range(math.ceil(least)))
+    assert no_band + too_low < 1e-6
 
 
 def test_repeated_passages(docs, empty):
