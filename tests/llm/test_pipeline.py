@@ -47,3 +47,10 @@ def test_repeated_rows_change_nothing(spark):
     found = left(once.unionAll(once).unionAll(unnamed)).collect()
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == want
     assert sorted(r.text for r in left(unnamed.unionAll(unnamed)).collect()) == sorted(text for _, text in want)
+
+
+def test_documents_four_fifths_alike_are_near_copies(spark):
+    words = [f"w{i}" for i in range(104)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-9], *(f"x{i}" for i in range(9))]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # 91 of 109 shingles are common
+    assert [r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()] == [1]
