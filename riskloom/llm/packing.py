@@ -12,11 +12,11 @@ find their sequence by their place among the pieces of their length.
 
 from __future__ import annotations
 
-import math
 import os
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,9 @@ from riskloom.llm.common import tagged, with_places
 VOCABULARY = "word_bpe_49k.json"
 # Words whose token ids a worker remembers at most before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
-# The last pieces are packed by branch and bound: so many pieces, and so many steps at most.
-EXACT_PIECES, EXACT_STEPS = 40, 20_000
+# Lengths that the search for a plan looks at before it settles for the best plan found, and the
+# levels of the search that keep their tables in memory.
+SEARCH_WORK, OPEN_LEVELS = 5_000_000, 50
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -99,124 +100,130 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def best_filling(counts: np.ndarray, room: int) -> list[int]:
-    """Lengths that fill ``room`` with least waste, longest first; ``counts`` by length.
+def fewest_possible(counts: np.ndarray, capacity: int) -> int:
+    """A number of sequences that no packing goes below; ``counts`` by length.
 
-    Looks for exact fillings by one, two and three pieces, then for those
-    that leave one token, two, ...; beyond a few tokens it takes the longest
-    piece that fits and goes on with the room beside it.
+    Pieces over half the capacity need a sequence each.  Those of at least
+    some length fit only beside big pieces that leave so much room.
+    (S. Martello, P. Toth: bound L2, over all such lengths.)
     """
-    filling: list[int] = []
-    counts = counts.copy()
-    while room > 0:
-        there = np.flatnonzero(counts[:room + 1])
-        if not len(there):
-            break
-        for total in range(room, max(0, room - 4), -1):
-            if counts[total] > 0:
-                return [*filling, total]
-            pair = _pair(counts, total)
-            if pair:
-                return [*filling, *pair]
-            for first in there[::-1][:16].tolist():
-                if first < total:
-                    counts[first] -= 1
-                    pair = _pair(counts, total - first)
-                    counts[first] += 1
-                    if pair:
-                        return [*filling, first, *pair]
-        filling.append(int(there[-1]))
-        counts[there[-1]] -= 1
-        room -= int(there[-1])
-    return filling
-
-
-def _pair(counts: np.ndarray, total: int) -> tuple[int, int] | None:
-    """Two pieces of that total length, the longer as long as can be."""
-    half = total // 2
-    shorter = counts[1:half + 1] > 0
-    fits = shorter & (counts[total - half:total][::-1] > 0)
-    if half and total % 2 == 0 and counts[half] < 2:
-        fits[-1] = False
-    at = int(fits.argmax()) if half else 0
-    return (total - at - 1, at + 1) if half and fits[at] else None
-
-
-def _fillings(lengths: list[int], room: int, steps: int = 2000) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room`` from ``lengths`` (longest first), least waste first.
+    half = capacity // 2
+    sizes = counts * np.arange(capacity + 1)
+    big = int(counts[half + 1:].sum())
+    n, total = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(sizes))
+    least = np.arange(half + 1)
+    room = (n[capacity - least + 1] - n[half + 1]) * capacity - (total[capacity - least + 1] - total[half + 1])
+    beyond = total[half + 1] - total[least] - room
+    return big + max(0, -int(-beyond.max() // capacity))
+
+
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated fillings of ``room``, least waste first, then longest pieces first.
 
     A filling is dominated if an unused piece fits beside it, or fits in
-    place of a shorter one.
+    place of a shorter one; None stands for it, so that callers can stop.
     """
-    found: set[tuple[int, ...]] = set()
-
-    def extend(at: int, left: int, taken: tuple[int, ...]) -> None:
-        nonlocal steps
-        steps -= 1
-        for i in range(at, len(lengths)):
-            if lengths[i] <= left and (i == at or lengths[i] != lengths[i - 1]) and steps > 0:
-                extend(i + 1, left - lengths[i], (*taken, lengths[i]))
-        unused = Counter(lengths) - Counter(taken)
-        if not any(x <= left or any(0 < x - y <= left for y in taken) for x in unused):
-            found.add(taken)
-
-    extend(0, room, ())
-    return sorted(found, key=lambda x: (-sum(x), len(x)))
-
-
-def exact_tail(lengths: list[int], capacity: int, steps: int = EXACT_STEPS) -> list[tuple[int, ...]]:
-    """Branch and bound over few pieces; best-fit decreasing gives the first solution."""
-    bins: list[list[int]] = []
-    for x in sorted(lengths, reverse=True):
-        fits = [b for b in bins if sum(b) + x <= capacity]
-        if fits:
-            max(fits, key=sum).append(x)
-        else:
-            bins.append([x])
-    best = [tuple(b) for b in bins]
-    least = math.ceil(sum(lengths) / capacity)
-    left_steps = steps
-
-    def search(left: list[int], done: list[tuple[int, ...]]) -> None:
-        nonlocal best, left_steps
-        left_steps -= 1
-        if not left:
-            if len(done) < len(best):
-                best = done
-            return
-        # The pieces left need so many sequences even without waste.
-        if left_steps < 0 or len(best) == least or len(done) + math.ceil(sum(left) / capacity) >= len(best):
+    lengths = np.flatnonzero(counts[:room + 1])[::-1].tolist()
+    held = counts[lengths].tolist()
+    # Bit t of reach[i] tells whether the lengths from the i-th on can fill exactly t.
+    reach = [1] * (len(lengths) + 1)
+    for i in range(len(lengths) - 1, -1, -1):
+        sums, left, step = reach[i + 1], min(held[i], room // lengths[i]), 1
+        while left:
+            step = min(step, left)
+            sums |= sums << lengths[i] * step
+            left, step = left - step, 2 * step
+        reach[i] = sums & (2 << room) - 1
+    there = int.from_bytes(np.packbits(counts > 0, bitorder="little").tobytes(), "little")
+
+    def fill(at: int, total: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
             return
-        first, others = left[0], left[1:]
-        for filling in _fillings(others, capacity - first):
-            rest = list(others)
-            for x in filling:
-                rest.remove(x)
-            search(rest, [*done, (first, *filling)])
-
-    search(sorted(lengths, reverse=True), [])
-    return best
-
-
-def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """(lengths of a sequence, how many such sequences), for pieces counted by length."""
+        for i in range(at, len(lengths)):
+            if not reach[i] >> total & 1:
+                return
+            for n in range(min(held[i], total // lengths[i]), 0, -1):
+                if reach[i + 1] >> total - n * lengths[i] & 1:
+                    for others in fill(i + 1, total - n * lengths[i]):
+                        yield (lengths[i],) * n + others
+
+    for total in range(reach[0].bit_length() - 1, -1, -1):
+        if reach[0] >> total & 1:
+            waste = room - total
+            for filling in fill(0, total):
+                unused = there
+                for x, n in Counter(filling).items():
+                    if counts[x] == n:
+                        unused ^= 1 << x
+                dominated = any(unused >> y + 1 & (1 << waste) - 1 for y in {0, *filling})
+                yield None if dominated else filling
+
+
+def _choices(counts: np.ndarray, capacity: int) -> Iterator[tuple[tuple[int, ...], int] | None]:
+    """Sequences that hold the longest piece: as often as the pieces allow, then once; None if dominated."""
+    first = int(np.flatnonzero(counts)[-1])
+    others = counts.copy()
+    others[first] -= 1
+    for filling in fillings(others, capacity - first):
+        if filling is None:
+            yield None
+            continue
+        lengths = (first, *filling)
+        times = min(int(counts[x]) // n for x, n in Counter(lengths).items())
+        yield lengths, times
+        if times > 1:
+            yield lengths, 1
+
+
+def packing_plan(histogram: dict[int, int], capacity: int, work: int = SEARCH_WORK) -> list[tuple[tuple[int, ...], int]]:
+    """(lengths of a sequence, how many such sequences), for pieces counted by length.
+
+    Branch and bound over all pieces.  The first descent always takes the
+    filling with least waste; the search ends when a plan meets the lower
+    bound, all others are ruled out, or ``work`` is spent.
+    """
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in histogram.items():
         counts[length] = n
-    plan = []
-    left = int(counts.sum())
-    while left > EXACT_PIECES:
-        first = int(np.flatnonzero(counts)[-1])
-        counts[first] -= 1
-        lengths = [first, *best_filling(counts, capacity - first)]
-        counts[first] += 1
-        used, uses = np.unique(lengths, return_counts=True)
-        times = int((counts[used] // uses).min())
-        counts[used] -= times * uses
-        left -= times * len(lengths)
-        plan.append((tuple(lengths), times))
-    tail = np.repeat(np.arange(capacity + 1), counts).tolist()
-    return plan + [(x, 1) for x in exact_tail(tail, capacity)]
+    if not counts.any():
+        return []
+    least, best, fewest = fewest_possible(counts, capacity), [], int(counts.sum()) + 1
+    done: list[tuple[tuple[int, ...], int]] = []
+    # Pieces left at each level, choices tried there, and the choices; only the last levels keep theirs open.
+    levels: list[list] = [[counts, 0, None]]
+    used = 0
+    while levels and fewest > least and (work > 0 or not best):
+        level = levels[-1]
+        if level[2] is None:
+            level[2] = islice(_choices(level[0], capacity), level[1], None)
+            work -= int(np.count_nonzero(level[0]))
+        choice = next(level[2], ())
+        level[1] += 1
+        work -= 20
+        if choice is None:
+            continue
+        if not choice:
+            levels.pop()
+            if done:
+                used -= done.pop()[1]
+            continue
+        work -= 100
+        lengths, times = choice
+        left = level[0].copy()
+        for x, n in Counter(lengths).items():
+            left[x] -= n * times
+        if used + times + fewest_possible(left, capacity) >= fewest:
+            continue
+        if not left.any():
+            best, fewest = [*done, choice], used + times
+            continue
+        done.append(choice)
+        used += times
+        levels.append([left, 0, None])
+        if len(levels) > OPEN_LEVELS:
+            levels[-OPEN_LEVELS - 1][2] = None
+    return best
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",

@@ -229,6 +229,16 @@ def test_packing_plan_is_optimal_for_few_pieces():
         assert sum(n for _, n in plan) == fewest_bins(lengths, 20)
 
 
+def test_packing_plan_of_large_groups_of_copies():
+    for histogram, want in (({500: 1000, 387: 4000}, 1000), ({700: 30_000, 337: 120_000}, 30_000)):
+        plan = packing.packing_plan(histogram, 2048)
+        held = Counter()
+        for lengths, n in plan:
+            assert sum(lengths) <= 2048
+            held.update({x: n * k for x, k in Counter(lengths).items()})
+        assert held == histogram and sum(n for _, n in plan) == want
+
+
 def test_registered_jobs_have_their_columns(spark):
     folder = data_dir("sf0.001")
     assert queries.benchmark_contamination(spark, folder).columns == [
