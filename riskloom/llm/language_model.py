@@ -10,7 +10,7 @@ frequency, then the word in the class.  Rare words share one entry, whose
 probability is divided among all of them.
 
 Training covers the whole corpus.  Every partition trains a copy from the
-same start, on a changing share of its positions, and Spark averages the
+same start, with each of its words as a target once, and Spark averages the
 copies by the words they saw.
 """
 
@@ -31,8 +31,8 @@ VOCABULARY = CLASS * CLASS  # the last entry stands for all other words
 OTHER, EDGE = VOCABULARY - 1, VOCABULARY
 SIDES = (-2, -1, 1, 2)
 UNITS = 16
-# One position in so many is masked while training; steps take so many positions.
-MASKED, STEP, RATE = 16, 1024, 0.3
+# Positions of a training step, and the learning rate.
+STEP, RATE = 1024, 0.3
 ROWS = 8192  # positions scored at once
 CHUNK = 1 << 14
 
@@ -100,8 +100,17 @@ def train_step(model: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray) ->
     model["of_class"] -= rate * own @ to_inner
     model["word_bias"] -= rate * own @ words
     # Rows of the embeddings are seldom touched, so their steps are not divided by the batch.
+    # Flat indices take NumPy's fast path.
+    change, unit = (np.float32(0.05 * RATE) * to_hidden).reshape(-1), np.arange(UNITS)
     for i, side in enumerate(SIDES):
-        np.subtract.at(model["near"][i], ids[at + side], np.float32(0.05 * RATE) * to_hidden)
+        np.subtract.at(model["near"][i].reshape(-1), (ids[at + side][:, None] * UNITS + unit).reshape(-1), change)
+
+
+def training_steps(ids: np.ndarray, seed: int) -> Iterator[np.ndarray]:
+    """The positions of all words, each once, in shuffled steps."""
+    at = np.random.RandomState(seed).permutation(np.flatnonzero(ids != EDGE))
+    for i in range(0, len(at), STEP):
+        yield at[i:i + STEP]
 
 
 def numbered(texts: pa.Array, index: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +147,10 @@ def train_model(docs: DataFrame, text: str = "text") -> tuple[dict[bytes, int],
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 ids, _ = numbered(batch.column(0).slice(i, 1000), index)
-                at = np.flatnonzero(ids != EDGE)
-                seen += len(at)
-                at = at[turn % MASKED::MASKED]
                 turn += 1
-                at = np.random.RandomState(turn).permutation(at)
-                for k in range(0, len(at), STEP):
-                    train_step(model, ids, at[k:k + STEP])
+                for at in training_steps(ids, turn):
+                    seen += len(at)
+                    train_step(model, ids, at)
         if seen:
             flat = np.concatenate([model[k].reshape(-1) for k in SHAPES])
             held = [flat[i:i + CHUNK].tobytes() for i in range(0, len(flat), CHUNK)]

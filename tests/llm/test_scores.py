@@ -117,6 +117,14 @@ def test_pseudo_likelihood_prefers_real_order(spark):
     assert np.exp(language_model.log_probabilities(model, probe, places)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_every_word_is_a_training_target():
+    edge = language_model.EDGE
+    ids = np.array([edge, edge, *range(3000), edge, edge, 5, edge, edge])
+    steps = list(language_model.training_steps(ids, 1))
+    assert max(map(len, steps)) <= language_model.STEP
+    assert sorted(np.concatenate(steps)) == np.flatnonzero(ids != edge).tolist()
+
+
 def test_pseudo_likelihood_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (None, "a b a", 1), (2, "a " * 9000, 1)],
                                  "doc_id long, text string, n_words int")
