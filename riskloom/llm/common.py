@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +12,26 @@ from pyspark.sql.window import Window
 
 from riskloom.session import new_run_location
 
+# Rows that Python workers get at once take about so much memory.
+BATCH_SIZE = "8m"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_batches(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+               schema: str) -> DataFrame:
+    """``mapInArrow`` with batches limited by bytes, so that long texts don't fill a worker.
+
+    A limit that the session already sets is kept.
+    """
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if df.sparkSession.conf.get(size, None) is None:
+        df.sparkSession.conf.set(size, BATCH_SIZE)
+    return df.mapInArrow(function, schema)
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and read it back.
 

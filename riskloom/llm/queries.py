@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (compression_rules, decontamination, language_id, language_model, near_duplicates,
+from riskloom.llm import (compression_rules, decontamination, language_id, language_model, lexical_search, near_duplicates,
                           packing, repeated_passages, sharding, toxicity)
 from riskloom.llm.common import read_table
 
@@ -67,3 +67,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def page_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every page, with the text model fitted on labelled documents."""
     return language_id.page_languages(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -100,3 +101,30 @@ def jump_hash(key, shards):
         key = (key * 2862933555777941757 + 1) & (2**64 - 1)
         jump = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
     return shard
+
+
+SEARCH_TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def ranked_documents(rows, items, top=10):
+    """[(item, rank, key, score)]: every item against every document, one term at a time."""
+    texts = [(key, Counter(SEARCH_TERM.findall((text or "").translate(LOWER)))) for key, text in rows]
+    n_docs = sum(1 for _, terms in texts if terms)
+    all_terms = sum(sum(terms.values()) for _, terms in texts)
+    holders = Counter(t for _, terms in texts for t in terms)
+    asked = defaultdict(set)
+    for item, text in items:
+        asked[item] |= set(SEARCH_TERM.findall((text or "").translate(LOWER)))
+    out = []
+    for item, terms in asked.items():
+        scores = []
+        for key, held in texts:
+            if held:
+                m = 100 - 90 + 90 * sum(held.values()) * n_docs // all_terms
+                score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders[t] + 1)))
+                            * (1_000_000_000 * held[t] // (1000 * held[t] + 8 * m)) for t in terms if t in held)
+                if score > 0:
+                    scores.append((-score, key is None, key))
+        out += [(item, i, key, -score) for i, (score, _, key) in enumerate(sorted(scores, key=lambda x: (
+            x[0], x[1], x[2] or 0))[:top], 1)]
+    return sorted(out, key=str)
