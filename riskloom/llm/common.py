@@ -95,3 +95,24 @@ def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             last = values[begin]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def complete_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of whole runs of ``key``, many at a time, from batches sorted by it.
+
+    Holds one batch and the run that it breaks off in.
+    """
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(key).to_numpy()
+        cut = int(np.searchsorted(values, values[-1]))
+        if cut or held and last != values[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held = []
+        held.append(batch.slice(cut))
+        last = values[-1]
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (compression_rules, decontamination, language_id, language_model, lexical_search, near_duplicates,
-                          packing, repeated_passages, sharding, toxicity)
+from riskloom.llm import (compression_rules, decontamination, language_id, language_model, lexical_search,
+                          near_duplicates, packing, repeated_passages, sharding, token_alignment, toxicity,
+                          vector_duplicates)
 from riskloom.llm.common import read_table
 
 
@@ -72,3 +73,13 @@ def page_language(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates every embedding has, and its group."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    return token_alignment.alignment_digest(read_table(spark, folder, "documents"))

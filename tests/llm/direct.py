@@ -128,3 +128,51 @@ def ranked_documents(rows, items, top=10):
         out += [(item, i, key, -score) for i, (score, _, key) in enumerate(sorted(scores, key=lambda x: (
             x[0], x[1], x[2] or 0))[:top], 1)]
     return sorted(out, key=str)
+
+
+def aligned_tokens(rows, folder):
+    """{key: digest columns}, from every token's byte range and all pairs of overlapping ones."""
+    import sentencepiece
+    from tokenizers import Tokenizer
+
+    bytes_, pieces = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), sentencepiece.SentencePieceProcessor(
+        model_file=f"{folder}/piece_bpe_32k.model")
+    bytes_.encode_special_tokens = True
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    sign = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    documents, holders = [], Counter()
+    for key, text in rows:
+        a = bytes_.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
+        b = pieces.encode(text) if text else []
+        a_raw = [bytes(sign[c] for c in bytes_.id_to_token(i)) for i in a]
+        b_raw = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
+                 else pieces.id_to_piece(i).replace("▁", " ").encode() for i in b]
+        if not text or b"".join(a_raw) != (" " + text).encode() or b"".join(b_raw) != (" " + text).encode():
+            documents.append((key, [], [], [], []))
+            continue
+        links, groups, i, j, a_end, b_end, group = [], [], 0, 0, len(a_raw[0]), len(b_raw[0]), ([a[0]], [b[0]])
+        while True:
+            links.append((a[i], b[j]))
+            if a_end == b_end:
+                groups.append(group)
+                i, j, group = i + 1, j + 1, ([], [])
+                if i == len(a):
+                    break
+                a_end, b_end, group = a_end + len(a_raw[i]), b_end + len(b_raw[j]), ([a[i]], [b[j]])
+            elif a_end < b_end:
+                i += 1
+                a_end += len(a_raw[i])
+                group[0].append(a[i])
+            else:
+                j += 1
+                b_end += len(b_raw[j])
+                group[1].append(b[j])
+        holders.update(set(links))
+        documents.append((key, a, b, links, groups))
+    highest = Counter()
+    for (x, _), n in holders.items():
+        highest[x] = max(highest[x], n)
+    return sorted(((key, len(a), len(b), len(groups), len(links), sum(holders[x] == highest[x[0]] for x in links),
+                    sum(holders[x] for x in links), hashlib.sha256(";".join(
+                        ",".join(map(str, g)) + "|" + ",".join(map(str, h)) for g, h in groups).encode()).hexdigest()
+                    if groups else "") for key, a, b, links, groups in documents), key=str)
