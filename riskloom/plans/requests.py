@@ -1,9 +1,8 @@
 """Batch jobs over the scoring service's request and response logs.
 
-Requests can be delivered more than once; a request is identified by its
-``request_id`` and all deliveries carry the same payload, send time and
-source, so "each request once" is a grouped aggregation (combined
-map-side) keeping the earliest arrival.  Payload decoding and scoring are
+Requests can be delivered more than once, and deliveries may differ; a
+request is identified by its ``request_id``, and its earliest delivery
+counts.  That is a grouped aggregation, combined map-side.  Payload decoding and scoring are
 row-local expressions (see ``riskloom.sources.messages``), shared with the
 streaming jobs.
 """
@@ -23,21 +22,34 @@ from riskloom.sources.messages import (encode_request_sql, feature_value_sql, la
 from riskloom.sources.tables import read_client_features, read_table
 
 
-def first_deliveries(requests: DataFrame) -> DataFrame:
-    """One row per request_id: its earliest arrival and its payload, send time and source.
+def _arrival() -> Column:
+    """What deliveries of a request are ordered by; the first one counts."""
+    return F.struct("received_at", "sent_at", "payload", "source")
 
-    Copies arriving at the same instant are ordered by payload text.
-    """
-    first = F.struct("received_at", "payload", "sent_at", "source")
+
+def earliest_delivery(rows: DataFrame) -> DataFrame:
+    """The row of each request's earliest delivery (ties: earliest sent, then smallest payload)."""
+    others = [c for c in rows.columns if c != "request_id"]
+    return rows.groupBy("request_id").agg(F.min_by(F.struct(*others), _arrival()).alias("first")).select(
+        "request_id", "first.*")
+
+
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """``earliest_delivery`` of each request, with the number of its deliveries and the last arrival."""
     return (requests.groupBy("request_id")
-            .agg(F.min(first).alias("r"),
+            .agg(F.min(_arrival()).alias("r"),
                  F.count(F.lit(1)).alias("deliveries"),
                  F.max("received_at").alias("last_received_at"))
             .select("request_id", "r.*", "deliveries", "last_received_at"))
 
 
 def with_members(requests: DataFrame) -> DataFrame:
-    """Add ``members`` (decoded payload, NULL when malformed) and ``labels``."""
+    """Add ``members`` (decoded payload, NULL when malformed) and ``labels``.
+
+    Of members with equal names the last counts, as usual for JSON; Spark
+    takes such a payload for malformed unless the session allows it.
+    """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return requests.withColumn("members", payload_members("payload")) \
         .withColumn("labels", payload_labels("members"))
 
@@ -295,7 +307,7 @@ _JSON_NUMBER_TYPES = "('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')"
 
 DECODE_SCORE_REQUESTS_SQL = f"""
 WITH f AS (SELECT request_id, min(received_at) AS received_at,
-                  arg_min(payload, received_at) AS payload
+                  arg_min(payload, (received_at, sent_at, payload)) AS payload
            FROM score_requests GROUP BY request_id),
 valid AS (SELECT * FROM f WHERE json_valid(payload)),
 good AS (
@@ -341,7 +353,7 @@ SELECT request_id, responded_at, status, NULL, NULL, NULL, NULL, body FROM r WHE
 """
 
 VALIDATE_SCORE_REQUESTS_SQL = f"""
-WITH f AS (SELECT request_id, arg_min(payload, received_at) AS payload
+WITH f AS (SELECT request_id, arg_min(payload, (received_at, sent_at, payload)) AS payload
            FROM score_requests GROUP BY request_id),
 v AS (SELECT request_id, payload FROM f WHERE json_valid(payload)),
 shape AS (
@@ -390,8 +402,9 @@ FROM j
 REQUEST_SCORING_CTES_SQL = f"""
 WITH RECURSIVE
 nodes AS (SELECT DISTINCT * FROM model_nodes),
-f AS (SELECT request_id, min(received_at) AS received_at, arg_min(payload, received_at) AS payload,
-             arg_min(sent_at, received_at) AS sent_at, arg_min(source, received_at) AS source
+f AS (SELECT request_id, min(received_at) AS received_at, arg_min(payload, (received_at, sent_at, payload)) AS payload,
+             arg_min(sent_at, (received_at, sent_at)) AS sent_at,
+             arg_min(source, (received_at, sent_at, payload, source)) AS source
       FROM score_requests GROUP BY request_id),
 valid AS (SELECT * FROM f WHERE json_valid(payload)),
 good AS (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.plans import requests
 from riskloom.plans.requests import first_deliveries, with_members
 from riskloom.streaming import jobs
+from riskloom.streaming.merged import MergedTable
 from tests.helpers import assert_same_rows
 
 
@@ -215,14 +216,15 @@ def test_damaged_state_is_an_error(spark, sf0001):
     from riskloom.plans import features
 
     work = tempfile.mkdtemp(prefix="riskloom-damaged-")
-    for name in ("scores/batch=0", "vocabulary"):
+    for name in ("scores/level=0/batch=0", "vocabulary"):
         os.makedirs(f"{work}/{name}")
         with open(f"{work}/{name}/part-0.parquet", "w") as f:
             f.write("not a table, made up for this test")
+    table = MergedTable(f"{work}/scores", "request_id long", lambda rows: rows)
     with pytest.raises(Exception):
-        jobs.read_batches(spark, f"{work}/scores", jobs.SCORED_SCHEMA).collect()
+        table.read(spark).collect()
     with pytest.raises(Exception):
-        jobs._partition_values(spark, f"{work}/scores")
+        table.folders(spark.read.parquet(table.path))
     with pytest.raises(Exception):
         features.one_hot_categories(spark, sf0001, vocabulary_path=f"{work}/vocabulary").collect()
 
@@ -245,3 +247,99 @@ def test_vocabularies_of_any_size(spark):
     shares = encoding.category_shares(df.where("id < 50") if "id" in df.columns else df.limit(50), "k", ["c"], vocab, "P_")
     assert shares.groupBy("k").agg(F.sum("share").alias("s")).where("abs(s - 1) > 1e-9").count() == 0
     assert encoding.one_hot_long(df.limit(3), "k", ["c"], vocab).where("indicator = 1").count() == 3
+
+
+# A made-up model of one tree: AMT_CREDIT up to 0.5 gives a margin of -2, more gives 3, a missing value 3.
+STUMP = [(0, 0, "AMT_CREDIT", 0.5, 1, 2, False, None, 10.0), (0, 1, None, None, None, None, None, -2.0, 5.0),
+         (0, 2, None, None, None, None, None, 3.0, 5.0)]
+LOW, HIGH = 1 / (1 + 2.718281828459045 ** 2), 1 / (1 + 2.718281828459045 ** -3)
+
+
+def _log_rows():
+    """Made-up deliveries in three files; what counts for a request often comes in the last one."""
+    import datetime as dt
+
+    def at(day, hour):
+        return dt.datetime(2026, 9, day, hour, tzinfo=dt.timezone.utc)
+
+    low, high = '{"AMT_CREDIT": {"7": 0.1}}', '{"AMT_CREDIT": {"7": 0.9}}'
+    return [
+        [(1, at(1, 1), at(1, 9), "a", high), (2, at(1, 1), at(1, 9), "a", high), (3, at(1, 1), at(1, 9), "a", high),
+         (4, at(1, 1), at(1, 9), "a", low), (5, at(2, 1), at(2, 9), "a", '{"AMT_CREDIT": {"7": 0.1'),
+         (6, at(1, 1), at(1, 2), "a", '{"AMT_CREDIT": {"8": 0.1}, "AMT_CREDIT": {"7": 0.9, "7": 0.2}}')],
+        [(1, at(1, 1), at(1, 10), "a", low), (3, at(1, 1), at(1, 9), "a", low)],
+        [(1, at(1, 1), at(1, 8), "a", low),           # arrived before, with another payload
+         (2, at(3, 1), at(1, 8), "b", low),           # arrived before, sent on another day
+         (4, at(1, 1), at(1, 8), "a", "{}"),          # arrived before, without rows
+         (5, at(2, 1), at(2, 8), "a", high)],         # arrived before, well formed
+    ], {1: ("7", LOW, at(1, 8)), 2: ("7", LOW, at(1, 8)), 3: ("7", LOW, at(1, 9)), 5: ("7", HIGH, at(2, 8)),
+        6: ("7", LOW, at(1, 2))}
+
+
+@pytest.fixture(scope="module")
+def corrected_log(spark):
+    """Folders with the log as one file, and as files that arrive one by one."""
+    from riskloom.sources.tables import SCHEMAS
+
+    files, want = _log_rows()
+    work = tempfile.mkdtemp(prefix="riskloom-corrected-")
+    schema = SCHEMAS["score_requests"]
+    spark.createDataFrame([r for f in files for r in f], schema).write.parquet(f"{work}/whole/score_requests.parquet")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{work}/staged/{i}")
+    for folder in ("whole", "landing"):
+        spark.createDataFrame(STUMP, SCHEMAS["model_nodes"]).write.parquet(f"{work}/{folder}/model_nodes.parquet")
+
+    def run(job, name, **options):
+        """The job's result after each file has come and the stream has stopped in between."""
+        landing = f"{work}/{name}"
+        shutil.copytree(f"{work}/landing", landing)
+        for i in range(len(files)):
+            part = next(x for x in os.listdir(f"{work}/staged/{i}") if x.endswith(".parquet"))
+            shutil.copy(f"{work}/staged/{i}/{part}", f"{landing}/score_requests_{i}.parquet")
+            found = job(spark, landing, f"{work}/{name}-state/ckpt", f"{work}/{name}-state/out", **options)
+        return found
+
+    return f"{work}/whole", run, want
+
+
+def _exact(rows):
+    return {r.request_id: (r.row_label, pytest.approx(r.proba_classe_1), r.received_at.astimezone()) for r in rows}
+
+
+def test_the_earliest_delivery_counts_even_if_it_comes_last(spark, corrected_log):
+    whole, run, want = corrected_log
+    want = {k: (label, p, at.astimezone()) for k, (label, p, at) in want.items()}
+    batch = requests.scored_requests(spark, whole).collect()
+    streamed = run(jobs.score_request_stream, "scores").collect()
+    assert len(batch) == len(streamed) == len(want)
+    assert _exact(batch) == want
+    assert _exact(streamed) == want
+
+
+def test_corrections_reach_monitors_and_client_scores(spark, corrected_log):
+    _, run, _ = corrected_log
+    days = {r.day.day: (r.scored_rows, r.requests, r.high_risk) for r in run(jobs.daily_score_monitor, "days").collect()}
+    assert days == {1: (3, 3, 0), 2: (1, 1, 1), 3: (1, 1, 0)}
+    clients = run(jobs.upsert_latest_client_scores, "clients", compact_every=2).collect()
+    assert [(r.SK_ID_CURR, r.request_id, r.y_pred, r.n_requests) for r in clients] == [(7, 2, 0.0, 5)]
+
+
+def test_repeated_names_in_payloads(spark, corrected_log):
+    """Of equal names the last counts, for members and for labels inside them."""
+    rows = requests.decode_score_requests(spark, corrected_log[0]).where("request_id = 6").collect()
+    assert [(r.feature, r.row_label, r.value) for r in rows] == [("AMT_CREDIT", "7", 0.2)]
+
+
+def test_merged_folders_hold_every_batch_once(spark):
+    work = tempfile.mkdtemp(prefix="riskloom-merged-")
+    work = f"{work}/table"
+    table = MergedTable(work, "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), every=3)
+    assert table.read(spark).count() == 0
+    for batch in range(13):
+        rows = spark.range(2).selectExpr("id AS k", f"{batch}L AS n")
+        table.add(rows, batch)
+        if batch in (4, 8):
+            table.add(rows, batch)  # replayed
+        assert {(r.k, r.n) for r in table.read(spark).collect()} == {(k, sum(range(batch + 1))) for k in (0, 1)}
+    assert table.folders(spark.read.parquet(work)) == [(0, 12), (1, 11), (2, 8)]
