@@ -1,8 +1,10 @@
 """Categorical encodings: binary codes, one-hot indicators, per-client shares.
 
 A vocabulary is a table of the distinct non-null values of each column.  It
-may be of any size: rows meet it in a join on the column's name, so neither
-the Spark driver nor the query plan holds the values.
+may be of any size: rows meet it in a join, so neither the Spark driver nor
+the query plan holds the values.  A table has few columns, so the join's key
+is the column's name and a slice of the rows, and each slice has a copy of the
+vocabulary: no task gets all rows of a column.
 """
 
 from __future__ import annotations
@@ -51,12 +53,20 @@ def binary_code(c: Column, zero: str, one: str) -> Column:
         .otherwise(F.lit(None).cast("double"))
 
 
+def _with_values(rows: DataFrame, key: str, vocab: DataFrame) -> DataFrame:
+    """Each row of a column beside every value that the vocabulary has for it."""
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = rows.withColumn("__slice", F.pmod(F.xxhash64(col_of(key)), F.lit(slices)).cast("int"))
+    copies = vocab.withColumn("__slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return sliced.join(copies, ["column", "__slice"]).drop("__slice")
+
+
 def one_hot_long(df: DataFrame, key: str, columns: list[str], vocab: DataFrame) -> DataFrame:
     """One row per input row, column and vocabulary value with a 0/1 indicator.
 
     A NULL category gives 0.0 on every indicator of its column.
     """
-    return categories(df, key, columns).join(vocab, "column").select(
+    return _with_values(categories(df, key, columns), key, vocab).select(
         col_of(key), "column", "value", F.concat_ws("_", "column", "value").alias("feature"),
         F.coalesce((F.col("own") == F.col("value")).cast("double"), F.lit(0.0)).alias("indicator"))
 
@@ -79,7 +89,7 @@ def category_shares(df: DataFrame, key: str, columns: list[str], vocab: DataFram
     held = counts.groupBy(key, "column").agg(
         F.sum("n").alias("rows"), F.map_from_entries(F.collect_list(
             F.when(F.col("own").isNotNull(), F.struct("own", "n")))).alias("counts"))
-    return held.join(vocab, "column").select(
+    return _with_values(held, key, vocab).select(
         col_of(key), "column", "value",
         F.concat(F.lit(prefix), "column", F.lit("_"), "value", F.lit("_MEAN")).alias("feature"),
         (F.coalesce(F.try_element_at("counts", F.col("value")), F.lit(0)) / F.col("rows")).alias("share"))

@@ -131,16 +131,16 @@ def client_lookup(spark: SparkSession, source: str, ids) -> DataFrame:
 
 
 def preview_tables(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
-    """First ``n`` rows (by key, then index) of the clean, scaled and raw tables."""
-    clients, feats = _clients(spark, source)
-    ranges = fit_ranges(clients, feats)
+    """First ``n`` rows (by key, then index) of the clean, scaled and raw tables.
+
+    Only keys are shown, and scaling keeps each row's, so nothing is scaled.
+    """
+    clients = read_client_features(spark, source)
     clean = clients.select(client_key(clients).alias("SK_ID_CURR"), "index")
-    scaled = scale_columns(clients.withColumn("SK_ID_CURR", client_key(clients)), ranges, feats,
-                           ["SK_ID_CURR", "index"])
     raw = read_table(spark, source, "applications").select(
         "SK_ID_CURR", F.lit(None).cast("long").alias("index"))
     out = None
-    for name, df in (("client_features", clean), ("scaled_features", scaled),
+    for name, df in (("client_features", clean), ("scaled_features", clean),
                      ("applications", raw)):
         order = [F.col("SK_ID_CURR").asc(), F.col("index").asc()]
         top = df.select("SK_ID_CURR", "index").orderBy(*order).limit(n)

@@ -19,8 +19,8 @@ from riskloom.functions.columns import (DECISION_THRESHOLD, NON_FEATURE_COLUMNS,
 from riskloom.operators.encoding import (binary_code, category_shares, fit_vocabulary,
                                          indicator_for, one_hot_long, saved_vocabulary,
                                          string_columns)
-from riskloom.operators.scaling import fit_ranges, scale_columns
-from riskloom.plans.common import client_key, first_row_per_client, load_model
+from riskloom.operators.scaling import scale_columns
+from riskloom.plans.common import client_key, first_row_per_client, scoring_context
 from riskloom.sources.tables import SCHEMAS, read_client_features, read_table
 
 # The raw application code for "not employed" in DAYS_EMPLOYED.
@@ -361,14 +361,16 @@ def rebuilt_features(spark: SparkSession, source: str, wanted: list[str],
 
 def score_new_applications(spark: SparkSession, source: str,
                            threshold: float = DECISION_THRESHOLD,
-                           output: str | None = None) -> DataFrame:
-    """Score raw applications end to end with the clean table's scaler statistics."""
-    model = load_model(spark, source)
-    clients = read_client_features(spark, source)
-    feats = model.features
-    ranges = fit_ranges(clients, [f for f in feats if f in clients.columns])
-    raw = rebuilt_features(spark, source, feats)
-    scaled = scale_columns(raw, ranges, feats, ["SK_ID_CURR"])
+                           output: str | None = None, statistics: str | None = None) -> DataFrame:
+    """Score raw applications end to end with the clean table's scaler statistics.
+
+    ``statistics`` names saved ones, such as ``score_portfolio`` writes;
+    without it they are fitted on the clean table.
+    """
+    ctx = scoring_context(spark, source, threshold=threshold, statistics=statistics)
+    model = ctx.model
+    raw = rebuilt_features(spark, source, model.features)
+    scaled = scale_columns(raw, ctx.ranges, model.features, ["SK_ID_CURR"])
     p1 = sigmoid(model.margin_column())
     scored = scaled.select("SK_ID_CURR", p1.alias("proba_classe_1")).select(
         "SK_ID_CURR", "proba_classe_1",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskloom.plans import common, explain, portfolio, training
+from riskloom.plans import common, explain, features, portfolio, training
 from riskloom.sources.tables import read_client_features
 
 
@@ -18,9 +18,11 @@ def _refuse(*_, **__):
 
 def test_saved_statistics_are_not_fitted_again(spark, sf0001, scratch, monkeypatch):
     want = _rows(portfolio.score_portfolio(spark, sf0001, output=f"{scratch}/scored"), "index")
+    raw = _rows(features.score_new_applications(spark, sf0001), "SK_ID_CURR")
     monkeypatch.setattr(common, "fit_ranges", _refuse)
-    got = portfolio.score_portfolio(spark, sf0001, statistics=f"{scratch}/scored/scaler_statistics")
-    assert _rows(got, "index") == want
+    saved = f"{scratch}/scored/scaler_statistics"
+    assert _rows(portfolio.score_portfolio(spark, sf0001, statistics=saved), "index") == want
+    assert _rows(features.score_new_applications(spark, sf0001, statistics=saved), "SK_ID_CURR") == raw
 
 
 def test_csv_export_scores_like_parquet(spark, sf0001, scratch):
