@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import tagged, with_places
+from riskloom.llm.common import in_batches, tagged, with_places
 
 VOCABULARY = "word_bpe_49k.json"
 # Words whose token ids a worker remembers at most before it starts afresh.
@@ -41,6 +41,12 @@ _SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
+def ends_in_letter(word: bytes) -> bool:
+    """Whether the last character is a letter from the first Latin blocks."""
+    last = word[-2:].decode(errors="ignore")[-1:]
+    return last.isalpha() and last < "\u0180"
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit integers.
 
@@ -67,7 +73,7 @@ class WordTokenizer:
         """Learn words of plain lower-case letters, which are one token run each; return the others."""
         merge, others = self.tokenizer.model.tokenize, []
         for word in words:
-            if not word.isalpha():
+            if not (word.isalpha() and word.islower()):
                 text = word.decode()
                 # Letters from the first Latin blocks, lower-case and in composed form.
                 if not (text.isalpha() and text.islower() and max(text) < "\u0180"):
@@ -85,14 +91,14 @@ class WordTokenizer:
             raw = (text or "").encode("utf-8", "surrogatepass")
             split.append((raw if b"\xcc" in raw or b"<|" in raw else raw.lower()).split())
         new = self._learn_letters({w for words in split for w in words}.difference(self.known))
-        # Punctuation after letters is a token run of its own.
+        # Punctuation after a letter is a token run of its own.
         ends = [(w, w.rstrip(PUNCTUATION)) for w in new]
         parts = {x for w, core in ends if core and core != w for x in (core, w[len(core):])}
         plain = set(self._learn_letters(parts.difference(self.known)))
         self._learn([x for x in plain if not x.strip(PUNCTUATION)])
         whole = []
         for w, core in ends:
-            if core and core != w and core in self.known and core not in plain:
+            if core != w and core in self.known and ends_in_letter(core):
                 self.known[w] = self.known[core] + self.known[w[len(core):]]
             else:
                 whole.append(w)
@@ -250,7 +256,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
                      *(pa.array(c, pa.int64()) for c in columns[1:])],
                     [key, *(x.split()[0] for x in PIECES.split(", "))])
 
-    return rows.mapInArrow(cut, f"`{key}` {kind}, {PIECES}")
+    return in_batches(rows, cut, f"`{key}` {kind}, {PIECES}")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_id", text: str = "text",
@@ -289,4 +295,4 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, key: str = "do
     ranked = with_places(pieces, "length", "__place_of_length").select(
         key, *(x.split()[0] for x in PIECES.split(", ")), "__place_of_length")
     kind = ranked.schema[key].dataType.simpleString()
-    return ranked.mapInArrow(placed, f"`{key}` {kind}, {PIECES}, sequence_id long, offset long")
+    return in_batches(ranked, placed, f"`{key}` {kind}, {PIECES}, sequence_id long, offset long")

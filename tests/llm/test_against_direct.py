@@ -219,6 +219,21 @@ def fewest_bins(lengths, capacity):
     return best
 
 
+def test_token_ids_do_not_depend_on_earlier_texts():
+    """Made-up texts in several scripts, all encoded by one worker, one after the other."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    tokenizer, encoder, rng = Tokenizer.from_file(path), packing.WordTokenizer(path), random.Random(7)
+    parts = ["dogs", "dogs’", "Ends", "don't", "I'LL", "é", "Öl", "ß", "λόγος", "мир", "漢字", "ไทย", "12", "x1", "J̌", "’",
+             "”", "…", "'", "'s", "'.", ".", ",", "!?", "<|", "|>", "(", ")", "-", "$", "\U0001f600", " ", " ", " ", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000)] + ["dogs’ x", "the dogs’. End", "The end <| x"]
+    found = [x for at in range(0, len(texts), 50) for x in encoder.encode(texts[at:at + 50])]
+    want = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    wrong = [t for t, ids, x in zip(texts, found, want) if ids != np.array(x.ids, "<u4").tobytes()]
+    assert not wrong, wrong[:5]
+
+
 def test_packing_plan_is_optimal_for_few_pieces():
     rng = random.Random(8)
     for _ in range(60):

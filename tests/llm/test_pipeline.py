@@ -46,7 +46,9 @@ def test_repeated_rows_change_nothing(spark):
     assert want
     found = left(once.unionAll(once).unionAll(unnamed)).collect()
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == want
-    assert sorted(r.text for r in left(unnamed.unionAll(unnamed)).collect()) == sorted(text for _, text in want)
+    # Without keys the texts decide which near-copy stays, whatever the order of the rows.
+    assert sorted(r.text for r in left(unnamed.unionAll(unnamed).repartition(3)).collect()) == \
+        sorted(r.text for r in left(unnamed).collect())
 
 
 def test_documents_four_fifths_alike_are_near_copies(spark):
