@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.common import in_batches
+
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 LEVEL = 3
@@ -121,7 +123,7 @@ def compression_verdicts(docs: DataFrame, text: str = "text") -> DataFrame:
             arrays = [pa.array(v, k) for v, k in zip(found or [()] * len(kinds), kinds)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *arrays], [*others, *names])
 
-    return rows.mapInArrow(measure, schema)
+    return in_batches(rows, measure, schema)
 
 
 def passing(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -133,4 +135,4 @@ def passing(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array([_measures(x.as_py(), compress)[-1] for x in batch.column(text)], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return in_batches(docs, keep, docs.schema)

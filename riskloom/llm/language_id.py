@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import saved
+from riskloom.llm.common import in_batches, saved
 from riskloom.llm.url_filter import host_and_path
 
 SLOTS = 1 << 16
@@ -93,7 +93,7 @@ def page_languages(pages: DataFrame, labelled: DataFrame, key: str = "page_id",
 
     kind = rows.schema[key].dataType.simpleString()
     parts = F.split("host", r"\.")
-    read_pages = saved(rows.mapInArrow(read, f"`{key}` {kind}, host string, declared string, text array<double>").select(
+    read_pages = saved(in_batches(rows, read, f"`{key}` {kind}, host string, declared string, text array<double>").select(
         key, "host", "declared", "text", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), ".")
         .alias("domain"), F.element_at(parts, -1).alias("suffix")), "page-languages")
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import runs_of, saved
+from riskloom.llm.common import in_batches, runs_of, saved, text_key
 from riskloom.llm.components import components
 
 # Bands and slack together miss less than one pair in a million at a similarity of 0.8 or more.
@@ -239,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    signed = saved(rows.mapInArrow(_signed, SIGNED), "near-duplicates")
+    signed = saved(in_batches(rows, _signed, SIGNED), "near-duplicates")
     with_words = signed.where("id IS NOT NULL AND n_shingles > 0")
     # Equal sets are one node, named by its smallest key.  Written out, so that the join can split a large group.
     sets = saved(with_words.groupBy("set1", "set2").agg(F.min("id").alias("node")), "near-duplicates")
@@ -255,14 +255,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     small = (members.where(F.col("n") <= LARGE_BUCKET).select("band", "node")
              .join(nodes.select(F.col("id").alias("node"), "signature"), "node"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    close = (small.repartition(parts, "band").sortWithinPartitions("band")
-             .mapInArrow(_clustered(percent / 100), "a long, b long"))
+    close = in_batches(small.repartition(parts, "band").sortWithinPartitions("band"), _clustered(percent / 100),
+                       "a long, b long")
     clusters = components(saved(large.unionAll(close).distinct(), "near-duplicates"))
 
     # Full sets of clustered nodes, one row each, in blocks.
     texts = rows.join(clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id")
-    coded = saved(texts.select(F.col("id").alias("node"), "cluster", "text")
-                  .mapInArrow(_coded, "node long, cluster long, codes binary"), "near-duplicates")
+    coded = saved(in_batches(texts.select(F.col("id").alias("node"), "cluster", "text"), _coded,
+                             "node long, cluster long, codes binary"), "near-duplicates")
     counts = coded.groupBy("cluster").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.octet_length("codes")) / (8 * BLOCK_SHINGLES))).cast("int").alias("blocks"))
     blocked = (coded.join(counts, "cluster")
@@ -271,8 +271,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     met = (blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select(F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("place"),
                    "block", "node", "codes"))
-    links = (met.repartition(parts, "place").sortWithinPartitions("place", "block")
-             .mapInArrow(_verified(percent), "a long, b long"))
+    links = in_batches(met.repartition(parts, "place").sortWithinPartitions("place", "block"), _verified(percent),
+                       "a long, b long")
     joined = saved(links.unionAll(equal.select(F.col("id").alias("a"), F.col("node").alias("b")))
                    .where("a <> b").distinct(), "near-duplicates")
     found = components(joined)
@@ -286,11 +286,12 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     """``docs`` with one row of each group of near-duplicates, the one with the smallest key.
 
     Rows are told apart by a number of their own, so exactly one stays of
-    rows that repeat a key or have none.
+    rows that repeat a key or have none.  Among rows without a key their
+    texts decide, so the order of the rows doesn't matter.
     """
     rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "near-duplicates")
     groups = near_duplicate_groups(rows, "__row", text, percent).select("__row", "component_id")
-    keys = rows.select("__row", F.col(f"`{key}`").alias("__key"))
-    first = F.min(F.struct(F.col("__key").isNull().alias("none"), "__key", "__row"))
+    keys = rows.select("__row", F.col(f"`{key}`").alias("__key"), *text_key(F.col(f"`{text}`")))
+    first = F.min(F.struct(F.col("__key").isNull().alias("none"), "__key", "text_key1", "text_key2", "__row"))
     kept = groups.join(keys, "__row").groupBy("component_id").agg(first.alias("first")).select("first.__row")
     return rows.join(kept, "__row", "left_semi").drop("__row")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import runs_of, saved
+from riskloom.llm.common import in_batches, runs_of, saved
 from riskloom.llm.suffixes import repeated_starts
 
 LENGTH, GRAM = 400, 64
@@ -177,7 +177,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     whole = F.col(f"`{text}`").cast("string")
     place: list[Column] = [F.xxhash64(F.col(f"`{key}`")).alias("who"), F.xxhash64(whole).alias("text_key1")]
     texts = docs.where(F.octet_length(whole) >= length).select(*place, whole.alias("text"))
-    runs = saved(texts.mapInArrow(_runs(length), RUNS), "repeated-passages")
+    runs = saved(in_batches(texts, _runs(length), RUNS), "repeated-passages")
     # Written out, so that adaptive execution can split the join where one anchor holds many runs.
     shared = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"),
                    "repeated-passages")
@@ -189,10 +189,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     blocks = max(1, contexts.count() // BLOCK_CONTEXTS)
     wanted = contexts.join(of_anchor, "anchor").groupBy("who", "text_key1").agg(
         F.collect_list(F.struct("first", "starts", "anchor", "context1", "context2", "weight", "shares")).alias("wanted"))
-    found = saved(texts.join(wanted, ["who", "text_key1"]).select("text", "wanted")
-                  .mapInArrow(_contexts(length, blocks), CONTEXTS)
-                  .repartition(parts, "block").sortWithinPartitions("block")
-                  .mapInArrow(_repeats(length), REPEATS), "repeated-passages")
+    asked = in_batches(texts.join(wanted, ["who", "text_key1"]).select("text", "wanted"), _contexts(length, blocks), CONTEXTS)
+    found = saved(in_batches(asked.repartition(parts, "block").sortWithinPartitions("block"), _repeats(length), REPEATS),
+                  "repeated-passages")
     of_text = (maybe.join(found, ["context1", "context2"])
                .select("who", "text_key1", F.transform("repeats", lambda x: x + F.col("first")).alias("starts"))
                .groupBy("who", "text_key1").agg(F.flatten(F.collect_set("starts")).alias("repeated")))
@@ -258,4 +257,4 @@ def digest(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(
                 columns, [pa.int64()] * 3 + [pa.string()]))], [key, *names])
 
-    return found.mapInArrow(measure, f"`{key}` {found.schema[key].dataType.simpleString()}, {DIGEST}")
+    return in_batches(found, measure, f"`{key}` {found.schema[key].dataType.simpleString()}, {DIGEST}")

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.common import in_batches
+
 BUCKETS, DIMENSIONS = 1 << 17, 8
 GRAMS = (3, 4, 5)
 # Labelled texts that training takes at most for each label, and the longest text among them.
@@ -176,4 +178,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, trains: Column | None =
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found), pa.array((found >= 0.5).astype(np.int32))],
                                                  [key, "score", "predicted"])
 
-    return rows.mapInArrow(score, f"`{key}` {rows.schema[key].dataType.simpleString()}, score double, predicted int")
+    return in_batches(rows, score, f"`{key}` {rows.schema[key].dataType.simpleString()}, score double, predicted int")
