@@ -19,11 +19,11 @@ import inspect
 import sys
 
 from riskloom.plans import (clean_table, explain, features, ingest, model_quality, portfolio,
-                            requests, reversals, track_record, training)
+                            requests, reversals, scenarios, track_record, training)
 from riskloom.streaming import jobs as streaming
 
 MODULES = (portfolio, explain, clean_table, features, model_quality, training, ingest, requests,
-           streaming, reversals, track_record)
+           streaming, reversals, scenarios, track_record)
 
 
 def _is_job(name: str, fn, module) -> bool:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import finite, risk_band, utc_day
+from riskloom.functions.columns import DECISION_THRESHOLD, decision_label, finite, risk_band, utc_day
 from riskloom.operators.ranking import previous_values, running_totals
 from riskloom.plans.requests import REQUEST_SCORING_CTES_SQL, scored_requests
 from riskloom.sources.tables import read_table
@@ -90,15 +90,7 @@ def vintage_default_curves(spark: SparkSession, source: str, default_days: int =
     Only credits that are that old count.  Payment records are reduced to
     each credit's first day in default before they are joined.
     """
-    due = F.col("DAYS_INSTALMENT") + default_days
-    paid = F.col("DAYS_ENTRY_PAYMENT")
-    unpaid = read_table(spark, source, "installments").select(
-        "SK_ID_PREV", F.when((paid.isNull() | (paid >= due)) & (due <= 0), due).alias("day"))
-    month_end = F.col("MONTHS_BALANCE") * DAYS_PER_MONTH
-    overdue = read_table(spark, source, "pos_cash_balance").select(
-        "SK_ID_PREV", F.when((F.col("SK_DPD") >= default_days) & (month_end <= 0), month_end)
-        .cast("double").alias("day"))
-    first_days = unpaid.unionByName(overdue).groupBy("SK_ID_PREV").agg(F.min("day").alias("day"))
+    first_days = _default_days(spark, source, default_days)
     credits = read_table(spark, source, "previous_applications").where(
         "NAME_CONTRACT_STATUS = 'Approved' AND DAYS_DECISION <= 0").select(
         "SK_ID_PREV", F.col("NAME_CONTRACT_TYPE").alias("contract_type"), "DAYS_DECISION").distinct()
@@ -113,6 +105,107 @@ def vintage_default_curves(spark: SparkSession, source: str, default_days: int =
         .withColumn("default_rate", F.col("defaulted") / F.col("credits"))
 
 
+def decision_history(spark: SparkSession, source: str, runs: tuple[str, ...] = ("scores_previous_run", "scores_latest_run"),
+                     threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Periods in which one decision held for a client, from stored runs and scored requests.
+
+    A period starts with the first score that gives its decision and ends
+    with the next one that gives the other.  Of scores at the same instant
+    the highest counts.  Rows are ordered by client and time over all tasks,
+    so a client with very many scores is no burden to a single one.
+    """
+    scores = scored_requests(spark, source).select("SK_ID_CURR", F.col("received_at").alias("scored_at"), "proba_classe_1")
+    for run in runs:
+        scores = scores.unionByName(read_table(spark, source, run))
+    p = F.col("proba_classe_1")
+    points = scores.where(F.col("SK_ID_CURR").isNotNull() & p.isNotNull() & ~F.isnan(p)).groupBy(
+        "SK_ID_CURR", "scored_at").agg((F.max(p) >= threshold).alias("refused"))
+    changes = previous_values(points, ["SK_ID_CURR"], ["scored_at"], "refused", "before").withColumn(
+        "change", F.when(F.col("before") == F.col("refused"), 0).otherwise(1))
+    numbered = running_totals(changes, ["scored_at"], ["change"], "period_", ["SK_ID_CURR"])
+    periods = numbered.groupBy("SK_ID_CURR", F.col("period_change").alias("period")).agg(
+        F.min("scored_at").alias("valid_from"), F.first("refused").alias("refused"), F.count(F.lit(1)).alias("scores"))
+    following = periods.select("SK_ID_CURR", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return periods.join(following, ["SK_ID_CURR", "period"], "left").select(
+        "SK_ID_CURR", "valid_from", "valid_to", decision_label(F.col("refused").cast("double")).alias("decision"), "scores")
+
+
+def _default_days(spark: SparkSession, source: str, default_days: int) -> DataFrame:
+    """``SK_ID_PREV, day``: the first day in default of every credit with payment records, NULL if none."""
+    due = F.col("DAYS_INSTALMENT") + default_days
+    paid = finite(F.col("DAYS_ENTRY_PAYMENT"))
+    unpaid = read_table(spark, source, "installments").select(
+        "SK_ID_PREV", F.when((paid.isNull() | (paid >= due)) & (due <= 0), due).alias("day"))
+    month_end = F.col("MONTHS_BALANCE") * DAYS_PER_MONTH
+    overdue = read_table(spark, source, "pos_cash_balance").select(
+        "SK_ID_PREV", F.when((F.col("SK_DPD") >= default_days) & (month_end <= 0), month_end).cast("double").alias("day"))
+    return unpaid.unionByName(overdue).groupBy("SK_ID_PREV").agg(F.min("day").alias("day"))
+
+
+def earlier_credit_training_set(spark: SparkSession, source: str, default_days: int = DEFAULT_DAYS,
+                                outcome_days: int = 360) -> DataFrame:
+    """Each earlier credit as a training example: what was known on the day of the decision, and the outcome.
+
+    ``TARGET`` tells whether the credit defaulted within ``outcome_days``; it
+    is NULL where these aren't over yet.  Nothing that happened on or after
+    the day of the decision enters a feature.
+
+    A client's records change its features on certain days: an instalment
+    counts from its due day, grows later every day, and stops when it is paid.
+    These changes are summed for each day and added up in order of time,
+    so credits are never paired with records, however many a client has.
+    """
+    applications = read_table(spark, source, "previous_applications").distinct()
+    bureau = read_table(spark, source, "bureau").distinct()
+    instalments = read_table(spark, source, "installments").distinct()
+    credits = applications.where("NAME_CONTRACT_STATUS = 'Approved'").select(
+        "SK_ID_PREV", "SK_ID_CURR", F.col("DAYS_DECISION").alias("as_of"), "AMT_APPLICATION").join(
+        _default_days(spark, source, default_days), "SK_ID_PREV")
+
+    paid, due = finite(F.col("DAYS_ENTRY_PAYMENT")), F.col("DAYS_INSTALMENT")
+    none = dict.fromkeys(("prev", "refused", "bureau", "open", "instal", "running", "running_due", "late"), F.lit(0.0))
+
+    def changes(rows: DataFrame, day, **columns) -> DataFrame:
+        """What each record adds from the day after ``day`` on."""
+        return rows.select("SK_ID_CURR", day.cast("double").alias("day"), *[
+            F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in (none | columns).items()])
+
+    one, ended = F.lit(1.0), F.greatest("DAYS_ENDDATE_FACT", "DAYS_CREDIT")
+    late = instalments.where(paid.isNull() | (paid > due))
+    events = [
+        changes(applications, F.col("DAYS_DECISION"), prev=one, refused=F.col("NAME_CONTRACT_STATUS") == "Refused"),
+        changes(bureau, F.col("DAYS_CREDIT"), bureau=one, open=one),
+        changes(bureau.where("DAYS_ENDDATE_FACT IS NOT NULL"), ended, open=-one),
+        changes(instalments, due, instal=one),
+        changes(late, due, running=one, running_due=due),
+        changes(late.where(paid.isNotNull()), paid, running=-one, running_due=-due, late=paid - due)]
+    days = events[0]
+    for more in events[1:]:
+        days = days.unionByName(more)
+    days = days.groupBy("SK_ID_CURR", "day").agg(*[F.sum(c).alias(c) for c in none]).select(
+        "*", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("SK_ID_PREV"))
+    asked = changes(credits.select("SK_ID_CURR", "SK_ID_PREV", "as_of"), F.col("as_of")).select("SK_ID_CURR", "day").distinct()
+    asked = asked.select("*", *[v.alias(n) for n, v in none.items()], F.lit(0).alias("kind"),
+                         F.lit(None).cast("long").alias("SK_ID_PREV"))
+    known = running_totals(days.unionByName(asked), ["day", "kind"], list(none), "sum_", ["SK_ID_CURR"]).where(
+        "kind = 0").select("SK_ID_CURR", F.col("day").cast("long").alias("as_of"), *[f"sum_{c}" for c in none])
+
+    # The credit's own instalments don't count; each meets its own credit only.
+    delay = F.greatest(F.lit(0.0), F.least(F.coalesce(paid, F.col("as_of")), F.col("as_of")) - due)
+    own = instalments.join(credits.select("SK_ID_PREV", "SK_ID_CURR", "as_of"), ["SK_ID_PREV", "SK_ID_CURR"]).where(
+        due < F.col("as_of")).groupBy("SK_ID_PREV").agg(F.count(F.lit(1)).alias("own_n"), F.sum(delay).alias("own_late"))
+    n = F.col("sum_instal") - F.coalesce("own_n", F.lit(0))
+    days_late = (F.col("sum_late") + F.col("sum_running") * F.col("as_of") - F.col("sum_running_due")
+                 - F.coalesce("own_late", F.lit(0.0)))
+    return credits.join(known, ["SK_ID_CURR", "as_of"]).join(own, "SK_ID_PREV", "left").select(
+        "SK_ID_PREV", "SK_ID_CURR", "as_of",
+        F.when(F.col("as_of") <= -outcome_days, F.coalesce(F.col("day") <= F.col("as_of") + outcome_days, F.lit(False))
+               .cast("int")).alias("TARGET"), "AMT_APPLICATION",
+        *[F.col(f"sum_{c}").cast("long").alias(name) for c, name in (
+            ("prev", "PREV_COUNT"), ("refused", "PREV_REFUSED"), ("bureau", "BURO_COUNT"), ("open", "BURO_OPEN"))],
+        n.cast("long").alias("INSTAL_COUNT"), F.when(n > 0, days_late / n).alias("INSTAL_DPD_MEAN"))
+
+
 # ----- the same results in plain SQL -----
 # Over the tables registered as views under their own names; the tests run them in DuckDB.
 
@@ -167,3 +260,47 @@ SELECT contract_type, months, count(*) AS credits,
        count(*) FILTER (greatest(floor(after / 30), 0) <= months AND after IS NOT NULL) / count(*) AS default_rate
 FROM credits JOIN grid ON age >= 30 * months GROUP BY ALL
 """
+
+DECISION_HISTORY_SQL = REQUEST_SCORING_CTES_SQL + """,
+scores AS (SELECT SK_ID_CURR, received_at AS scored_at, proba_classe_1 AS p FROM scored
+           UNION ALL SELECT SK_ID_CURR, scored_at, proba_classe_1 FROM scores_previous_run
+           UNION ALL SELECT SK_ID_CURR, scored_at, proba_classe_1 FROM scores_latest_run),
+points AS (SELECT SK_ID_CURR, scored_at, max(p) >= 0.52 AS refused FROM scores
+           WHERE SK_ID_CURR IS NOT NULL AND p IS NOT NULL AND NOT isnan(p) GROUP BY ALL),
+changes AS (SELECT *, CASE WHEN refused = lag(refused) OVER w THEN 0 ELSE 1 END AS change FROM points
+            WINDOW w AS (PARTITION BY SK_ID_CURR ORDER BY scored_at)),
+numbered AS (SELECT *, sum(change) OVER (PARTITION BY SK_ID_CURR ORDER BY scored_at) AS period FROM changes),
+periods AS (SELECT SK_ID_CURR, period, min(scored_at) AS valid_from, any_value(refused) AS refused, count(*) AS scores
+            FROM numbered GROUP BY ALL)
+SELECT SK_ID_CURR, valid_from, lead(valid_from) OVER (PARTITION BY SK_ID_CURR ORDER BY period) AS valid_to,
+       CASE WHEN refused THEN 'Refusé' ELSE 'Accordé' END AS decision, scores
+FROM periods
+"""
+
+EARLIER_CREDIT_TRAINING_SET_SQL = """
+WITH apps AS (SELECT DISTINCT * FROM previous_applications), buro AS (SELECT DISTINCT * FROM bureau),
+inst AS (SELECT DISTINCT * REPLACE (CASE WHEN isnan(DAYS_ENTRY_PAYMENT) THEN NULL ELSE DAYS_ENTRY_PAYMENT END
+                                    AS DAYS_ENTRY_PAYMENT) FROM installments),
+days AS (
+  SELECT SK_ID_PREV, CASE WHEN DAYS_ENTRY_PAYMENT IS NULL OR DAYS_ENTRY_PAYMENT >= DAYS_INSTALMENT + 90
+                          THEN DAYS_INSTALMENT + 90 END AS day FROM inst
+  UNION ALL SELECT SK_ID_PREV, CASE WHEN SK_DPD >= 90 THEN 30 * MONTHS_BALANCE END FROM pos_cash_balance),
+firsts AS (SELECT SK_ID_PREV, min(day) FILTER (day <= 0) AS day FROM days GROUP BY ALL),
+credits AS (SELECT SK_ID_PREV, SK_ID_CURR, DAYS_DECISION AS as_of, AMT_APPLICATION, day
+            FROM apps JOIN firsts USING (SK_ID_PREV) WHERE NAME_CONTRACT_STATUS = 'Approved'),
+earlier AS (SELECT c.SK_ID_PREV, count(*) AS n, count(*) FILTER (a.NAME_CONTRACT_STATUS = 'Refused') AS refused
+            FROM credits c JOIN apps a ON a.SK_ID_CURR = c.SK_ID_CURR AND a.DAYS_DECISION < c.as_of GROUP BY ALL),
+held AS (SELECT c.SK_ID_PREV, count(*) AS n,
+                count(*) FILTER (b.DAYS_ENDDATE_FACT IS NULL OR b.DAYS_ENDDATE_FACT >= c.as_of) AS open
+         FROM credits c JOIN buro b ON b.SK_ID_CURR = c.SK_ID_CURR AND b.DAYS_CREDIT < c.as_of GROUP BY ALL),
+paid AS (SELECT c.SK_ID_PREV, count(*) AS n,
+                avg(greatest(0, least(coalesce(i.DAYS_ENTRY_PAYMENT, c.as_of), c.as_of) - i.DAYS_INSTALMENT)) AS late
+         FROM credits c JOIN inst i ON i.SK_ID_CURR = c.SK_ID_CURR AND i.SK_ID_PREV <> c.SK_ID_PREV
+                                   AND i.DAYS_INSTALMENT < c.as_of GROUP BY ALL)
+SELECT c.SK_ID_PREV, c.SK_ID_CURR, c.as_of,
+       CASE WHEN c.as_of <= -360 THEN CAST(coalesce(c.day <= c.as_of + 360, false) AS INTEGER) END AS TARGET,
+       c.AMT_APPLICATION, coalesce(e.n, 0) AS PREV_COUNT, coalesce(e.refused, 0) AS PREV_REFUSED,
+       coalesce(h.n, 0) AS BURO_COUNT, coalesce(h.open, 0) AS BURO_OPEN, coalesce(p.n, 0) AS INSTAL_COUNT,
+       p.late AS INSTAL_DPD_MEAN
+FROM credits c LEFT JOIN earlier e USING (SK_ID_PREV) LEFT JOIN held h USING (SK_ID_PREV) LEFT JOIN paid p USING (SK_ID_PREV)
+"""
