@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riskloom.llm.common import in_batches, saved
 from riskloom.llm.url_filter import host_and_path
@@ -46,13 +47,22 @@ def trigrams(raw: bytes) -> np.ndarray:
 
 
 def trigram_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-probability of each slot in each, from a bounded sample of labelled texts."""
-    usable = docs.where(F.col(lang).isNotNull() & (F.octet_length(text) <= SAMPLE_BYTES))
-    languages = sorted(r[0] for r in usable.select(lang).distinct().collect())
+    """Languages, and the log-probability of each slot in each, from a bounded sample of labelled texts.
+
+    The sample is chosen by hashes of the texts; only the chosen texts, each
+    once, come to the driver.
+    """
+    usable = docs.where(F.col(lang).isNotNull() & (F.octet_length(text) <= SAMPLE_BYTES)).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = usable.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order)).where(
+        F.col("n") <= SAMPLE).drop("n")
+    sample = usable.join(chosen, ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"]).select(
+        "lang", "text").collect()
+    languages = sorted({row.lang for row in sample})
     table = np.full((SLOTS, len(languages)), 0.1)
-    for i, language in enumerate(languages):
-        for row in usable.where(F.col(lang) == language).orderBy(F.xxhash64(text)).limit(SAMPLE).select(text).collect():
-            table[:, i] += np.bincount(trigrams(row[0].encode()), minlength=SLOTS)
+    for row in sample:
+        table[:, languages.index(row.lang)] += np.bincount(trigrams(row.text.encode()), minlength=SLOTS)
     return languages, np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
@@ -67,7 +77,8 @@ def page_languages(pages: DataFrame, labelled: DataFrame, key: str = "page_id",
     ``labelled`` holds ``text`` and ``lang``.  A page without text, markup or
     address is judged by the evidence it has, at worst by the overall prior.
     Ties go to the language that sorts first.  Without labelled texts every
-    language is NULL.
+    language is NULL.  Pages are read whole, repeated rows are pages of their
+    own, and other columns of ``pages`` play no part.
     """
     languages, table = trigram_model(labelled)
     if not languages:

@@ -19,8 +19,9 @@ from riskloom.llm.common import ascii_lower, saved
 # A block is eight 64-bit words, one bit of each set for every entry.
 WORDS = 8
 BITS_PER_ENTRY = 16
-# The filter takes 8 MB at most; longer lists only let more false positives through to the join.
-MAX_BLOCKS = 1 << 17
+# The filter takes 64 MB at most, enough for 30 million listed URLs; longer lists only let more false
+# positives through to the join.
+MAX_BLOCKS = 1 << 20
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -35,7 +36,7 @@ def _hashes(entry: Column) -> tuple[Column, Column]:
 
 
 def bloom_filter(entries: DataFrame) -> np.ndarray:
-    """The filter of column ``entry``, as blocks x words; aggregated by Spark, at most 8 MB."""
+    """The filter of column ``entry``, as blocks x words; aggregated by Spark, at most 64 MB."""
     blocks = int(np.clip(-(-entries.count() * BITS_PER_ENTRY // (64 * WORDS)), 1, MAX_BLOCKS))
     where, bits = _hashes(F.col("entry"))
     marks = F.array(*[F.struct(F.lit(i).alias("word"),
@@ -62,46 +63,41 @@ def url_verdicts(pages: DataFrame, rules: dict[str, str], listed: DataFrame, url
 
     ``rules`` maps rules such as ``example.com/en/`` to ``allow`` or
     ``block``.  A rule fits its host and all subdomains where the path starts
-    with the rule's; the longest fitting rule decides.  Without one, a URL
-    whose host and path are on the list is blocked, and any other allowed.
+    with the rule's; the longest fitting rule decides, among equally long ones
+    the first in order of text.  Without one, a URL whose host and path are on
+    the list is blocked, and any other allowed.
+
     NULL and malformed addresses have an empty host and path, fit no rule and
     are never listed.  Columns of ``pages`` with the result's names are
     replaced.
     """
-    spark = pages.sparkSession
-    split = [(rule.partition("/")[0], "/" + rule.partition("/")[2], rule, verdict) for rule, verdict in rules.items()]
-    lengths = sorted({len(path) for _, path, _, _ in split})
     list_host, list_path = host_and_path(F.col(f"`{listed_url}`"))
-    entries = saved(
-        listed.select(F.concat(F.lit("="), list_host, list_path).alias("entry"), F.lit(None).cast("string").alias("rule"),
-                      F.lit("block").alias("decision")).where("entry <> '='").distinct()
-        .unionAll(spark.createDataFrame([(host + path, rule, verdict) for host, path, rule, verdict in split],
-                                        "entry string, rule string, decision string")), "url-list")
-    table = bloom_filter(entries.select("entry"))
+    entries = saved(listed.select(F.concat(list_host, list_path).alias("entry")).where("entry <> ''").distinct(), "url-list")
+    table = bloom_filter(entries)
 
     @F.pandas_udf("boolean")
     def possible(where: pd.Series, bits: pd.Series) -> pd.Series:
         return pd.Series(may_hold(table, where.to_numpy(np.int64), bits.to_numpy(np.int64)))
 
+    def fits(rule: str) -> Column:
+        domain, _, start = rule.partition("/")
+        return ((F.col("host") == domain) | F.col("host").endswith("." + domain)) & F.col("path").startswith("/" + start)
+
+    # Rules come with the call and are few: the longest one that fits is an expression, not a join.
+    ranked = sorted(rules, key=lambda rule: (-len(rule), rule))
+    best = F.coalesce(*[F.when(fits(rule), F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("decision")))
+                        for rule in ranked], F.lit(None).cast("struct<rule: string, decision: string>"))
     host, path = host_and_path(F.col("url"))
     urls = pages.select(F.col(f"`{url}`").alias("url")).where("url IS NOT NULL").distinct().select(
         "url", host.alias("host"), path.alias("path")).where("host <> '' OR path <> ''")
-    # The address itself, and each parent domain with each length of path that a rule has.
-    parts = F.split("host", r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(parts)),
-                          lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    starts = F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]).cast("array<string>")
-    fitting = F.flatten(F.transform(domains, lambda d: F.transform(F.array_compact(starts), lambda p: F.concat(d, p))))
-    asked = urls.select("url", F.explode(F.array_union(
-        F.array(F.concat(F.lit("="), "host", "path")), fitting)).alias("entry"))
-    found = asked.where(possible(*_hashes(F.col("entry")))).join(entries, "entry")
-    decided = saved(found.groupBy("url").agg(
-        F.max_by(F.struct("rule", "decision"), F.coalesce(F.length("rule"), F.lit(-1))).alias("best"),
-        F.bool_or(F.col("rule").isNull()).alias("listed")), "url-list")
-    own_host, own_path = host_and_path(F.col(f"`{url}`"))
+    asked = urls.select("url", F.concat("host", "path").alias("entry"))
+    found = saved(asked.where(possible(*_hashes(F.col("entry")))).join(entries, "entry", "left_semi").select("url"), "url-list")
+    own_host, own_path = host_and_path(F.col("__url"))
     others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "listed")]
+    on_list = F.coalesce("__listed", F.lit(False))
     return (pages.select(*[F.col(f"`{c}`") for c in others], F.col(f"`{url}`").alias("__url"))
-            .join(decided.select(F.col("url").alias("__url"), "best", F.col("listed").alias("__listed")), "__url", "left")
-            .select(*[F.col(f"`{c}`") for c in others], own_host.alias("host"), own_path.alias("path"),
-                    F.col("best.rule").alias("rule"), F.coalesce("best.decision", F.lit("allow")).alias("verdict"),
-                    F.coalesce("__listed", F.lit(False)).alias("listed")))
+            .join(found.select(F.col("url").alias("__url"), F.lit(True).alias("__listed")), "__url", "left")
+            .select("*", own_host.alias("host"), own_path.alias("path")).select("*", best.alias("__best"))
+            .select(*[F.col(f"`{c}`") for c in others], "host", "path", F.col("__best.rule").alias("rule"),
+                    F.coalesce("__best.decision", F.when(on_list, "block").otherwise("allow")).alias("verdict"),
+                    on_list.alias("listed")))
