@@ -57,7 +57,8 @@ def trigram_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> tu
     order = Window.partitionBy("lang").orderBy("hash")
     chosen = usable.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order)).where(
         F.col("n") <= SAMPLE).drop("n")
-    sample = usable.join(chosen, ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"]).select(
+    # A few hundred hashes for each language, so the texts needn't be shuffled to meet them.
+    sample = usable.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"]).select(
         "lang", "text").collect()
     languages = sorted({row.lang for row in sample})
     table = np.full((SLOTS, len(languages)), 0.1)
