@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskloom.functions.columns import DECISION_THRESHOLD
+from riskloom.functions.columns import DECISION_THRESHOLD, col_of
+from riskloom.operators.encoding import string_columns
 from riskloom.operators.evaluation import roc_auc_from_counts, score_counts
-from riskloom.operators.ranking import positions
+from riskloom.operators.ranking import positions, running_totals
 from riskloom.plans.common import first_row_per_client, labelled_first_rows, scored_rows
 from riskloom.plans.portfolio import SCORING_CTES_SQL
-from riskloom.sources.tables import read_client_features
+from riskloom.sources.tables import read_client_features, read_table
 
 # Costs of a missed defaulter and of a wrongly refused payer, used when
 # tuning the cut-off.
@@ -133,6 +134,40 @@ def calibrate_probabilities(spark: SparkSession, source: str,
                       F.col("prediction").alias("calibrated"))
 
 
+def weak_segments(spark: SparkSession, source: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """How the model does in every group of clients that share one or two categorical attributes.
+
+    ``z`` sets the defaulters against those that calibrated probabilities
+    lead to expect: far above 0 the model underestimates the group's risk, far
+    below it overestimates it.  NULL is a value of its own.  Clients are
+    counted by group and probability before anything is ordered, and the ROC
+    AUC follows from running totals over these counts.
+    """
+    applications = read_table(spark, source, "applications")
+    names = sorted(string_columns(applications))
+    clients = calibrate_probabilities(spark, source).join(applications.select("SK_ID_CURR", *names), "SK_ID_CURR")
+    none = F.lit(None).cast("string")
+    groups = [(a, None) for a in names] + [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    members = clients.select("TARGET", F.col("proba_classe_1").alias("p"), F.col("calibrated").alias("c"), F.inline(F.array(*[
+        F.struct(F.lit(a).alias("attribute_1"), col_of(a).alias("value_1"), (F.lit(b) if b else none).alias("attribute_2"),
+                 (col_of(b) if b else none).alias("value_2")) for a, b in groups])))
+    group = ["attribute_1", "value_1", "attribute_2", "value_2"]
+    bad, paid, c = F.col("TARGET") == 1, F.col("TARGET") == 0, F.col("c")
+    counts = members.groupBy(*group, "p").agg(
+        F.count_if(bad).alias("bad"), F.count_if(paid).alias("paid"), F.sum(c).alias("expected"),
+        F.sum(c * (1 - c)).alias("variance"))
+    ordered = running_totals(counts, ["p"], ["paid"], "below_", group)
+    wins = F.sum(F.col("bad") * (F.col("below_paid") - F.col("paid") / 2))
+    z = (F.col("defaulters") - F.col("expected_defaulters")) / F.sqrt(F.col("variance"))
+    return ordered.groupBy(*group).agg(
+        F.sum(F.col("bad") + F.col("paid")).alias("clients"), F.sum("bad").alias("defaulters"),
+        F.sum("expected").alias("expected_defaulters"), F.sum("variance").alias("variance"),
+        F.sum(F.when(F.col("p") >= threshold, F.col("paid")).otherwise(0)).alias("refused_payers"),
+        F.when((F.sum("bad") > 0) & (F.sum("paid") > 0), wins / F.sum("bad") / F.sum("paid")).alias("auc")).select(
+        *group, "clients", "defaulters", "expected_defaulters",
+        F.when(F.col("variance") > 0, F.when(F.abs(z) < 1e-9, 0.0).otherwise(z)).alias("z"), "refused_payers", "auc")
+
+
 def balanced_labelled_clients(spark: SparkSession, source: str) -> DataFrame:
     """Labelled clients (first row per key, label 0 or 1) with TARGET as int."""
     clients = read_client_features(spark, source)
