@@ -1,44 +1,42 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network predicts every word from the two words on either side of it;
-a document's score is the sum of these conditional log-probabilities.
-(J. Salazar et al.: Masked Language Model Scoring.)
+A small network predicts every unit of a text from the two units on either
+side of it; a document's score is the sum of these conditional
+log-probabilities.  (J. Salazar et al.: Masked Language Model Scoring.)
+
+A unit is a frequent word, or a piece of another word: ``PIECE`` bytes where
+these are frequent, else single bytes.  So every word is predicted, however
+rare.  The number of units grows with the cube root of the corpus.
 
 The network adds one embedding for each neighbour, squashes the sum, and
-predicts the word in two steps: its class of ``CLASS`` words of similar
-frequency, then the word in the class.  Rare words share one entry, whose
-probability is divided among all of them.
+predicts the unit in two steps: its class among units of similar frequency,
+then the unit in the class.
 
 Training covers the whole corpus.  Every partition trains a copy from the
-same start, with each of its words as a target once, and Spark averages the
-copies by the words they saw.
+same start, with each of its units as a target once, and Spark averages the
+copies by the units they saw.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import ascii_lower
+from riskloom.llm.common import ascii_lower, in_batches
 
-CLASS = 64
-VOCABULARY = CLASS * CLASS  # the last entry stands for all other words
-OTHER, EDGE = VOCABULARY - 1, VOCABULARY
-SIDES = (-2, -1, 1, 2)
-UNITS = 16
-# Positions of a training step, and the learning rate.
-STEP, RATE = 1024, 0.3
-ROWS = 8192  # positions scored at once
+PIECE = 3
+SIDES = np.array([-2, -1, 1, 2])
+WIDTH = 16  # hidden units
+RATE = 0.1
+ROWS, BLOCK = 32768, 2048  # positions scored, and compared with all classes, at once
+TEXTS = 500  # texts encoded at once
+REMEMBERED_WORDS = 300_000
 CHUNK = 1 << 14
 
-SHAPES = {"near": (len(SIDES), VOCABULARY + 1, UNITS), "to_class": (UNITS, CLASS), "class_bias": (CLASS,),
-          "of_class": (CLASS, UNITS), "to_word": (UNITS, CLASS), "word_bias": (CLASS, CLASS)}
-
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n`` over all texts; words are lower-cased and parted by white space."""
@@ -46,113 +44,203 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(words.alias("word")).where("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def start(counts: list[int], others: int, seed: int = 1) -> dict[str, np.ndarray]:
-    """Untrained parameters that predict each word by its frequency."""
-    rng = np.random.RandomState(seed)
-    model = {k: rng.normal(0, 0.05, shape).astype(np.float32) for k, shape in SHAPES.items()}
-    n = np.full(VOCABULARY, 0.5)
-    n[:len(counts)] += counts
-    n[OTHER] += others
-    n = n.reshape(CLASS, CLASS)
-    model["class_bias"] = np.log(n.sum(axis=1) / n.sum()).astype(np.float32)
-    model["word_bias"] = np.log(n / n.sum(axis=1, keepdims=True)).astype(np.float32)
-    return model
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
-
-
-def _predict(model: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray):
-    """Hidden units, class, and the probabilities of all classes and of all words in the class."""
-    hidden = np.tanh(sum(model["near"][i][ids[at + side]] for i, side in enumerate(SIDES)))
-    group = ids[at] // CLASS
-    classes = _softmax(hidden @ model["to_class"] + model["class_bias"])
-    inner = hidden + model["of_class"][group]
-    return hidden, group, inner, classes, _softmax(inner @ model["to_word"] + model["word_bias"][group])
-
-
-def log_probabilities(model: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Of the words at the given positions, each from its neighbours on both sides."""
-    out = np.empty(len(at))
-    for i in range(0, len(at), ROWS):
-        part = at[i:i + ROWS]
-        _, group, _, classes, words = _predict(model, ids, part)
-        row = np.arange(len(part))
-        out[i:i + ROWS] = np.log(classes[row, group]) + np.log(words[row, ids[part] % CLASS])
-    return out
-
-
-def train_step(model: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray) -> None:
-    """One step of gradient descent on the positions' summed log-probability."""
-    hidden, group, inner, classes, words = _predict(model, ids, at)
-    row = np.arange(len(at))
-    classes[row, group] -= 1
-    words[row, ids[at] % CLASS] -= 1
-    to_inner = words @ model["to_word"].T
-    to_hidden = (classes @ model["to_class"].T + to_inner) * (1 - hidden**2)
-    rate = RATE / len(at)
-    model["to_class"] -= rate * hidden.T @ classes
-    model["class_bias"] -= rate * classes.sum(axis=0)
-    model["to_word"] -= rate * inner.T @ words
-    own = (group == np.arange(CLASS)[:, None]).astype(np.float32)
-    model["of_class"] -= rate * own @ to_inner
-    model["word_bias"] -= rate * own @ words
-    # Rows of the embeddings are seldom touched, so their steps are not divided by the batch.
-    # Flat indices take NumPy's fast path.
-    change, unit = (np.float32(0.05 * RATE) * to_hidden).reshape(-1), np.arange(UNITS)
-    for i, side in enumerate(SIDES):
-        np.subtract.at(model["near"][i].reshape(-1), (ids[at + side][:, None] * UNITS + unit).reshape(-1), change)
-
-
-def training_steps(ids: np.ndarray, seed: int) -> Iterator[np.ndarray]:
-    """The positions of all words, each once, in shuffled steps."""
-    at = np.random.RandomState(seed).permutation(np.flatnonzero(ids != EDGE))
-    for i in range(0, len(at), STEP):
-        yield at[i:i + STEP]
-
-
-def numbered(texts: pa.Array, index: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Word ids of all texts with two edges around each, and the number of words of each."""
-    edge, parts, lengths = np.full(2, EDGE), [np.full(2, EDGE)], []
-    for text in texts:
-        words = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
-        parts += [np.fromiter(map(index.get, words, repeat(OTHER)), np.int64, len(words)), edge]
-        lengths.append(len(words))
-    return np.concatenate(parts), np.array(lengths, np.int64)
-
-
-def train_model(docs: DataFrame, text: str = "text") -> tuple[dict[bytes, int], dict[str, np.ndarray], float]:
-    """Vocabulary, parameters, and the log of the number of words that share the last entry."""
+def most_frequent(counts: DataFrame, name: str, size: int) -> DataFrame:
+    """The ``size`` rows of the greatest ``n``, ties by ``name``.
+
+    The count that they reach down to is found first, so that partitions send
+    few other rows to be sorted.  N words have at most about sqrt(2 N)
+    different counts.
+    """
+    least, held = 1, 0
+    for r in sorted(counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).collect(), reverse=True):
+        least, held = r.n, held + r.rows
+        if held >= size:
+            break
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), name).limit(size)
+
+
+def vocabulary(docs: DataFrame, text: str = "text") -> list[tuple[bytes, bool, int]]:
+    """Units by falling frequency: bytes, whether they are a whole word, and how often they occur."""
     counts = word_counts(docs, text).persist()
     try:
-        # The count that the vocabulary reaches down to, so that partitions send few other words to be sorted.
-        # N words have at most about sqrt(2 N) different counts.
-        least, held = 1, 0
-        for r in sorted(counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
-            least, held = r.n, held + r.words
-            if held >= OTHER:
-                break
-        top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(OTHER).collect()
-        kinds, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+        total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        half = 256 + round(8 * total ** (1 / 3))
+        words = most_frequent(counts, "word", half).collect()
+        known = docs.sparkSession.createDataFrame([(r.word,) for r in words], "word string")
+        parts = F.expr(f"transform(sequence(1, octet_length(word), {PIECE}), "
+                       f"i -> substring(cast(word AS binary), i, {PIECE}))")
+        pieces = counts.join(F.broadcast(known), "word", "left_anti").select(F.explode(parts).alias("piece"), "n")
+        pieces = pieces.groupBy("piece").agg(F.sum("n").alias("n")).persist()
+        try:
+            found = {bytes(r.piece): r.n for r in most_frequent(pieces, "piece", half).collect()}
+        finally:
+            pieces.unpersist()
     finally:
         counts.unpersist()
-    index = {r.word.encode(): i for i, r in enumerate(top)}
-    first = start([r.n for r in top], total - sum(r.n for r in top))
+    found = {bytes([i]): 0 for i in range(256)} | found
+    units = [(r.word.encode(), True, r.n) for r in words] + [(piece, False, n) for piece, n in found.items()]
+    return sorted(units, key=lambda unit: (-unit[2], unit))
+
+
+class Pieces(dict):
+    """Codes of pieces; one that is no unit is spelled in bytes."""
+
+    def __missing__(self, piece: bytes) -> bytes:
+        code = b"".join([self[piece[i:i + 1]] for i in range(len(piece))])
+        if len(self) < REMEMBERED_WORDS:
+            self[piece] = code
+        return code
+
+
+class Speller(dict):
+    """Codes of words: their units' numbers as 32-bit integers.  Words that were split are remembered."""
+
+    def __init__(self, units: list[tuple[bytes, bool, int]]):
+        coded = [(unit, whole, np.int32(i).tobytes()) for i, (unit, whole, _) in enumerate(units)]
+        self.words = {unit: code for unit, whole, code in coded if whole}
+        self.pieces = Pieces((unit, code) for unit, whole, code in coded if not whole)
+        self.edge = np.int32(len(units)).tobytes() * 2
+        super().__init__(self.words)
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+            self.update(self.words)
+        pieces = self.pieces
+        self[word] = code = b"".join([pieces[word[i:i + PIECE]] for i in range(0, len(word), PIECE)])
+        return code
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Units of all texts with two edges around each, and the numbers of units and of words of each text."""
+        parts, n_units, n_words = [self.edge], [], []
+        for text in texts:
+            words = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
+            code = b"".join(map(self.__getitem__, words))
+            parts += [code, self.edge]
+            n_units.append(len(code) // 4)
+            n_words.append(len(words))
+        return np.frombuffer(b"".join(parts), np.int32), np.array(n_units, np.int64), np.array(n_words, np.int64)
+
+
+class Network:
+    """Predicts units from their neighbours.
+
+    ``near`` holds an embedding of every unit for each side, ``to_class`` and
+    ``to_unit`` the weights of each class and each unit, ending in a bias.
+    Units are numbered by falling frequency, and the first classes are the
+    smallest, so most predictions compare few units.
+    """
+
+    NAMES = ("near", "to_class", "to_unit")
+
+    def __init__(self, counts: list[int], seed: int = 1):
+        """Untrained: predicts each unit by its frequency."""
+        self.edge = len(counts)
+        size = int(np.ceil(np.sqrt(self.edge) / 1.5))
+        self.starts = np.unique(np.ceil(self.edge * (np.arange(size + 1) / size)**2).astype(np.int64))
+        sizes = np.diff(self.starts)
+        rng = np.random.RandomState(seed)
+        n = np.array(counts) + 0.5
+        by_class = np.add.reduceat(n, self.starts[:-1])
+        self.near = rng.normal(0, 0.1, (len(SIDES) * (self.edge + 1), WIDTH)).astype(np.float32)
+        self.to_class = rng.normal(0, 0.1, (len(sizes), WIDTH + 1)).astype(np.float32)
+        self.to_unit = rng.normal(0, 0.1, (self.edge, WIDTH + 1)).astype(np.float32)
+        self.to_class[:, -1] = np.log(by_class / n.sum())
+        self.to_unit[:, -1] = np.log(n / np.repeat(by_class, sizes))
+
+    def _hidden(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``near`` for all neighbours, and the hidden units with a constant one."""
+        rows = ids[at + SIDES[:, None]] + (np.arange(len(SIDES)) * (self.edge + 1))[:, None]
+        hidden = np.ones((len(at), WIDTH + 1), np.float32)
+        np.tanh(sum(np.take(self.near, side, axis=0, mode="clip") for side in rows), out=hidden[:, :WIDTH])
+        return rows, hidden
+
+    def _parts(self, units: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
+        """Slices of the sorted units: first of all units with their classes, then of each class with its units.
+
+        Each comes with the rows of its weights and the place of the right answer among them.
+        """
+        edges = np.searchsorted(units, self.starts)
+        group = np.repeat(np.arange(len(self.starts) - 1), np.diff(edges))
+        for i in range(0, len(units), BLOCK):
+            yield "to_class", slice(i, i + BLOCK), slice(None), group[i:i + BLOCK]
+        bounds, edges = self.starts.tolist(), edges.tolist()
+        for low, high, begin, end in zip(bounds, bounds[1:], edges, edges[1:]):
+            if begin < end:
+                yield "to_unit", slice(begin, end), slice(low, high), units[begin:end] - low
+
+    def log_probabilities(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Of the units at the given positions, each from its neighbours on both sides."""
+        out = np.empty(len(at))
+        for i in range(0, len(at), ROWS):
+            part = at[i:i + ROWS]
+            order = _sorted_order(ids[part])
+            part = part[order]
+            hidden, found = self._hidden(ids, part)[1], np.zeros(len(part), np.float32)
+            for name, where, rows, right in self._parts(ids[part]):
+                scores = hidden[where] @ getattr(self, name)[rows].T
+                found[where] += scores[np.arange(len(right)), right]
+                found[where] -= np.log(_sums(np.exp(scores, out=scores)))
+            out[i + order] = found
+        return out
+
+    def train(self, ids: np.ndarray, seed: int, squares: dict[str, np.ndarray]) -> int:
+        """Take every unit as a target once, in shuffled steps; ``squares`` keeps the sums that Adagrad needs."""
+        targets = np.random.RandomState(seed).permutation(np.flatnonzero(ids != self.edge))
+        step = 4 * self.edge  # so that updating all weights costs the same for each position
+        for i in range(0, len(targets), step):
+            at = targets[i:i + step]
+            for name, slope in self.slopes(ids, at[_sorted_order(ids[at])]).items():
+                squares[name] += slope * slope
+                slope /= np.sqrt(squares[name])
+                slope *= RATE
+                weights = getattr(self, name)
+                weights -= slope
+        return len(targets)
+
+    def slopes(self, ids: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+        """Slopes of the negative summed log-probability at positions sorted by their unit."""
+        neighbours, hidden = self._hidden(ids, at)
+        found = {name: np.zeros_like(getattr(self, name)) for name in self.NAMES}
+        back = np.zeros((len(at), WIDTH), np.float32)
+        for name, where, rows, right in self._parts(ids[at]):
+            weights, inputs = getattr(self, name)[rows], hidden[where]
+            odds = inputs @ weights.T
+            total = _sums(np.exp(odds, out=odds))[:, None]
+            odds[np.arange(len(right)), right] -= total[:, 0]
+            back[where] += (odds @ weights)[:, :WIDTH] / total
+            found[name][rows] += odds.T @ (inputs / total)
+        back *= 1 - hidden[:, :WIDTH]**2
+        # Two neighbouring numbers are added at once, as one complex number.
+        near, pairs = found["near"].view(np.complex64).reshape(-1), back.view(np.complex64).reshape(-1)
+        for side in neighbours:
+            np.add.at(near, (side[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)).reshape(-1), pairs)
+        return found
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    return x @ np.ones(x.shape[1], np.float32)
+
+
+def _sorted_order(units: np.ndarray) -> np.ndarray:
+    """NumPy sorts 16-bit numbers several times as fast."""
+    return np.argsort(units.astype(np.uint16) if len(units) and units.max() < 1 << 16 else units, kind="stable")
+
+
+def train_model(docs: DataFrame, text: str = "text") -> tuple[list[tuple[bytes, bool, int]], Network]:
+    """The units and the trained network."""
+    units = vocabulary(docs, text)
+    network = Network([n for *_, n in units])
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = {k: v.copy() for k, v in first.items()}
-        seen, turn = 0, 0
+        speller, seen, turn = Speller(units), 0, 0
+        squares = {k: np.ones_like(getattr(network, k)) for k in Network.NAMES}
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                ids, _ = numbered(batch.column(0).slice(i, 1000), index)
+            for i in range(0, batch.num_rows, TEXTS):
                 turn += 1
-                for at in training_steps(ids, turn):
-                    seen += len(at)
-                    train_step(model, ids, at)
+                seen += network.train(speller.encode(batch.column(0).slice(i, TEXTS))[0], turn, squares)
         if seen:
-            flat = np.concatenate([model[k].reshape(-1) for k in SHAPES])
+            flat = np.concatenate([getattr(network, k).reshape(-1) for k in Network.NAMES])
             held = [flat[i:i + CHUNK].tobytes() for i in range(0, len(flat), CHUNK)]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(np.full(len(held), seen)),
                                               pa.array(held, pa.binary())], ["chunk", "seen", "numbers"])
@@ -170,17 +258,15 @@ def train_model(docs: DataFrame, text: str = "text") -> tuple[dict[bytes, int],
             yield _averaged(last, total, seen)
 
     schema = "chunk long, seen long, numbers binary"
-    copies = docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(learn, schema)
+    copies = in_batches(docs.select(F.col(f"`{text}`").cast("string")), learn, schema)
     chunks = sorted(copies.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(average, schema).collect())
-    if not chunks:
-        return index, first, 0.0
-    flat = np.frombuffer(b"".join(r.numbers for r in chunks), np.float32)
-    model, at = {}, 0
-    for name, shape in SHAPES.items():
-        size = int(np.prod(shape))
-        model[name] = flat[at:at + size].reshape(shape)
-        at += size
-    return index, model, float(np.log(max(1, kinds - len(top))))
+    if chunks:
+        flat, at = np.frombuffer(b"".join(r.numbers for r in chunks), np.float32), 0
+        for name in Network.NAMES:
+            old = getattr(network, name)
+            setattr(network, name, flat[at:at + old.size].reshape(old.shape))
+            at += old.size
+    return units, network
 
 
 def _averaged(chunk: int, total: np.ndarray, seen: int) -> pa.RecordBatch:
@@ -195,21 +281,21 @@ def pseudo_likelihoods(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ``per_word`` is the mean, higher for more predictable text.  A text
     without words, or NULL, has a likelihood of one (0.0) and no mean.
     """
-    index, model, others = train_model(docs, text)
+    units, network = train_model(docs, text)
     rows = docs.select(F.col(f"`{key}`").alias(key), F.col(f"`{text}`").cast("string").alias("__text"))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(units)
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                ids, lengths = numbered(part.column(1), index)
-                at = np.flatnonzero(ids != EDGE)
-                found = log_probabilities(model, ids, at) - others * (ids[at] == OTHER)
-                total = np.bincount(np.repeat(np.arange(len(lengths)), lengths), found, len(lengths)).astype(np.float64)
-                mean = total / np.maximum(1, lengths)
+            for i in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(i, TEXTS)
+                ids, n_units, n_words = speller.encode(part.column(1))
+                found = network.log_probabilities(ids, np.flatnonzero(ids != network.edge))
+                total = np.bincount(np.repeat(np.arange(len(n_units)), n_units), found, len(n_units)).astype(np.float64)
+                mean = total / np.maximum(1, n_words)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(lengths), pa.array(total), pa.array(mean, mask=lengths == 0)],
+                    [part.column(0), pa.array(n_words), pa.array(total), pa.array(mean, mask=n_words == 0)],
                     [key, "n_words", "log_likelihood", "per_word"])
 
-    return rows.mapInArrow(score, f"`{key}` {rows.schema[key].dataType.simpleString()}, n_words long, "
-                                  "log_likelihood double, per_word double")
+    return in_batches(rows, score, f"`{key}` {rows.schema[key].dataType.simpleString()}, n_words long, "
+                                   "log_likelihood double, per_word double")

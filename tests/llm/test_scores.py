@@ -98,31 +98,78 @@ def test_toxicity_without_labels(spark):
     assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
 
 
-def test_pseudo_likelihood_prefers_real_order(spark):
+def spelled(word, units):
+    """Numbers of a word's units, looked up one by one."""
+    if (word, True) in units:
+        return [units[word, True]]
+    parts = [word[i:i + language_model.PIECE] for i in range(0, len(word), language_model.PIECE)]
+    return [n for part in parts for n in ([units[part, False]] if (part, False) in units
+                                          else [units[bytes([c]), False] for c in part])]
+
+
+def plain_likelihood(text, units, network):
+    """Sum over all units of log P(class) + log P(unit in class), one at a time."""
+    held = {(unit, whole): i for i, (unit, whole, _) in enumerate(units)}
+    ids = [n for word in text.encode().lower().split() for n in spelled(word, held)]
+    padded = [len(units)] * 2 + ids + [len(units)] * 2
+    near, total = network.near.astype(float).reshape(4, len(units) + 1, -1), 0.0
+    for i, unit in enumerate(ids):
+        sides = padded[i], padded[i + 1], padded[i + 3], padded[i + 4]
+        hidden = np.append(np.tanh(sum(near[k, n] for k, n in enumerate(sides))), 1)
+        group = int(np.searchsorted(network.starts, unit, "right")) - 1
+        low, high = network.starts[group:group + 2]
+        classes, inner = np.exp(network.to_class @ hidden), np.exp(network.to_unit[low:high] @ hidden)
+        total += np.log(classes[group] / classes.sum()) + np.log(inner[unit - low] / inner.sum())
+    return total
+
+
+def test_pseudo_likelihood_of_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
-    index, model, others = language_model.train_model(docs)
-    first = language_model.start([1] * 10, 5)
-    texts = [r.text for r in docs.limit(200).collect()]
-    import pyarrow as pa
-
-    ids, lengths = language_model.numbered(pa.array(texts), index)
-    at = np.flatnonzero(ids != language_model.EDGE)
-    assert len(at) == lengths.sum() == sum(len(t.encode().split()) for t in texts)
-    trained = language_model.log_probabilities(model, ids, at)
-    assert trained.mean() > language_model.log_probabilities(first, ids, at).mean() + 1
-    # A proper distribution: over all words a position's probabilities add up to one.
-    probe = np.tile(ids[at[5] - 2:at[5] + 3], language_model.VOCABULARY)
-    places = np.arange(language_model.VOCABULARY) * 5 + 2
-    probe[places] = np.arange(language_model.VOCABULARY)
-    assert np.exp(language_model.log_probabilities(model, probe, places)).sum() == pytest.approx(1, abs=1e-3)
-
-
-def test_every_word_is_a_training_target():
-    edge = language_model.EDGE
-    ids = np.array([edge, edge, *range(3000), edge, edge, 5, edge, edge])
-    steps = list(language_model.training_steps(ids, 1))
-    assert max(map(len, steps)) <= language_model.STEP
-    assert sorted(np.concatenate(steps)) == np.flatnonzero(ids != edge).tolist()
+    units, network = language_model.train_model(docs)
+    first = language_model.Network([n for *_, n in units])
+    texts = {r.doc_id: r.text for r in docs.where("length(text) < 2000").limit(30).collect()}
+    found = {r.doc_id: r for r in language_model.pseudo_likelihoods(docs).where(F.col("doc_id").isin(*texts)).collect()}
+    for key, text in texts.items():
+        assert found[key].n_words == len(text.encode().split())
+        assert found[key].log_likelihood == pytest.approx(plain_likelihood(text, units, network), rel=1e-2)
+    untrained = sum(plain_likelihood(text, units, first) for text in texts.values())
+    assert sum(r.log_likelihood for r in found.values()) > 0.8 * untrained
+
+
+def test_every_word_has_units_of_its_own(spark):
+    docs = spark.createDataFrame([("ab ab Ab xyzw \u4e16\u754c",), ("q" * 50,), (None,)], "text string")
+    units = language_model.vocabulary(docs)
+    speller = language_model.Speller(units)
+    held = {(unit, whole): i for i, (unit, whole, _) in enumerate(units)}
+    words = [b"ab", b"xyzw", b"never", "\u4e16\u754c\u4eba".encode(), bytes(range(128, 140)), b"abab"]
+    codes = [np.frombuffer(speller[w], np.int32).tolist() for w in words]
+    assert codes == [spelled(w, held) for w in words]
+    assert len({tuple(c) for c in codes}) == len(words)
+
+
+def test_network_slopes():
+    """Slopes against small differences; probabilities of all units add up to one; every unit is a target."""
+    network = language_model.Network(list(range(300, 0, -1)))
+    edge = network.edge
+    ids = np.array([edge, edge, *np.random.RandomState(2).randint(0, 300, 400), edge, edge], np.int32)
+    at = np.flatnonzero(ids != edge)
+    slopes = network.slopes(ids, at[np.argsort(ids[at], kind="stable")])
+    for name in network.NAMES:
+        weights = getattr(network, name)
+        place = np.unravel_index(np.abs(slopes[name]).argmax(), weights.shape)
+        weights[place] += 0.05
+        above = network.log_probabilities(ids, at).sum()
+        weights[place] -= 0.1
+        below = network.log_probabilities(ids, at).sum()
+        weights[place] += 0.05
+        assert (below - above) / 0.1 == pytest.approx(slopes[name][place], rel=0.02, abs=0.002)
+    probe = np.tile(ids[3:8], edge)
+    probe[2::5] = np.arange(edge)
+    assert np.exp(network.log_probabilities(probe, np.arange(edge) * 5 + 2)).sum() == pytest.approx(1, abs=1e-3)
+    squares = {name: np.ones_like(getattr(network, name)) for name in network.NAMES}
+    before = network.log_probabilities(ids, at).sum()
+    assert network.train(ids, 1, squares) == len(at)
+    assert network.log_probabilities(ids, at).sum() > before
 
 
 def test_pseudo_likelihood_of_odd_rows(spark):
