@@ -20,27 +20,30 @@ copies by the units they saw.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import ascii_lower, in_batches
+from riskloom.llm.common import in_batches, saved
 
 PIECE = 3
 SIDES = np.array([-2, -1, 1, 2])
 WIDTH = 16  # hidden units
 RATE = 0.1
 ROWS, BLOCK = 32768, 2048  # positions scored, and compared with all classes, at once
-TEXTS = 500  # texts encoded at once
+TEXTS = 500  # texts learnt from at once
 REMEMBERED_WORDS = 300_000
 CHUNK = 1 << 14
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n`` over all texts; words are lower-cased and parted by white space."""
-    words = F.explode(F.split(ascii_lower(F.col(f"`{text}`").cast("string")), r"[ \t\n\x0B\f\r]+"))
+    plain = F.translate(F.col(f"`{text}`").cast("string"), ascii_uppercase + "\t\n\x0b\f\r", ascii_lowercase + " " * 5)
+    words = F.explode(F.split(plain, " "))
     return docs.select(words.alias("word")).where("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -99,7 +102,6 @@ class Speller(dict):
         coded = [(unit, whole, np.int32(i).tobytes()) for i, (unit, whole, _) in enumerate(units)]
         self.words = {unit: code for unit, whole, code in coded if whole}
         self.pieces = Pieces((unit, code) for unit, whole, code in coded if not whole)
-        self.edge = np.int32(len(units)).tobytes() * 2
         super().__init__(self.words)
 
     def __missing__(self, word: bytes) -> bytes:
@@ -110,16 +112,28 @@ class Speller(dict):
         self[word] = code = b"".join([pieces[word[i:i + PIECE]] for i in range(0, len(word), PIECE)])
         return code
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Units of all texts with two edges around each, and the numbers of units and of words of each text."""
-        parts, n_units, n_words = [self.edge], [], []
-        for text in texts:
-            words = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
-            code = b"".join(map(self.__getitem__, words))
-            parts += [code, self.edge]
-            n_units.append(len(code) // 4)
-            n_words.append(len(words))
-        return np.frombuffer(b"".join(parts), np.int32), np.array(n_units, np.int64), np.array(n_words, np.int64)
+
+def spelled(docs: DataFrame, units: list[tuple[bytes, bool, int]], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, n_words, codes``: the unit numbers of every text."""
+    rows = docs.select(F.col(f"`{key}`").alias(key), F.col(f"`{text}`").cast("string").alias("__text"))
+
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(units)
+        for batch in batches:
+            n_words, codes = [], []
+            for text in batch.column(1):
+                words = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
+                n_words.append(len(words))
+                codes.append(b"".join(map(speller.__getitem__, words)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(codes, pa.binary())],
+                                             [key, "n_words", "codes"])
+
+    return in_batches(rows, spell, f"`{key}` {rows.schema[key].dataType.simpleString()}, n_words long, codes binary")
+
+
+def joined(codes: pa.Array, edge: int) -> np.ndarray:
+    """The unit numbers of all texts with two edges around each."""
+    return np.frombuffer((np.int32(edge).tobytes() * 2).join([b"", *codes.to_pylist(), b""]), np.int32)
 
 
 class Network:
@@ -227,18 +241,17 @@ def _sorted_order(units: np.ndarray) -> np.ndarray:
     return np.argsort(units.astype(np.uint16) if len(units) and units.max() < 1 << 16 else units, kind="stable")
 
 
-def train_model(docs: DataFrame, text: str = "text") -> tuple[list[tuple[bytes, bool, int]], Network]:
-    """The units and the trained network."""
-    units = vocabulary(docs, text)
+def train_network(texts: DataFrame, units: list[tuple[bytes, bool, int]]) -> Network:
+    """Train on the ``codes`` of all texts."""
     network = Network([n for *_, n in units])
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller, seen, turn = Speller(units), 0, 0
+        seen, turn = 0, 0
         squares = {k: np.ones_like(getattr(network, k)) for k in Network.NAMES}
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS):
                 turn += 1
-                seen += network.train(speller.encode(batch.column(0).slice(i, TEXTS))[0], turn, squares)
+                seen += network.train(joined(batch.column(0).slice(i, TEXTS), network.edge), turn, squares)
         if seen:
             flat = np.concatenate([getattr(network, k).reshape(-1) for k in Network.NAMES])
             held = [flat[i:i + CHUNK].tobytes() for i in range(0, len(flat), CHUNK)]
@@ -258,7 +271,7 @@ def train_model(docs: DataFrame, text: str = "text") -> tuple[list[tuple[bytes,
             yield _averaged(last, total, seen)
 
     schema = "chunk long, seen long, numbers binary"
-    copies = in_batches(docs.select(F.col(f"`{text}`").cast("string")), learn, schema)
+    copies = in_batches(texts.select("codes"), learn, schema)
     chunks = sorted(copies.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(average, schema).collect())
     if chunks:
         flat, at = np.frombuffer(b"".join(r.numbers for r in chunks), np.float32), 0
@@ -266,7 +279,7 @@ def train_model(docs: DataFrame, text: str = "text") -> tuple[list[tuple[bytes,
             old = getattr(network, name)
             setattr(network, name, flat[at:at + old.size].reshape(old.shape))
             at += old.size
-    return units, network
+    return network
 
 
 def _averaged(chunk: int, total: np.ndarray, seen: int) -> pa.RecordBatch:
@@ -281,21 +294,21 @@ def pseudo_likelihoods(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ``per_word`` is the mean, higher for more predictable text.  A text
     without words, or NULL, has a likelihood of one (0.0) and no mean.
     """
-    units, network = train_model(docs, text)
-    rows = docs.select(F.col(f"`{key}`").alias(key), F.col(f"`{text}`").cast("string").alias("__text"))
+    units = vocabulary(docs, text)
+    texts = saved(spelled(docs, units, key, text), "spelled_texts")
+    network = train_network(texts, units)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = Speller(units)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(i, TEXTS)
-                ids, n_units, n_words = speller.encode(part.column(1))
+                keys, n_words, codes = batch.slice(i, TEXTS).columns
+                ids, n_units = joined(codes, network.edge), pc.binary_length(codes).to_numpy(zero_copy_only=False) // 4
                 found = network.log_probabilities(ids, np.flatnonzero(ids != network.edge))
                 total = np.bincount(np.repeat(np.arange(len(n_units)), n_units), found, len(n_units)).astype(np.float64)
-                mean = total / np.maximum(1, n_words)
+                words = n_words.to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(n_words), pa.array(total), pa.array(mean, mask=n_words == 0)],
+                    [keys, n_words, pa.array(total), pa.array(total / np.maximum(1, words), mask=words == 0)],
                     [key, "n_words", "log_likelihood", "per_word"])
 
-    return in_batches(rows, score, f"`{key}` {rows.schema[key].dataType.simpleString()}, n_words long, "
-                                   "log_likelihood double, per_word double")
+    return in_batches(texts, score, f"`{key}` {texts.schema[key].dataType.simpleString()}, n_words long, "
+                                    "log_likelihood double, per_word double")

@@ -125,7 +125,8 @@ def plain_likelihood(text, units, network):
 
 def test_pseudo_likelihood_of_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
-    units, network = language_model.train_model(docs)
+    units = language_model.vocabulary(docs)
+    network = language_model.train_network(language_model.spelled(docs, units), units)
     first = language_model.Network([n for *_, n in units])
     texts = {r.doc_id: r.text for r in docs.where("length(text) < 2000").limit(30).collect()}
     found = {r.doc_id: r for r in language_model.pseudo_likelihoods(docs).where(F.col("doc_id").isin(*texts)).collect()}
