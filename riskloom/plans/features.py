@@ -26,6 +26,9 @@ from riskloom.sources.tables import SCHEMAS, read_client_features, read_table
 # The raw application code for "not employed" in DAYS_EMPLOYED.
 EMPLOYMENT_PLACEHOLDER = 365243
 
+# History rows that one task takes while it removes repeated ones.
+ROWS_PER_TASK = 500_000
+
 # Application columns encoded as 0/1 codes rather than one-hot indicators:
 # column, value coded 0, value coded 1.
 BINARY_CODES = (("CODE_GENDER", "F", "M"), ("FLAG_OWN_CAR", "N", "Y"),
@@ -96,8 +99,17 @@ def distinct_rows(spark: SparkSession, source: str, name: str, *keys: str) -> Da
 
     Grouping by ``keys`` or more then needs no other exchange of its rows.  By
     client and loan, a client with very many rows is spread over many tasks.
+
+    Removing repeats holds a task's rows in memory.  Adaptive execution sizes
+    partitions by their compressed bytes, which can be many rows, so a large
+    table is dealt over as many partitions as ``ROWS_PER_TASK`` asks for.
     """
-    return read_table(spark, source, name).repartition(*keys).dropDuplicates()
+    table = read_table(spark, source, name)
+    rows = table.count()
+    if rows <= ROWS_PER_TASK * spark.sparkContext.defaultParallelism:
+        return table.repartition(*keys).dropDuplicates()
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    return table.repartition(parts, *keys).dropDuplicates()
 
 
 # ----- bureau ----------------------------------------------------------------

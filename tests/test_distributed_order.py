@@ -73,3 +73,19 @@ def test_histogram_matches_numpy_bins(spark, sf001):
         counts, _ = np.histogram(x, bins=k, range=(x.min(), x.max()))
         mine = got[got.feature == f].sort_values("bin")
         assert list(mine["count"]) == list(counts), f
+
+
+def test_large_history_tables_are_dealt_over_more_tasks(spark, scratch, monkeypatch):
+    """Removing repeats takes at most ``ROWS_PER_TASK`` rows a task, whatever the partition size in bytes."""
+    from riskloom.plans import features
+    from riskloom.sources.tables import SCHEMAS
+
+    rows = [(loan, loan // 3, 1.0, n, float(n), float(n), 10.0, 10.0)
+            for loan in range(300) for n in range(4)] * 2
+    spark.createDataFrame(rows, SCHEMAS["installments"]).write.parquet(f"{scratch}/many/installments.parquet")
+    whole = sorted(features.installment_payment_features(spark, f"{scratch}/many").collect())
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 50)
+    dealt = features.distinct_rows(spark, f"{scratch}/many", "installments", "SK_ID_CURR", "SK_ID_PREV")
+    assert dealt.count() == 1200
+    assert dealt.rdd.getNumPartitions() >= 2400 // 50
+    assert sorted(features.installment_payment_features(spark, f"{scratch}/many").collect()) == whole
