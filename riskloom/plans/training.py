@@ -17,7 +17,10 @@ value is ``2 * tree weight * prediction`` in log-odds.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +41,9 @@ MISSING_SENTINEL = -1.0
 # Boosting settings: shallow trees; deeper ones overfit portfolios of a few hundred labelled clients.
 TREES, DEPTH, STEP = 200, 1, 0.1
 
+# Clients that are worth a task of their own while a tree is grown, and the most that one task takes.
+FEWEST_PER_TASK, MOST_PER_TASK = 20_000, 200_000
+
 # Settings tried when the model is refreshed: depth, trees and step size.
 CANDIDATES = ((1, 200, 0.1), (1, 80, 0.2), (2, 50, 0.1))
 
@@ -63,6 +69,24 @@ def training_frame(spark: SparkSession, source: str, seed: int, folds: int = 5):
     return with_fold, feats, ranges
 
 
+def spread_for_boosting(data: DataFrame) -> DataFrame:
+    """``data``, kept, in as many partitions as boosting can use.
+
+    Every tree runs jobs over all partitions, so small ones cost more to start
+    than to work through.
+    """
+    rows = data.count()
+    tasks = min(-(-rows // FEWEST_PER_TASK), data.sparkSession.sparkContext.defaultParallelism)
+    return data.repartition(max(1, tasks, -(-rows // MOST_PER_TASK)), "SK_ID_CURR").persist()
+
+
+def at_once(spark: SparkSession, train: Callable, models: Iterable) -> list:
+    """``train`` of each of ``models``, run side by side: a tree's short jobs leave most of a cluster idle."""
+    models = list(models)
+    with ThreadPool(max(1, len(models))) as pool:
+        return pool.map(inheritable_thread_target(spark)(train), models, chunksize=1)
+
+
 def _fit(train: DataFrame, feats: list[str], seed: int, trees: int, depth: int, step: float):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
@@ -70,7 +94,8 @@ def _fit(train: DataFrame, feats: list[str], seed: int, trees: int, depth: int,
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", seed=seed,
                         maxIter=trees, maxDepth=depth, stepSize=step)
-    return assembler, gbt.fit(assembler.transform(train))
+    # Every job of every tree carries the plan of its input; a checkpoint has none.
+    return assembler, gbt.fit(assembler.transform(train).select("label", "features").checkpoint())
 
 
 def export_nodes(spark: SparkSession, model, feats: list[str], path: str) -> DataFrame:
@@ -107,6 +132,7 @@ def train_default_model(spark: SparkSession, source: str, seed: int = 42,
     """
     out = (output or new_run_location(spark, "train_default_model")).rstrip("/")
     data, feats, ranges = training_frame(spark, source, seed)
+    data = spread_for_boosting(data)
     train, test = data.where("fold <> 1"), data.where("fold = 1")
     assembler, model = _fit(train, feats, seed, trees, depth, step)
     nodes = export_nodes(spark, model, feats, out)
@@ -126,6 +152,7 @@ def train_default_model(spark: SparkSession, source: str, seed: int = 42,
     gap = scored.agg(F.max(F.abs(F.col("p_mllib") - F.col("p_nodes")))).collect()[0][0]
     scored.unpersist()
     report = [(auc, float(gap) if gap is not None else None, test.count(), train.count())]
+    data.unpersist()
     spark.createDataFrame(report, "holdout_auc double, max_probability_gap double, "
                                   "holdout_clients long, training_clients long") \
         .coalesce(1).write.mode("errorifexists").parquet(f"{out}/report")
@@ -140,10 +167,10 @@ def cross_validate_model(spark: SparkSession, source: str, seed: int = 42,
                          step: float = STEP) -> DataFrame:
     """Train and test once per fold; ROC AUC and log loss of each held-out fold."""
     data, feats, _ = training_frame(spark, source, seed, folds)
-    data = data.persist()
+    data = spread_for_boosting(data)
     total = data.count()
-    rows = []
-    for k in range(1, folds + 1):
+
+    def held_out(k: int) -> tuple:
         train, test = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
         assembler, model = _fit(train, feats, seed, trees, depth, step)
         scored = model.transform(assembler.transform(test)).select(
@@ -152,8 +179,10 @@ def cross_validate_model(spark: SparkSession, source: str, seed: int = 42,
         loss = F.when(F.col("label") == 1, -F.log(p)).otherwise(-F.log(F.lit(1.0) - p))
         stats = scored.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("d"),
                            F.avg(loss).alias("logloss")).collect()[0]
-        rows.append((k, total - int(stats.n), int(stats.n), int(stats.d or 0),
-                     roc_auc(scored, "p", "label"), stats.logloss))
+        return (k, total - int(stats.n), int(stats.n), int(stats.d or 0),
+                roc_auc(scored, "p", "label"), stats.logloss)
+
+    rows = at_once(spark, held_out, range(1, folds + 1))
     data.unpersist()
     schema = T.StructType([T.StructField("fold", T.IntegerType()),
                            T.StructField("n_train", T.LongType()),

@@ -89,3 +89,31 @@ def test_large_history_tables_are_dealt_over_more_tasks(spark, scratch, monkeypa
     assert dealt.count() == 1200
     assert dealt.rdd.getNumPartitions() >= 2400 // 50
     assert sorted(features.installment_payment_features(spark, f"{scratch}/many").collect()) == whole
+
+
+def test_models_are_trained_side_by_side(spark):
+    import threading
+
+    from riskloom.plans.training import at_once
+
+    met = threading.Barrier(3, timeout=60)  # breaks unless all three wait at the same time
+
+    def train(k):
+        met.wait()
+        return spark.range(k).count()
+
+    assert at_once(spark, train, (1, 2, 3)) == [1, 2, 3]
+
+
+def test_boosting_takes_few_partitions_of_small_data(spark, monkeypatch):
+    from riskloom.plans import training
+
+    clients = spark.range(1000).withColumnRenamed("id", "SK_ID_CURR").repartition(50)
+    few = training.spread_for_boosting(clients)
+    assert few.rdd.getNumPartitions() == 1
+    monkeypatch.setattr(training, "MOST_PER_TASK", 100)
+    many = training.spread_for_boosting(clients)
+    assert many.rdd.getNumPartitions() == 10
+    assert few.count() == many.count() == 1000
+    few.unpersist()
+    many.unpersist()
