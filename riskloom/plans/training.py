@@ -210,7 +210,7 @@ def refresh_default_model(spark: SparkSession, source: str, seed: int = 42,
     """
     out = (output or new_run_location(spark, "refresh_default_model")).rstrip("/")
     data, feats, ranges = training_frame(spark, source, seed)
-    data = data.persist()
+    data = spread_for_boosting(data)
     train, validation, test = data.where("fold <= 3"), data.where("fold = 4"), data.where("fold = 5")
     save_ranges(spark, ranges, f"{out}/scaler_statistics")
 
@@ -219,13 +219,17 @@ def refresh_default_model(spark: SparkSession, source: str, seed: int = 42,
             lambda f: f"nullif({quote_name(f)}, {MISSING_SENTINEL!r}D)" if f in feats else "CAST(NULL AS DOUBLE)")
         return roc_auc(rows.select("label", sigmoid(margin).alias("p")), "p", "label")
 
-    models = {"current": read_table(spark, source, "model_nodes")}
-    settings = {"current": (None, None, None)}
-    for depth, trees, step in candidates:
-        name = f"depth {depth}, {trees} trees, step {step}"
+    settings = {f"depth {depth}, {trees} trees, step {step}": (depth, trees, float(step))
+                for depth, trees, step in candidates}
+
+    def trained(name: str) -> DataFrame:
+        depth, trees, step = settings[name]
         _, model = _fit(train, feats, seed, trees, depth, step)
-        models[name] = export_nodes(spark, model, feats, f"{out}/candidates/{name.replace(', ', '-').replace(' ', '_')}")
-        settings[name] = (depth, trees, float(step))
+        return export_nodes(spark, model, feats, f"{out}/candidates/{name.replace(', ', '-').replace(' ', '_')}")
+
+    models = {"current": read_table(spark, source, "model_nodes"),
+              **dict(zip(settings, at_once(spark, trained, settings)))}
+    settings["current"] = (None, None, None)
     picked = {name: auc(nodes, validation) for name, nodes in models.items()}
     chosen = min(models.keys() - {"current"}, key=lambda name: (-(picked[name] or 0.0), name))
     final = {name: auc(models[name], test) for name in ("current", chosen)}
