@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -138,6 +139,15 @@ def test_suffix_order():
             assert order == sorted(np.flatnonzero(some).tolist(), key=lambda i: text[i:])
 
 
+def test_suffix_sorting_copies_few_suffixes_at_once():
+    text = np.random.RandomState(3).choice(np.frombuffer(b" etaoinshrdlu", np.uint8), 200_000).tobytes()
+    tracemalloc.start()
+    suffixes.sorted_suffixes(text, np.ones(len(text), bool), 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * len(text)
+
+
 def test_cut_texts_stay_valid(docs):
     cut = repeated_passages.without_repeats(docs)
     assert cut.columns == docs.columns and cut.count() == docs.count()
