@@ -25,8 +25,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that the documents share; a document that was nothing else goes."""
-    cut = repeated_passages.without_repeats(docs).where(F.col("text").rlike(r"\S"))
+    """Cut passages of 50 words or 400 bytes that the documents share; a document that was nothing else goes."""
+    cut = repeated_passages.without_repeats(docs, by_words=True).where(F.col("text").rlike(r"\S"))
     return cut.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c
                         for c in docs.columns])
 

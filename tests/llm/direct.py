@@ -70,6 +70,20 @@ def repeated_digests(rows, length=400):
     return sorted(out, key=str)
 
 
+def words_outside_passages(rows, length=400):
+    """Words that no repeated passage of ``length / 8`` words covers, where texts hold no other repeats."""
+    width, counts = length // 8, Counter()
+    texts = [(key, re.findall(r"[^\x20\x09-\x0D]+", text or "")) for key, text in rows]
+    for _, words in texts:
+        counts.update(tuple(words[i:i + width]) for i in range(len(words) - width + 1))
+    out = []
+    for key, words in texts:
+        covered = {i + k for i in range(len(words) - width + 1) if counts[tuple(words[i:i + width])] > 1
+                   for k in range(width)}
+        out.append((key, [w for i, w in enumerate(words) if i not in covered]))
+    return sorted(out)
+
+
 def benchmark_overlap(rows, items, width=10):
     windows = defaultdict(set)
     for item, text in items:

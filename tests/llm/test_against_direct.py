@@ -127,6 +127,30 @@ def test_repeats_of_one_anchor_over_several_blocks(spark, monkeypatch):
     assert rows_of(found, *found.columns) == direct.repeated_digests(rows)
 
 
+def test_passages_by_words(spark):
+    """Made-up texts of short words, whose pieces recur in other texts and between other spaces."""
+    rng = random.Random(8)
+    pieces = [[f"{rng.randrange(1000)}" for _ in range(n)] for n in (20, 30, 49, 50, 51, 70)]
+    rows = [(0, None), (1, ""), (2, "one")]
+    for i in range(3, 40):
+        words = []
+        for _ in range(3):
+            words += [f"é{rng.random():.5f}" for _ in range(rng.randrange(4))] + rng.choice(pieces)
+        rows.append((i, rng.choice(["", " "]) + rng.choice([" ", "\n", " \t"]).join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.without_repeats(docs, by_words=True).collect()
+    assert sorted((r.doc_id, (r.text or "").split()) for r in found) == direct.words_outside_passages(rows)
+
+
+def test_long_strings_of_few_words_are_passages_too(spark):
+    """Made-up texts without spaces, and with 30 long words."""
+    for shared in ("".join(f"{i}語" for i in range(150)), " ".join(f"{i:020}" for i in range(30))):
+        docs = spark.createDataFrame([(1, f"east {shared} one"), (2, f"north {shared} two")],
+                                     "doc_id long, text string")
+        found = repeated_passages.without_repeats(docs, by_words=True).collect()
+        assert {r.doc_id: r.text.split() for r in found} == {1: ["east", "one"], 2: ["north", "two"]}
+
+
 def test_suffix_order():
     rng = random.Random(2)
     for letters in ("ab", "a", "abcdefgh", "\x00\xff"):

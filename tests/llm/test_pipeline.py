@@ -56,3 +56,14 @@ def test_documents_four_fifths_alike_are_near_copies(spark):
     rows = [(1, " ".join(words)), (2, " ".join([*words[:-9], *(f"x{i}" for i in range(9))]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")  # 91 of 109 shingles are common
     assert [r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()] == [1]
+
+
+def test_shared_passages_of_short_words_are_cut(spark):
+    """Made-up texts: 55 words in under 400 bytes, parted by other white space in each document."""
+    passage = [f"p{i}" for i in range(55)]
+    own = {k: [" ".join(f"{k}{side}{i}" for i in range(80)) for side in "xy"] for k in "abc"}
+    rows = [(i, f"{own[k][0]} {gap.join(passage)} {own[k][1]}") for i, (k, gap) in enumerate(zip("ab", " \n"))]
+    rows.append((2, f"{own['c'][0]} {' '.join(passage[:49])} {own['c'][1]}"))  # 49 words are no passage
+    cut = corpus_pipeline.passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text.split() for r in cut.collect()} == {
+        0: " ".join(own["a"]).split(), 1: " ".join(own["b"]).split(), 2: rows[2][1].split()}
