@@ -40,6 +40,29 @@ def test_odd_texts_in_many_small_runs(spark, monkeypatch):
     assert token_alignment.alignment_digest(docs.limit(0)).count() == 0
 
 
+def test_white_space_around_words(spark):
+    ends = ["", " ", "\n", " \n", "\n ", "  ", "\x85", "\x1c ", "\u3000"]
+    texts = [f"{first}a{inner}b's{last}" for first in ends for inner in ends for last in ends]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert found(token_alignment.alignment_digest(docs)) == plain(docs)
+
+
+def test_each_word_is_encoded_once():
+    folder, encoded = os.environ["TOKENIZER_DIR"], []
+
+    def counting(tokens):
+        encode = tokens.encode
+        tokens.encode = lambda words: encoded.extend(words) or encode(words)
+        return tokens
+
+    aligned = token_alignment.AlignedWords(
+        counting(token_alignment.ByteTokenizer(f"{folder}/{token_alignment.BYTE_VOCABULARY}")),
+        counting(token_alignment.PieceTokenizer(f"{folder}/{token_alignment.PIECE_VOCABULARY}")))
+    for _ in range(2):
+        assert aligned.split(["one two one", None, "two three"]) == [["one", "two", "one"], [], ["two", "three"]]
+    assert sorted(encoded) == sorted(["one", "two", "three"] * 2)
+
+
 def test_merging_runs(monkeypatch):
     monkeypatch.setattr(token_alignment, "BLOCK", 3)
     rng = np.random.default_rng(1)
