@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,3 +201,18 @@ def test_page_languages(spark):
     assert found[None].language == "en" and all(0 < r.probability <= 1 for r in found.values())
     assert language_id.page_languages(table.limit(0), docs).count() == 0
     assert language_id.page_languages(table, docs.limit(0)).where("language IS NULL").count() == len(pages)
+
+
+def test_each_distinct_word_is_spelled_once():
+    units = [(b"ab", True, 9), (b"xyz", False, 5), *((bytes([i]), False, 0) for i in range(256))]
+    speller, given = language_model.Speller(units), []
+    spell = speller.spell
+    speller.spell = lambda words: given.extend(words.to_pylist()) or spell(words)
+    texts = [None, "", " \t", "AB ab\x0bxyzq", "\u00e9\x00 ab  XYZq\r\n", "\u00a0ab"]
+    n_words, codes = language_model.spelled_texts(pa.array(texts), speller)
+    words = [(text or "").encode().lower().split() for text in texts]
+    held = {(unit, whole): i for i, (unit, whole, _) in enumerate(units)}
+    assert n_words.to_pylist() == [len(w) for w in words]
+    assert [np.frombuffer(c, np.int32).tolist() for c in codes.to_pylist()] == [
+        [n for word in w for n in spelled(word, held)] for w in words]
+    assert sorted(filter(None, given)) == sorted({word for w in words for word in w})
