@@ -17,7 +17,7 @@ partition is one large group) sends every row to one task.  Instead:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,6 +26,20 @@ from riskloom.session import ensure_checkpoint_dir
 # Offsets tables up to this many rows are broadcast; larger ones are joined.
 MAX_BROADCAST_OFFSETS = 1_000_000
 
+# Rows that one task sorts or groups in memory.
+ROWS_PER_TASK = 500_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int | None:
+    """How many partitions ``rows`` rows need for ``ROWS_PER_TASK`` each; None if they are few.
+
+    Adaptive execution sizes partitions by their compressed bytes, which can
+    be more rows than a task can hold.  With few rows that only saves tasks.
+    """
+    if rows <= ROWS_PER_TASK * spark.sparkContext.defaultParallelism:
+        return None
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
 
 def _reliable(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
@@ -76,10 +90,10 @@ def running_totals(df: DataFrame, order: list[str], columns: list[str],
     """Inclusive running sums of ``columns`` in ``order``, restarting per group.
 
     Range partitioning on (groups, order) balances the rows even when one
-    group holds most of them.  Per (partition, group) totals -- a table of
-    at most partitions x groups rows -- become offsets with a small window,
-    and the running sum inside a partition is a window over that partition
-    only.
+    group holds most of them, and the running sum inside a partition is a
+    window over that partition only.  A group that continues from earlier
+    partitions starts from their totals; there is at most one such group per
+    partition, so these offsets are few however many groups there are.
     """
     groups = groups or []
     ensure_checkpoint_dir(df.sparkSession)
@@ -91,17 +105,20 @@ def running_totals(df: DataFrame, order: list[str], columns: list[str],
     offsets = totals.select(
         F.col("__part").alias("__o_part"),
         *[F.col(g).alias(f"__o_g{i}") for i, g in enumerate(groups)],
-        *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in columns])
-    side = F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_OFFSETS else offsets
+        *[F.sum(f"__t_{c}").over(before).alias(f"__off_{c}") for c in columns],
+        F.count(F.lit(1)).over(before).alias("__earlier")).where("__earlier > 0")
     cond = [F.col("__part") == F.col("__o_part")] + [
         F.col(g).eqNullSafe(F.col(f"__o_g{i}")) for i, g in enumerate(groups)]
-    joined = tagged.join(side, cond, "inner")
     within = Window.partitionBy("__part", *groups).orderBy(*[F.col(o) for o in order]) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.select(*[F.col(c) for c in df.columns],
-                        *[(F.sum(c).over(within) + F.col(f"__off_{c}")).alias(prefix + c)
-                          for c in columns])
-    return out
+    parts = partitions_for(df.sparkSession, tagged.count())
+    dealt = tagged.repartition(parts, "__part", *groups) if parts else tagged
+    # The offsets come after the window, which so sorts narrower rows.
+    summed = dealt.select(
+        "*", *[F.sum(c).over(within).alias(f"__in_{c}") for c in columns])
+    return summed.join(F.broadcast(offsets), cond, "left").select(
+        *[F.col(c) for c in df.columns],
+        *[(F.col(f"__in_{c}") + F.coalesce(f"__off_{c}", F.lit(0))).alias(prefix + c) for c in columns])
 
 
 def previous_values(df: DataFrame, groups: list[str], order: list[str], column: str, name: str) -> DataFrame:

@@ -7,11 +7,12 @@ since, decisions that flip between requests, and default curves by age.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import DECISION_THRESHOLD, decision_label, finite, risk_band, utc_day
-from riskloom.operators.ranking import previous_values, running_totals
+from riskloom.operators.ranking import partitions_for, previous_values, running_totals
+from riskloom.plans.features import distinct_rows
 from riskloom.plans.requests import REQUEST_SCORING_CTES_SQL, scored_requests
 from riskloom.sources.tables import read_table
 
@@ -155,40 +156,42 @@ def earlier_credit_training_set(spark: SparkSession, source: str, default_days:
     These changes are summed for each day and added up in order of time,
     so credits are never paired with records, however many a client has.
     """
-    applications = read_table(spark, source, "previous_applications").distinct()
-    bureau = read_table(spark, source, "bureau").distinct()
-    instalments = read_table(spark, source, "installments").distinct()
+    applications = distinct_rows(spark, source, "previous_applications", "SK_ID_PREV")
+    bureau = distinct_rows(spark, source, "bureau", "SK_ID_BUREAU")
+    instalments = distinct_rows(spark, source, "installments", "SK_ID_CURR", "SK_ID_PREV")
     credits = applications.where("NAME_CONTRACT_STATUS = 'Approved'").select(
         "SK_ID_PREV", "SK_ID_CURR", F.col("DAYS_DECISION").alias("as_of"), "AMT_APPLICATION").join(
         _default_days(spark, source, default_days), "SK_ID_PREV")
 
     paid, due = finite(F.col("DAYS_ENTRY_PAYMENT")), F.col("DAYS_INSTALMENT")
-    none = dict.fromkeys(("prev", "refused", "bureau", "open", "instal", "running", "running_due", "late"), F.lit(0.0))
-
-    def changes(rows: DataFrame, day, **columns) -> DataFrame:
-        """What each record adds from the day after ``day`` on."""
-        return rows.select("SK_ID_CURR", day.cast("double").alias("day"), *[
-            F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in (none | columns).items()])
-
-    one, ended = F.lit(1.0), F.greatest("DAYS_ENDDATE_FACT", "DAYS_CREDIT")
-    late = instalments.where(paid.isNull() | (paid > due))
-    events = [
-        changes(applications, F.col("DAYS_DECISION"), prev=one, refused=F.col("NAME_CONTRACT_STATUS") == "Refused"),
-        changes(bureau, F.col("DAYS_CREDIT"), bureau=one, open=one),
-        changes(bureau.where("DAYS_ENDDATE_FACT IS NOT NULL"), ended, open=-one),
-        changes(instalments, due, instal=one),
-        changes(late, due, running=one, running_due=due),
-        changes(late.where(paid.isNotNull()), paid, running=-one, running_due=-due, late=paid - due)]
-    days = events[0]
-    for more in events[1:]:
-        days = days.unionByName(more)
-    days = days.groupBy("SK_ID_CURR", "day").agg(*[F.sum(c).alias(c) for c in none]).select(
-        "*", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("SK_ID_PREV"))
-    asked = changes(credits.select("SK_ID_CURR", "SK_ID_PREV", "as_of"), F.col("as_of")).select("SK_ID_CURR", "day").distinct()
-    asked = asked.select("*", *[v.alias(n) for n, v in none.items()], F.lit(0).alias("kind"),
-                         F.lit(None).cast("long").alias("SK_ID_PREV"))
-    known = running_totals(days.unionByName(asked), ["day", "kind"], list(none), "sum_", ["SK_ID_CURR"]).where(
-        "kind = 0").select("SK_ID_CURR", F.col("day").cast("long").alias("as_of"), *[f"sum_{c}" for c in none])
+    sums = ("prev", "refused", "bureau", "open", "instal", "running", "running_due", "late")
+
+    def changes(rows: DataFrame, *steps: tuple[Column, Column, dict[str, Column]]) -> DataFrame:
+        """What each record adds from the day after a day on: one row for each of its ``steps`` whose condition holds."""
+        used = {name for _, _, added in steps for name in added}
+        return rows.select("SK_ID_CURR", F.inline(F.array_compact(F.array(*[
+            F.when(holds, F.struct(day.cast("double").alias("day"), *[
+                F.coalesce(added.get(n, F.lit(0.0)).cast("double"), F.lit(0.0)).alias(n) for n in sums if n in used]))
+            for day, holds, added in steps])))).select(
+            "SK_ID_CURR", "day", *[F.col(n) if n in used else F.lit(0.0).alias(n) for n in sums])
+
+    one, always, ended = F.lit(1.0), F.lit(True), F.greatest("DAYS_ENDDATE_FACT", "DAYS_CREDIT")
+    late = paid.isNull() | (paid > due)
+    days = changes(applications, (F.col("DAYS_DECISION"), always,
+                                  {"prev": one, "refused": F.col("NAME_CONTRACT_STATUS") == "Refused"})).unionByName(
+        changes(bureau, (F.col("DAYS_CREDIT"), always, {"bureau": one, "open": one}),
+                (ended, F.col("DAYS_ENDDATE_FACT").isNotNull(), {"open": -one}))).unionByName(
+        changes(instalments, (due, always, {"instal": one}), (due, late, {"running": one, "running_due": due}),
+                (paid, late & paid.isNotNull(), {"running": -one, "running_due": -due, "late": paid - due})))
+    # An instalment changes the features on two days at most.
+    parts = partitions_for(spark, 2 * read_table(spark, source, "installments").count())
+    days = (days.repartition(parts, "SK_ID_CURR", "day") if parts else days).groupBy("SK_ID_CURR", "day").agg(
+        *[F.sum(c).alias(c) for c in sums]).withColumn("kind", F.lit(1))
+    asked = applications.where("NAME_CONTRACT_STATUS = 'Approved'").select(
+        "SK_ID_CURR", F.col("DAYS_DECISION").cast("double").alias("day")).distinct().select(
+        "*", *[F.lit(0.0).alias(n) for n in sums], F.lit(0).alias("kind"))
+    known = running_totals(days.unionByName(asked), ["day", "kind"], list(sums), "sum_", ["SK_ID_CURR"]).where(
+        "kind = 0").select("SK_ID_CURR", F.col("day").cast("long").alias("as_of"), *[f"sum_{c}" for c in sums])
 
     # The credit's own instalments don't count; each meets its own credit only.
     delay = F.greatest(F.lit(0.0), F.least(F.coalesce(paid, F.col("as_of")), F.col("as_of")) - due)

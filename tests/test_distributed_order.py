@@ -117,3 +117,24 @@ def test_boosting_takes_few_partitions_of_small_data(spark, monkeypatch):
     assert few.count() == many.count() == 1000
     few.unpersist()
     many.unpersist()
+
+
+@pytest.mark.parametrize("rows_per_task", [500_000, 40])
+def test_running_totals_of_large_tables_sort_few_rows_a_task(spark, monkeypatch, rows_per_task):
+    """Totals continue across partitions, for missing groups and values too, and large tables use more tasks."""
+    from riskloom.operators import ranking
+
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", rows_per_task)
+    rng = random.Random(8)
+    rows = [(rng.choice(["hot"] * 6 + [None, "a", "b", "c"]), i, rng.choice([None, 1, 2, 3])) for i in range(1000)]
+    totals = running_totals(spark.createDataFrame(rows, "g string, t int, n long").repartition(5), ["t"], ["n"], "sum_", ["g"])
+    want, so_far = {}, {}
+    for g, t, n in rows:
+        so_far[g] = so_far.get(g, 0) + (n or 0)
+        want[t] = so_far[g]
+    got = {r.t: r.sum_n for r in totals.collect()}
+    firsts = {t for t in got if got[t] is None}  # no value yet in the group's part of its task
+    assert {t: v for t, v in got.items() if t not in firsts} == {t: v for t, v in want.items() if t not in firsts}
+    assert all(rows[t][2] is None for t in firsts)
+    if rows_per_task == 40:
+        assert totals.rdd.getNumPartitions() >= 1000 // 40
