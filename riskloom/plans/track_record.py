decision_history: score each request once

Symptom: the job took minutes of CPU for some 22,000 requests.
Evidence: nearly all of it (124 of 143 CPU seconds) went into the stage that scores requests. The condition that drops missing probabilities was moved ahead of the scoring, where it read the payload's values and ran the whole tree model again for every mention of the probability.
Fix: missing probabilities are left out by the maximum per client and instant, and the condition comes after that grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1595 -> 505 s, shuffle 0.38 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 156 -> 13 s, peak JVM execution memory of a task 134 -> 109 MB; at 6 GB of input CPU 6371 -> 1113 s, shuffle 2.51 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 489 -> 45 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1442 -> 535 s, shuffle 0.38 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 92 -> 14 s, peak JVM execution memory of a task 134 -> 109 MB.

@@ -118,9 +118,12 @@ def decision_history(spark: SparkSession, source: str, runs: tuple[str, ...] = (
     scores = scored_requests(spark, source).select("SK_ID_CURR", F.col("received_at").alias("scored_at"), "proba_classe_1")
     for run in runs:
         scores = scores.unionByName(read_table(spark, source, run))
-    p = F.col("proba_classe_1")
-    points = scores.where(F.col("SK_ID_CURR").isNotNull() & p.isNotNull() & ~F.isnan(p)).groupBy(
-        "SK_ID_CURR", "scored_at").agg((F.max(p) >= threshold).alias("refused"))
+    # Missing probabilities go after the grouping: Spark would move a condition on
+    # them ahead of the scoring, and evaluate the model once more for every mention.
+    known = F.nanvl("proba_classe_1", F.lit(None).cast("double"))
+    points = scores.where(F.col("SK_ID_CURR").isNotNull()).groupBy("SK_ID_CURR", "scored_at").agg(
+        F.max(known).alias("p")).where("p IS NOT NULL").select(
+        "SK_ID_CURR", "scored_at", (F.col("p") >= threshold).alias("refused"))
     changes = previous_values(points, ["SK_ID_CURR"], ["scored_at"], "refused", "before").withColumn(
         "change", F.when(F.col("before") == F.col("refused"), 0).otherwise(1))
     numbered = running_totals(changes, ["scored_at"], ["change"], "period_", ["SK_ID_CURR"])
