weak_segments: count clients of near probabilities together

Symptom: counting clients by group and probability spilled to disk.
Evidence: each client enters every group of one or two attributes. Over 30 times the 0.1 tables (6 cores, 1.5 GB heap) six tasks made these counts, each over clients of all probabilities, and spilled 193 MB.
Fix: with many clients, they are first dealt by range of probability, over as many tasks as the rows they become ask for. A task then holds few counts, and clients with equal probabilities are added up before the shuffle. Ranges end within a probability too, so a very common one is spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1488 -> 1324 s, shuffle 3.39 -> 4.31 GB, spill 0.85 -> 0.00 GB, read 1.38 -> 1.23 GB, longest task 39 -> 5 s, peak JVM execution memory of a task 962 -> 336 MB; at 6 GB of input CPU 7147 -> 5201 s, shuffle 18.33 -> 24.14 GB, spill 5.46 -> 0.03 GB, read 7.52 -> 7.19 GB, longest task 248 -> 17 s, peak JVM execution memory of a task 2978 -> 806 MB; with hot keys, at 1 GB of input CPU 1434 -> 1356 s, shuffle 3.40 -> 4.31 GB, spill 0.98 -> 0.00 GB, read 1.38 -> 1.24 GB, longest task 38 -> 6 s, peak JVM execution memory of a task 962 -> 336 MB.

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from riskloom.functions.columns import DECISION_THRESHOLD, col_of
 from riskloom.operators.encoding import string_columns
 from riskloom.operators.evaluation import roc_auc_from_counts, score_counts
-from riskloom.operators.ranking import positions, running_totals
+from riskloom.operators.ranking import partitions_for, positions, running_totals
 from riskloom.plans.common import first_row_per_client, labelled_first_rows, scored_rows
 from riskloom.plans.portfolio import SCORING_CTES_SQL
 from riskloom.sources.tables import read_client_features, read_table
@@ -148,6 +148,11 @@ def weak_segments(spark: SparkSession, source: str, threshold: float = DECISION_
     clients = calibrate_probabilities(spark, source).join(applications.select("SK_ID_CURR", *names), "SK_ID_CURR")
     none = F.lit(None).cast("string")
     groups = [(a, None) for a in names] + [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    # Each client is counted in all these groups.  Clients with near probabilities
+    # go to the same task, which so counts them together and holds few rows.
+    parts = partitions_for(spark, applications.count() * len(groups))
+    if parts:
+        clients = clients.repartitionByRange(parts, "proba_classe_1", "SK_ID_CURR")
     members = clients.select("TARGET", F.col("proba_classe_1").alias("p"), F.col("calibrated").alias("c"), F.inline(F.array(*[
         F.struct(F.lit(a).alias("attribute_1"), col_of(a).alias("value_1"), (F.lit(b) if b else none).alias("attribute_2"),
                  (col_of(b) if b else none).alias("value_2")) for a, b in groups])))

@@ -36,3 +36,24 @@ def test_every_group_of_one_and_two_attributes(spark, scale):
         assert got.z == (pytest.approx((len(bad) - expected) / root, abs=1e-6) if root else None)
         assert got.auc == (pytest.approx(sum((b > p) + (b == p) / 2 for b in bad for p in paid) / len(bad) / len(paid))
                            if bad and paid else None)
+
+
+def test_many_clients_are_counted_beside_near_probabilities(spark, monkeypatch):
+    """With many clients, those of near probabilities are dealt to the same task before they enter their groups."""
+    from riskloom.operators import ranking
+
+    plans, running_totals = [], model_quality.running_totals
+
+    def totals(df, *rest):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return running_totals(df, *rest)
+
+    def counts():
+        return sorted((str(tuple(r)[:4]), r.clients, r.defaulters, r.refused_payers)
+                      for r in model_quality.weak_segments(spark, data_dir("odd")).collect())
+
+    whole = counts()
+    monkeypatch.setattr(model_quality, "running_totals", totals)
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 5_000)
+    assert counts() == whole
+    assert any("RepartitionByExpression" in line and "proba_classe_1" in line for line in plans[0].splitlines())
